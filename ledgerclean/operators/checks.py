@@ -11,7 +11,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MONEY_SUM = "decimal(38,2)"
-CENT = F.lit("0.01").cast("decimal(3,2)")
+
+
+def cent() -> Column:
+    """The one-cent tolerance as an exact decimal."""
+    return F.lit("0.01").cast("decimal(3,2)")
 
 
 class GateFailed(RuntimeError):
@@ -55,7 +59,7 @@ def _equal() -> Column:
 
 
 def _within_cent() -> Column:
-    return F.abs(F.col("expected") - F.col("actual")) <= CENT
+    return F.abs(F.col("expected") - F.col("actual")) <= cent()
 
 
 def count_rows_check(name: str, expected: DataFrame, actual: DataFrame,

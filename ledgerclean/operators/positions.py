@@ -74,3 +74,26 @@ def global_positions(df: DataFrame, order_cols: list, out_col: str,
     return (ordered.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
             .withColumn(out_col, F.col("__offset") + F.col("__local") + 1)
             .drop("__pid", "__mono", "__local", "__offset"))
+
+
+def running_max_before(df: DataFrame, seq_col: str, value_col: str, out_col: str,
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+    """Add ``out_col``: the largest non-NULL ``value_col`` among rows with a
+    smaller ``seq_col`` (an as-of lookup over one global order).
+
+    ``seq_col`` must be unique.  Rows are cut into fixed-width ``seq`` ranges:
+    a window inside each range (at most ``bucket_width`` rows) gives the
+    local part, and a window over one summary row per range gives the part
+    from earlier ranges.
+    """
+    bucket = F.floor(F.col(seq_col) / F.lit(bucket_width))
+    keyed = df.withColumn("__b", bucket)
+    local = Window.partitionBy("__b").orderBy(seq_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    keyed = keyed.withColumn("__local", F.max(value_col).over(local))
+    per_bucket = keyed.groupBy("__b").agg(F.max(value_col).alias("__bmax"))
+    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = per_bucket.withColumn("__before", F.max("__bmax").over(earlier))
+    return (keyed.join(per_bucket.select("__b", "__before"), "__b")
+            .withColumn(out_col, F.greatest("__local", "__before"))
+            .drop("__b", "__local", "__before"))

@@ -17,13 +17,22 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerclean.operators import checks, profile, resolve, rules, standardize
+from ledgerclean.operators import checks, ingest, profile, resolve, rules, standardize
+from ledgerclean.operators import load as load_ops
 from ledgerclean.plans import reports
+from ledgerclean.plans.batches import all_outcomes, apply_batches, entity_tables, merged_raw
+from ledgerclean.plans.load import LoadPlan, StoredTarget, committed_counts, plan_load
+from ledgerclean.plans.load import load_dataset as run_load
+from ledgerclean.plans.migrate import migrate
 from ledgerclean.plans.transform import (
     RawTables, Resolution, remapped_invoices, remapped_lines, resolve_entities,
     transform_dataset as run_transform,
 )
+from ledgerclean.session import new_workspace
+from ledgerclean.sources.saved import load_saved, save_result
+from ledgerclean.sources.store import SnapshotStore
 from ledgerclean.sources.tables import read_table
+from ledgerclean.streaming.batches import read_payload_stream, start_ingest
 
 DEFAULT_MIN_CUSTOMERS = 1000
 
@@ -261,3 +270,276 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.table_row_counts({
         "master_customers": read_table(spark, data_dir, "master_customers"),
         "master_products": read_table(spark, data_dir, "master_products")})
+
+
+def quality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw_customers = read_table(spark, data_dir, "raw_customers")
+    return profile.quality_indicators(
+        raw_customers, profile.flagged_customers(raw_customers),
+        score_duplicate_pairs(spark, data_dir), ingest_error_log(spark, data_dir))
+
+
+def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return reports.source_summary(raw.customers, raw.products, raw.invoices, raw.lines,
+                                  ingest_error_log(spark, data_dir))
+
+
+# --- ingest ----------------------------------------------------------------
+
+def _payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "batch_payloads")
+
+
+def _records(spark: SparkSession, data_dir: str) -> ingest.BatchRecords:
+    return ingest.split_batches(_payloads(spark, data_dir), materialize=True)
+
+
+def _decided(spark: SparkSession, data_dir: str,
+             min_customers: int = DEFAULT_MIN_CUSTOMERS,
+             only_full_refresh: bool = False) -> ingest.BatchOutcomes:
+    recs = _records(spark, data_dir)
+    tables = entity_tables(raw_tables(spark, data_dir))
+    return ingest.decide_batches(recs, tables, min_customers,
+                                 only_full_refresh=only_full_refresh)
+
+
+def json_validity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.json_validity_check(_payloads(spark, data_dir))
+
+
+def ingest_customer_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.customer_records(ingest.batch_facts(_payloads(spark, data_dir)))
+
+
+def ingest_product_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.product_records(ingest.batch_facts(_payloads(spark, data_dir)))
+
+
+def ingest_invoice_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.invoice_records(ingest.batch_facts(_payloads(spark, data_dir)))
+
+
+def ingest_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.line_records(ingest.batch_facts(_payloads(spark, data_dir)))
+
+
+def ingest_constraint_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_constraint_check(_records(spark, data_dir))
+
+
+def ingest_volume_gate(spark: SparkSession, data_dir: str,
+                       min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
+    return ingest.ingest_volume_gate(_records(spark, data_dir), min_customers)
+
+
+def ingest_fk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_fk_gate(_records(spark, data_dir),
+                                 entity_tables(raw_tables(spark, data_dir)))
+
+
+def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_run_log(_decided(spark, data_dir).outcomes)
+
+
+def ingest_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.ingest_error_log(_decided(spark, data_dir).outcomes)
+
+
+def recent_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    outcomes = _decided(spark, data_dir).outcomes
+    return reports.recent_audit_entries(ingest.ingest_run_log(outcomes),
+                                        ingest.ingest_error_log(outcomes))
+
+
+def raw_incremental_merge(spark: SparkSession, data_dir: str,
+                          min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
+    decided = _decided(spark, data_dir, min_customers)
+    tables = entity_tables(raw_tables(spark, data_dir))
+    merged = ingest.merge_batches(decided, tables)["customer"]
+    return merged.select("customer_id", *ingest.RECORD_COLUMNS["customer"], "touched")
+
+
+def raw_full_refresh(spark: SparkSession, data_dir: str,
+                     min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
+    decided = _decided(spark, data_dir, min_customers, only_full_refresh=True)
+    tables = entity_tables(raw_tables(spark, data_dir))
+    merged = ingest.merge_batches(decided, tables)["customer"]
+    return merged.select("customer_id", *ingest.RECORD_COLUMNS["customer"])
+
+
+def apply_source_batches(spark: SparkSession, data_dir: str,
+                         min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                         workspace: str | None = None) -> DataFrame:
+    """Apply every batch file to the raw tables in a snapshot store and
+    return each file's outcome."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "raw"))
+    apply_batches(store, _payloads(spark, data_dir), raw_tables(spark, data_dir),
+                  min_customers)
+    return ingest.apply_source_batches(all_outcomes(store))
+
+
+def stream_batch_ingest(spark: SparkSession, data_dir: str,
+                        min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                        workspace: str | None = None) -> DataFrame:
+    """Ingest the payload files as a stream, in arrival order, into a store."""
+    root = workspace or new_workspace(spark, "stream")
+    store = SnapshotStore(spark, f"{root}/store")
+    query = start_ingest(read_payload_stream(spark, data_dir), store,
+                         raw_tables(spark, data_dir), f"{root}/stream-checkpoint",
+                         min_customers)
+    query.awaitTermination()
+    return all_outcomes(store).select("batch_id", "state", "error_code")
+
+
+def extract_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return reports.table_row_counts({"raw_customers": raw.customers,
+                                     "raw_products": raw.products,
+                                     "raw_invoices": raw.invoices,
+                                     "raw_invoice_lines": raw.lines})
+
+
+# --- load ------------------------------------------------------------------
+
+def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
+    return StoredTarget(read_table(spark, data_dir, "master_customers"),
+                        read_table(spark, data_dir, "master_products"))
+
+
+def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> LoadPlan:
+    raw, res = _resolution(spark, data_dir)
+    result = run_transform(raw, as_of=as_of, res=res)
+    return plan_load(result, _masters(spark, data_dir), customer_xwalk=res.customer_xwalk)
+
+
+def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).constraints()
+
+
+def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).customer_keys
+
+
+MASTER_TIMES = ["loaded_at", "updated_at"]
+
+
+def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).customers.drop(*MASTER_TIMES)
+
+
+def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).products.drop(*MASTER_TIMES)
+
+
+def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, res = _resolution(spark, data_dir)
+    plan = plan_load(run_transform(raw, res=res), _masters(spark, data_dir),
+                     customer_xwalk=res.customer_xwalk)
+    return load_ops.resolve_foreign_keys(remapped_invoices(res), plan.customer_keys)
+
+
+def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).invoices
+
+
+def upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).lines.select(*load_ops.LINE_TARGET)
+
+
+def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).rejects
+
+
+def customer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).lineage
+
+
+def consolidation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).consolidations
+
+
+def upsert_quality_issues(spark: SparkSession, data_dir: str,
+                          as_of: dt.date | None = None) -> DataFrame:
+    return _plan(spark, data_dir, as_of).issues
+
+
+def load_statistics(spark: SparkSession, data_dir: str,
+                    as_of: dt.date | None = None) -> DataFrame:
+    return _plan(spark, data_dir, as_of).statistics
+
+
+def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).reconciliation
+
+
+def load_error_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _plan(spark, data_dir).load_error_gate()
+
+
+def target_summary(spark: SparkSession, data_dir: str,
+                   as_of: dt.date | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, as_of)
+    return reports.target_summary(plan.customers, plan.products, plan.loaded_invoices,
+                                  plan.loaded_lines, plan.lineage, plan.consolidations,
+                                  plan.issues)
+
+
+def before_after_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.before_after_comparison(source_summary(spark, data_dir),
+                                           target_summary(spark, data_dir))
+
+
+def table_preview(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
+    names = ["raw_customers", "raw_products", "raw_invoices", "raw_invoice_lines",
+             "master_customers", "master_products"]
+    return reports.table_preview({name: read_table(spark, data_dir, name) for name in names}, n)
+
+
+def load_dataset(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                 workspace: str | None = None) -> DataFrame:
+    """Load the transform into a snapshot store; return the table counts."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
+    raw, res = _resolution(spark, data_dir)
+    result = run_transform(raw, as_of=as_of, res=res)
+    masters = _masters(spark, data_dir)
+    plan = run_load(store, result, masters.customers, masters.products,
+                    res.customer_xwalk)
+    return committed_counts(store, plan)
+
+
+def migrate_dataset(spark: SparkSession, data_dir: str,
+                    min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                    as_of: dt.date | None = None, workspace: str | None = None) -> DataFrame:
+    """Run the whole migration into a snapshot store; one row per check."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
+    masters = _masters(spark, data_dir)
+    return migrate(store, raw_tables(spark, data_dir), masters.customers,
+                   masters.products, min_customers, as_of)
+
+
+def live_batch_migration(spark: SparkSession, data_dir: str,
+                         min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                         as_of: dt.date | None = None,
+                         workspace: str | None = None) -> DataFrame:
+    """Merge the batch files into the raw tables, then migrate everything."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "live"))
+    initial = raw_tables(spark, data_dir)
+    apply_batches(store, _payloads(spark, data_dir), initial, min_customers)
+    masters = _masters(spark, data_dir)
+    return migrate(store, merged_raw(store, initial), masters.customers,
+                   masters.products, min_customers, as_of)
+
+
+def reload_saved_result(spark: SparkSession, data_dir: str,
+                        as_of: dt.date | None = None,
+                        workspace: str | None = None) -> DataFrame:
+    """Save a transform result, reload it, and run only the load stage."""
+    root = workspace or new_workspace(spark, "saved")
+    raw, res = _resolution(spark, data_dir)
+    save_result(run_transform(raw, as_of=as_of, res=res), f"{root}/result")
+    result = load_saved(spark, f"{root}/result")
+    store = SnapshotStore(spark, f"{root}/target")
+    masters = _masters(spark, data_dir)
+    plan = run_load(store, result, masters.customers, masters.products)
+    return committed_counts(store, plan)
