@@ -41,7 +41,7 @@ DATE_LAYOUTS = [
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 ]
 
-EMAIL_PATTERN = r"(?U)^[^@\s]+@[^@\s]+\.[^@\s]+$"
+EMAIL_PATTERN = r"(?U)^[^@\s\x{1c}-\x{1f}]+@[^@\s\x{1c}-\x{1f}]+\.[^@\s\x{1c}-\x{1f}]+$"
 
 
 def _col(c: Column | str) -> Column:

@@ -123,3 +123,14 @@ def duplicate_key_check(master_customers: DataFrame) -> DataFrame:
                 .where(F.col("occurrences") > 1)
                 .select(F.lit(column).alias("kind"), "value", "occurrences"))
     return dupes("document").unionByName(dupes("email"))
+
+
+# Reference SQL (DuckDB, tables as views).
+
+DUPLICATE_KEY_CHECK_SQL = """
+SELECT 'document' AS kind, document AS value, count(*)::BIGINT AS occurrences
+FROM master_customers WHERE document IS NOT NULL GROUP BY document HAVING count(*) > 1
+UNION ALL
+SELECT 'email', email, count(*)::BIGINT FROM master_customers
+WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""

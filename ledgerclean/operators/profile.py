@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
 from ledgerclean.operators.positions import global_positions
 
@@ -171,3 +172,66 @@ def quality_indicators(raw_customers: DataFrame, flagged: DataFrame,
     for part in parts[1:]:
         out = out.crossJoin(part)
     return out
+
+
+# Reference SQL (DuckDB, raw tables as views).
+
+def _bad_date_sql(x: str) -> str:
+    return f"({x} IS NULL OR NOT {S.fits_date_layout(x)})"
+
+
+RAW_QUALITY_FLAGS_SQL = f"""
+SELECT customer_id,
+       (email IS NULL OR trim(email, ' ') = '' OR email LIKE '% %'
+        OR NOT email LIKE '{EMAIL_SHAPE}') AS bad_email,
+       (phone IS NULL OR length(translate(phone, ' -()+', '')) < {MIN_PHONE_LENGTH}
+        OR NOT regexp_full_match(translate(phone, ' -()+', ''), '[0-9]*')) AS bad_phone,
+       (document IS NULL
+        OR length(translate(trim(document, ' '), '- ', '')) <> {DOCUMENT_LENGTH}) AS bad_document,
+       {_bad_date_sql('birth_date')} AS bad_birth_date,
+       {_bad_date_sql('signup_date')} AS bad_signup_date
+FROM raw_customers
+"""
+
+FLAGGED_CUSTOMERS_SQL = f"""
+SELECT f.customer_id, c.document, c.email, c.phone, bad_email, bad_phone, bad_document,
+       bad_birth_date, bad_signup_date
+FROM ({RAW_QUALITY_FLAGS_SQL}) f JOIN raw_customers c USING (customer_id)
+WHERE bad_email OR bad_phone OR bad_document OR bad_birth_date OR bad_signup_date
+ORDER BY f.customer_id
+"""
+
+REVIEW_KEYS_SQL = f"""
+SELECT customer_id,
+       NULLIF(translate(lower(trim(document, ' ')), ' -.', ''), '') AS doc_key,
+       CASE WHEN replace(lower(trim(email, ' ')), ' ', '') <> ''
+             AND replace(lower(trim(email, ' ')), ' ', '') LIKE '{EMAIL_SHAPE}'
+            THEN replace(lower(trim(email, ' ')), ' ', '') END AS email_key,
+       CASE WHEN length(translate(lower(trim(phone, ' ')), ' -()+.', '')) >= {MIN_PHONE_LENGTH}
+             AND regexp_full_match(translate(lower(trim(phone, ' ')), ' -()+.', ''), '[0-9]+')
+            THEN translate(lower(trim(phone, ' ')), ' -()+.', '') END AS phone_key,
+       lower(trim({S.full_name('first_name', 'last_name')}, ' ')) AS name_key
+FROM raw_customers
+"""
+
+DUPLICATE_CANDIDATE_PAIRS_SQL = f"""
+WITH k AS ({REVIEW_KEYS_SQL}),
+stacked AS (
+    SELECT customer_id, 'document' AS kind, doc_key AS key FROM k WHERE doc_key IS NOT NULL
+    UNION ALL SELECT customer_id, 'email', email_key FROM k WHERE email_key IS NOT NULL
+    UNION ALL SELECT customer_id, 'phone', phone_key FROM k WHERE phone_key IS NOT NULL),
+pairs AS (
+    SELECT a.customer_id AS customer_id_a, b.customer_id AS customer_id_b,
+           bool_or(a.kind = 'document') AS match_document,
+           bool_or(a.kind = 'email') AS match_email,
+           bool_or(a.kind = 'phone') AS match_phone
+    FROM stacked a JOIN stacked b ON a.kind = b.kind AND a.key = b.key
+         AND a.customer_id < b.customer_id
+    GROUP BY ALL)
+SELECT p.customer_id_a, p.customer_id_b,
+       {S.full_name('ca.first_name', 'ca.last_name')} AS name_a,
+       {S.full_name('cb.first_name', 'cb.last_name')} AS name_b,
+       match_document, match_email, match_phone
+FROM pairs p JOIN raw_customers ca ON ca.customer_id = p.customer_id_a
+     JOIN raw_customers cb ON cb.customer_id = p.customer_id_b
+"""

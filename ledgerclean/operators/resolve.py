@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclean.operators.components import connected_components
+from ledgerclean.operators.standardize import (
+    CLEAN_CUSTOMERS_SQL, CLEAN_INVOICES_SQL, CLEAN_PRODUCTS_SQL,
+)
 from ledgerclean.operators.positions import rank_in_groups
 
 CUSTOMER_FIELDS = ["document", "first_name", "last_name", "email", "phone",
@@ -163,3 +166,97 @@ def remap_line_products(lines: DataFrame, product_xwalk: DataFrame) -> DataFrame
     out = _remap(lines, "product_id", product_xwalk, "original_product_id")
     return out.select("line_id", "invoice_id", "product_id", "original_product_id",
                       "quantity", "unit_price", "discount", "line_total")
+
+
+# Reference SQL (DuckDB, raw tables as views) of what the operators return.
+# Clusters come from a recursive closure over the shared-key edges.
+
+_CUSTOMER_CTES = f"""
+clean AS ({CLEAN_CUSTOMERS_SQL}),
+keys AS (
+    SELECT customer_id, 'document' AS kind, document AS match_key FROM clean
+    WHERE document IS NOT NULL
+    UNION ALL SELECT customer_id, 'email', email FROM clean WHERE email IS NOT NULL
+    UNION ALL SELECT customer_id, 'phone', phone FROM clean
+    WHERE length(phone) >= {MIN_PHONE_KEY_LENGTH}),
+firsts AS (SELECT kind, match_key, min(customer_id) AS first FROM keys GROUP BY ALL),
+edges AS (SELECT k.customer_id AS a, f.first AS b FROM keys k JOIN firsts f USING (kind, match_key)
+          WHERE k.customer_id <> f.first),
+links AS (SELECT a, b FROM edges UNION SELECT b, a FROM edges),
+reach(id, c) AS (SELECT customer_id, customer_id FROM clean
+                 UNION SELECT l.b, r.c FROM reach r JOIN links l ON l.a = r.id),
+clusters AS (SELECT id AS customer_id, min(c) AS cluster_id FROM reach GROUP BY id),
+ranked AS (
+    SELECT c.*, k.cluster_id,
+           (c.document IS NOT NULL)::INT + (c.first_name IS NOT NULL)::INT
+           + (c.last_name IS NOT NULL)::INT + (c.email IS NOT NULL)::INT
+           + (c.phone IS NOT NULL)::INT + (c.address IS NOT NULL)::INT
+           + (c.city IS NOT NULL)::INT + (c.birth_date IS NOT NULL)::INT
+           + (c.signup_date IS NOT NULL)::INT + (c.status IS NOT NULL)::INT AS score
+    FROM clean c JOIN clusters k USING (customer_id)),
+ranks AS (SELECT *, row_number() OVER (PARTITION BY cluster_id
+                                       ORDER BY score DESC, customer_id) AS survivor_rank
+          FROM ranked),
+golden AS (
+    SELECT cluster_id, arg_min(customer_id, survivor_rank) AS survivor_id,
+           {", ".join(f"arg_min({f}, survivor_rank) FILTER (WHERE {f} IS NOT NULL) AS {f}"
+                      for f in CUSTOMER_FIELDS)},
+           list(customer_id ORDER BY survivor_rank) AS member_ids
+    FROM ranks GROUP BY cluster_id),
+customer_xwalk AS (SELECT k.customer_id AS source_id, g.survivor_id
+                   FROM clusters k JOIN golden g USING (cluster_id)),
+clean_invoices AS ({CLEAN_INVOICES_SQL}),
+remapped_invoices AS (
+    SELECT i.invoice_id, i.invoice_number, coalesce(x.survivor_id, i.customer_id) AS customer_id,
+           i.customer_id AS original_customer_id, i.issue_date, i.status, i.subtotal, i.tax,
+           i.total
+    FROM clean_invoices i LEFT JOIN customer_xwalk x ON x.source_id = i.customer_id)
+"""
+
+_PRODUCT_CTES = f"""
+clean_products AS ({CLEAN_PRODUCTS_SQL}),
+product_clusters AS (
+    SELECT product_id,
+           CASE WHEN code IS NULL THEN product_id
+                ELSE min(product_id) OVER (PARTITION BY upper(code)) END AS cluster_id
+    FROM clean_products),
+product_ranks AS (
+    SELECT p.*, c.cluster_id,
+           row_number() OVER (PARTITION BY c.cluster_id ORDER BY
+               (p.code IS NOT NULL)::INT + (p.name IS NOT NULL)::INT
+               + (p.category IS NOT NULL)::INT + (p.price IS NOT NULL)::INT
+               + (p.status IS NOT NULL)::INT DESC, p.product_id) AS survivor_rank
+    FROM clean_products p JOIN product_clusters c USING (product_id)),
+golden_products AS (
+    SELECT cluster_id, arg_min(product_id, survivor_rank) AS survivor_id,
+           {", ".join(f"arg_min({f}, survivor_rank) FILTER (WHERE {f} IS NOT NULL) AS {f}"
+                      for f in PRODUCT_FIELDS)},
+           list(product_id ORDER BY survivor_rank) AS member_ids
+    FROM product_ranks GROUP BY cluster_id),
+product_xwalk AS (SELECT c.product_id AS source_id, g.survivor_id
+                  FROM product_clusters c JOIN golden_products g USING (cluster_id)),
+remapped_lines AS (
+    SELECT l.line_id, l.invoice_id, coalesce(x.survivor_id, l.product_id) AS product_id,
+           l.product_id AS original_product_id, l.quantity, l.unit_price, l.discount,
+           l.line_total
+    FROM raw_invoice_lines l LEFT JOIN product_xwalk x ON x.source_id = l.product_id)
+"""
+
+CUSTOMER_CTES_SQL = _CUSTOMER_CTES
+PRODUCT_CTES_SQL = _PRODUCT_CTES
+
+MATCH_KEYS_SQL = f"WITH {_CUSTOMER_CTES} SELECT customer_id, kind, match_key FROM keys"
+CLUSTER_CUSTOMERS_SQL = f"WITH RECURSIVE {_CUSTOMER_CTES} SELECT * FROM clusters"
+RANK_SURVIVORS_SQL = (f"WITH RECURSIVE {_CUSTOMER_CTES} "
+                      "SELECT customer_id, cluster_id, score, survivor_rank FROM ranks")
+GOLDEN_CUSTOMERS_SQL = (f"WITH RECURSIVE {_CUSTOMER_CTES} SELECT survivor_id, "
+                        f"{', '.join(CUSTOMER_FIELDS)}, member_ids FROM golden")
+REMAP_INVOICE_CUSTOMERS_SQL = (f"WITH RECURSIVE {_CUSTOMER_CTES} "
+                               "SELECT * FROM remapped_invoices")
+CLUSTER_PRODUCTS_SQL = f"WITH {_PRODUCT_CTES} SELECT * FROM product_clusters"
+GOLDEN_PRODUCTS_SQL = (f"WITH {_PRODUCT_CTES} SELECT survivor_id, "
+                       f"{', '.join(PRODUCT_FIELDS)}, member_ids FROM golden_products")
+REMAP_LINE_PRODUCTS_SQL = f"WITH {_PRODUCT_CTES} SELECT * FROM remapped_lines"
+SURVIVOR_CROSSWALK_SQL = (f"WITH RECURSIVE {_CUSTOMER_CTES}, {_PRODUCT_CTES} "
+                          "SELECT 'customer' AS entity, source_id, survivor_id FROM customer_xwalk "
+                          "UNION ALL SELECT 'product', source_id, survivor_id FROM product_xwalk")

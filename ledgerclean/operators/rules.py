@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
+from ledgerclean.operators.resolve import CUSTOMER_CTES_SQL, PRODUCT_CTES_SQL
 
 ISSUE_COLUMNS = ["entity", "source_id", "field", "rule", "detail", "original_value"]
 PHONE_DIGITS = (7, 15)
@@ -136,3 +138,98 @@ def quality_issues(raw_customers: DataFrame, raw_products: DataFrame,
             .unionByName(check_customer_dates(golden_customers, as_of))
             .unionByName(check_invoice_amounts(invoices))
             .unionByName(check_line_amounts(lines)))
+
+
+# Reference SQL (DuckDB, raw tables as views) of the rule outputs.
+
+def _issue_sql(cond: str, entity: str, sid: str, field: str, rule: str, detail: str,
+               original: str, source: str) -> str:
+    return (f"SELECT '{entity}' AS entity, {sid}::BIGINT AS source_id, '{field}' AS field, "
+            f"'{rule}' AS rule, ({detail})::VARCHAR AS detail, "
+            f"({original})::VARCHAR AS original_value FROM {source} WHERE {cond}")
+
+
+VALIDATE_CUSTOMER_CONTACTS_SQL = " UNION ALL ".join([
+    _issue_sql(S.is_blank("email"), "customer", "customer_id", "email", "missing", "NULL",
+               "email", "raw_customers"),
+    _issue_sql(f"NOT {S.is_blank('email')} AND NOT {S.email_ok(S.repaired_email('email'))}",
+               "customer", "customer_id", "email", "bad_format", "NULL", "email",
+               "raw_customers"),
+    _issue_sql(S.is_blank("phone"), "customer", "customer_id", "phone", "missing", "NULL",
+               "phone", "raw_customers"),
+    _issue_sql(f"NOT {S.is_blank('phone')} AND {S.digit_count('phone')} NOT BETWEEN "
+               f"{PHONE_DIGITS[0]} AND {PHONE_DIGITS[1]}", "customer", "customer_id",
+               "phone", "digit_count", S.digit_count("phone"), "phone", "raw_customers"),
+    _issue_sql(S.is_blank("document"), "customer", "customer_id", "document", "missing",
+               "NULL", "document", "raw_customers"),
+    _issue_sql(f"NOT {S.is_blank('document')} AND {S.digit_count('document')} < "
+               f"{MIN_DOCUMENT_DIGITS}", "customer", "customer_id", "document",
+               "digit_count", S.digit_count("document"), "document", "raw_customers"),
+])
+
+VALIDATE_PRODUCTS_SQL = " UNION ALL ".join([
+    _issue_sql(S.is_blank("code"), "product", "product_id", "code", "missing", "NULL",
+               "code", "raw_products"),
+    _issue_sql("price IS NULL", "product", "product_id", "price", "missing", "NULL",
+               "price", "raw_products"),
+    _issue_sql("price < 0", "product", "product_id", "price", "negative", "NULL",
+               "price", "raw_products"),
+    _issue_sql("price = 0", "product", "product_id", "price", "zero", "NULL",
+               "price", "raw_products"),
+])
+
+CHECK_INVOICE_AMOUNTS_SQL = f"""
+WITH RECURSIVE {CUSTOMER_CTES_SQL}
+{" UNION ALL ".join([
+    _issue_sql("abs(subtotal + tax - total) > 0.01", "invoice", "invoice_id", "total",
+               "mismatch", "subtotal + tax", "total", "remapped_invoices"),
+    _issue_sql("subtotal < 0", "invoice", "invoice_id", "subtotal", "negative", "NULL",
+               "subtotal", "remapped_invoices"),
+    _issue_sql("tax < 0", "invoice", "invoice_id", "tax", "negative", "NULL", "tax",
+               "remapped_invoices")])}
+"""
+
+CHECK_LINE_AMOUNTS_SQL = f"""
+WITH {PRODUCT_CTES_SQL}
+{" UNION ALL ".join([
+    _issue_sql("quantity <= 0", "line", "line_id", "quantity", "not_positive", "NULL",
+               "quantity", "remapped_lines"),
+    _issue_sql("unit_price < 0", "line", "line_id", "unit_price", "negative", "NULL",
+               "unit_price", "remapped_lines"),
+    _issue_sql("abs(quantity * unit_price - coalesce(discount, 0) - line_total) > 0.01",
+               "line", "line_id", "line_total", "mismatch",
+               "quantity * unit_price - coalesce(discount, 0)", "line_total",
+               "remapped_lines")])}
+"""
+
+_DATE_RULES = " UNION ALL ".join([
+    _issue_sql("birth_date > current_date", "customer", "survivor_id", "birth_date",
+               "future", "NULL", "strftime(birth_date, '%Y-%m-%d')", "golden"),
+    _issue_sql(f"birth_date < current_date - {MAX_AGE_DAYS}", "customer", "survivor_id",
+               "birth_date", "too_old", "NULL", "strftime(birth_date, '%Y-%m-%d')", "golden"),
+    _issue_sql("signup_date > current_date", "customer", "survivor_id", "signup_date",
+               "future", "NULL", "strftime(signup_date, '%Y-%m-%d')", "golden"),
+    _issue_sql("signup_date < birth_date", "customer", "survivor_id", "signup_date",
+               "before_birth", "NULL", "strftime(signup_date, '%Y-%m-%d')", "golden")])
+
+CHECK_CUSTOMER_DATES_SQL = f"WITH RECURSIVE {CUSTOMER_CTES_SQL} {_DATE_RULES}"
+
+QUALITY_ISSUES_SQL = (
+    f"WITH RECURSIVE {CUSTOMER_CTES_SQL}, {PRODUCT_CTES_SQL} "
+    f"{VALIDATE_CUSTOMER_CONTACTS_SQL} UNION ALL {VALIDATE_PRODUCTS_SQL} UNION ALL "
+    f"{_DATE_RULES} UNION ALL "
+    + " UNION ALL ".join([
+        _issue_sql("abs(subtotal + tax - total) > 0.01", "invoice", "invoice_id", "total",
+                   "mismatch", "subtotal + tax", "total", "remapped_invoices"),
+        _issue_sql("subtotal < 0", "invoice", "invoice_id", "subtotal", "negative", "NULL",
+                   "subtotal", "remapped_invoices"),
+        _issue_sql("tax < 0", "invoice", "invoice_id", "tax", "negative", "NULL", "tax",
+                   "remapped_invoices"),
+        _issue_sql("quantity <= 0", "line", "line_id", "quantity", "not_positive", "NULL",
+                   "quantity", "remapped_lines"),
+        _issue_sql("unit_price < 0", "line", "line_id", "unit_price", "negative", "NULL",
+                   "unit_price", "remapped_lines"),
+        _issue_sql("abs(quantity * unit_price - coalesce(discount, 0) - line_total) > 0.01",
+                   "line", "line_id", "line_total", "mismatch",
+                   "quantity * unit_price - coalesce(discount, 0)", "line_total",
+                   "remapped_lines")]))

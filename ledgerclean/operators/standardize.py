@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
 from ledgerclean.schemas import MONEY
 
@@ -67,3 +68,40 @@ def clean_lines(raw: DataFrame) -> DataFrame:
         "line_id", "invoice_id", "product_id", "quantity", "unit_price",
         discount.alias("discount"), "line_total",
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) of what each operator returns.
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id,
+       {S.digits_only('document')} AS document,
+       {S.normalize_name('first_name')} AS first_name,
+       {S.normalize_name('last_name')} AS last_name,
+       {S.clean_email('email')} AS email,
+       {S.digits_only('phone')} AS phone,
+       {S.clean_text('address')} AS address,
+       {S.clean_text('city')} AS city,
+       {S.parse_date('birth_date')} AS birth_date,
+       {S.parse_date('signup_date')} AS signup_date,
+       {S.normalize_status('status')} AS status
+FROM raw_customers
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT product_id, {S.clean_text('code')} AS code, {S.clean_text('name')} AS name,
+       {S.clean_text('category')} AS category, price,
+       {S.normalize_status('status')} AS status
+FROM raw_products
+"""
+
+CLEAN_INVOICES_SQL = f"""
+SELECT invoice_id, {S.clean_text('invoice_number')} AS invoice_number, customer_id,
+       {S.parse_date('issue_date')} AS issue_date,
+       {S.normalize_invoice_status('status')} AS status, subtotal, tax, total
+FROM raw_invoices
+"""
+
+CLEAN_LINES_SQL = """
+SELECT line_id, invoice_id, product_id, quantity, unit_price, discount, line_total
+FROM raw_invoice_lines
+"""

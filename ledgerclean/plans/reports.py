@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
 from ledgerclean.operators.checks import MONEY_SUM, money_sum, orphans, row_count
+from ledgerclean.operators.resolve import CUSTOMER_CTES_SQL, PRODUCT_CTES_SQL
 
 PREVIEW_DEFAULT, PREVIEW_MIN, PREVIEW_MAX = 100, 10, 500
 RECENT_ENTRIES = 10
@@ -197,3 +199,84 @@ def survivor_drift(master_customers: DataFrame, golden_customers: DataFrame,
                                F.col("survivor_id").alias("current_survivor_id"))
     return drifted.join(xw, "source_customer_id", "left").select(
         "customer_sk", "source_customer_id", "current_survivor_id")
+
+
+# Reference SQL (DuckDB, tables as views) of what the reports return.
+
+SALES_TOTALS_SQL = """
+SELECT count(*)::BIGINT AS invoice_count,
+       coalesce(sum(subtotal), 0)::DECIMAL(38,2) AS subtotal_sum,
+       coalesce(sum(tax), 0)::DECIMAL(38,2) AS tax_sum,
+       coalesce(sum(total), 0)::DECIMAL(38,2) AS total_sum
+FROM raw_invoices
+"""
+
+INVOICES_WITH_CUSTOMER_SQL = f"""
+SELECT i.invoice_id, i.invoice_number, i.issue_date, i.status AS invoice_status,
+       i.subtotal, i.tax, i.total, i.customer_id, c.document,
+       {S.full_name('c.first_name', 'c.last_name')} AS customer_name, c.email, c.phone
+FROM raw_invoices i JOIN raw_customers c USING (customer_id)
+"""
+
+CUSTOMER_INVOICE_HISTORY_SQL = (f"SELECT * FROM ({INVOICES_WITH_CUSTOMER_SQL}) "
+                                "WHERE customer_id IN (1) ORDER BY invoice_id")
+
+REFERENTIAL_INTEGRITY_SQL = """
+SELECT
+  (SELECT count(*) FROM raw_invoices i WHERE i.customer_id IS NULL OR NOT EXISTS
+     (SELECT 1 FROM raw_customers c WHERE c.customer_id = i.customer_id))::BIGINT
+     AS invoices_without_customer,
+  (SELECT count(*) FROM raw_invoice_lines l WHERE l.invoice_id IS NULL OR NOT EXISTS
+     (SELECT 1 FROM raw_invoices i WHERE i.invoice_id = l.invoice_id))::BIGINT
+     AS lines_without_invoice,
+  (SELECT count(*) FROM raw_invoice_lines l WHERE l.product_id IS NULL OR NOT EXISTS
+     (SELECT 1 FROM raw_products p WHERE p.product_id = l.product_id))::BIGINT
+     AS lines_without_product
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'master_customers' AS table_name, count(*)::BIGINT AS row_count FROM master_customers
+UNION ALL SELECT 'master_products', count(*)::BIGINT FROM master_products
+"""
+
+EXTRACT_SOURCE_TABLES_SQL = """
+SELECT 'raw_customers' AS table_name, count(*)::BIGINT AS row_count FROM raw_customers
+UNION ALL SELECT 'raw_products', count(*)::BIGINT FROM raw_products
+UNION ALL SELECT 'raw_invoices', count(*)::BIGINT FROM raw_invoices
+UNION ALL SELECT 'raw_invoice_lines', count(*)::BIGINT FROM raw_invoice_lines
+"""
+
+TABLE_PREVIEW_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, {key}::BIGINT AS row_id, "
+    f"row_number() OVER (ORDER BY {key})::INT AS position FROM {name} "
+    f"QUALIFY position <= {PREVIEW_DEFAULT}"
+    for name, key in [("raw_customers", "customer_id"), ("raw_products", "product_id"),
+                      ("raw_invoices", "invoice_id"), ("raw_invoice_lines", "line_id"),
+                      ("master_customers", "customer_sk"),
+                      ("master_products", "product_sk")])
+
+MASTER_CUSTOMER_SALES_SQL = f"""
+WITH RECURSIVE {CUSTOMER_CTES_SQL},
+per_customer AS (SELECT customer_id, count(*) AS n, sum(coalesce(total, 0)) AS s
+                 FROM remapped_invoices GROUP BY customer_id)
+SELECT g.survivor_id, len(g.member_ids)::INT AS member_count,
+       coalesce(p.n, 0)::BIGINT AS invoice_count,
+       coalesce(p.s, 0)::DECIMAL(38,2) AS invoiced_total
+FROM golden g LEFT JOIN per_customer p ON p.customer_id = g.survivor_id
+"""
+
+MASTER_PRODUCT_SALES_SQL = f"""
+WITH {PRODUCT_CTES_SQL},
+per_product AS (SELECT product_id, count(*) AS n, sum(quantity) AS q, sum(line_total) AS s
+                FROM remapped_lines GROUP BY product_id)
+SELECT g.survivor_id, g.code, coalesce(p.n, 0)::BIGINT AS line_count,
+       coalesce(p.q, 0)::BIGINT AS quantity, coalesce(p.s, 0)::DECIMAL(38,2) AS net_amount
+FROM golden_products g LEFT JOIN per_product p ON p.product_id = g.survivor_id
+"""
+
+SURVIVOR_DRIFT_SQL = f"""
+WITH RECURSIVE {CUSTOMER_CTES_SQL}
+SELECT m.customer_sk, m.source_customer_id, x.survivor_id AS current_survivor_id
+FROM master_customers m LEFT JOIN customer_xwalk x ON x.source_id = m.source_customer_id
+WHERE m.source_customer_id NOT IN (SELECT survivor_id FROM golden)
+"""
