@@ -5,7 +5,8 @@ whole-stage code generation and never leave the JVM.
 
 White space is Unicode-aware: ``WS`` is the Unicode White_Space property
 plus the information separators U+001C..U+001F, which Spark's ``trim``
-and plain ``\\s`` would miss.
+and plain ``\\s`` would miss.  The set is spelled out, so trimming is a
+plain ``btrim`` and collapsing a simple character class.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One white-space character: Unicode white space plus U+001C..U+001F.
-WS = r"[\s\x{1c}-\x{1f}]"
-WS_RUN = f"(?U){WS}+"
-WS_ENDS = f"(?U)^{WS}+|{WS}+$"
+# White space: the Unicode White_Space code points plus the information
+# separators U+001C..U+001F (29 code points, listed in code point order).
+WS_CODE_POINTS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85,
+                  0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005,
+                  0x2006, 0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F,
+                  0x205F, 0x3000]
+WS_CHARS = "".join(chr(c) for c in WS_CODE_POINTS)
+WS_CLASS = "".join(f"\\x{{{c:x}}}" for c in WS_CODE_POINTS)
+WS = f"[{WS_CLASS}]"
+WS_RUN = f"{WS}+"
 
 # Lower-case name particles that stay lower case after the first word.
 NAME_PARTICLES = ["de", "del", "la", "las", "los", "y"]
@@ -41,7 +48,7 @@ DATE_LAYOUTS = [
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 ]
 
-EMAIL_PATTERN = r"(?U)^[^@\s\x{1c}-\x{1f}]+@[^@\s\x{1c}-\x{1f}]+\.[^@\s\x{1c}-\x{1f}]+$"
+EMAIL_PATTERN = f"^[^@{WS_CLASS}]+@[^@{WS_CLASS}]+\\.[^@{WS_CLASS}]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -50,7 +57,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_ws(c: Column | str) -> Column:
     """Remove white space (``WS``) from both ends; NULL stays NULL."""
-    return F.regexp_replace(_col(c), WS_ENDS, "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
 
 
 def is_blank(c: Column | str) -> Column:
@@ -70,11 +77,13 @@ def normalize_name(c: Column | str) -> Column:
     Particles (``de del la las los y``) stay lower case unless they are the
     first word.  Only a space starts a word, so ``ruiz-tagle`` gives
     ``Ruiz-tagle`` and ``o'brien`` gives ``O'brien``.  Accents are kept.
+
+    ``initcap`` capitalizes only after a space, so the space before each
+    non-initial particle is swapped for a marker first and restored after.
     """
-    out = F.initcap(F.lower(clean_text(c)))
-    for word in NAME_PARTICLES:
-        out = F.regexp_replace(out, f" {word.capitalize()}(?= |$)", f" {word}")
-    return out
+    words = "|".join(NAME_PARTICLES)
+    marked = F.regexp_replace(F.lower(clean_text(c)), f" ({words})(?= |$)", "\u0000$1")
+    return F.replace(F.initcap(marked), F.lit("\u0000"), F.lit(" "))
 
 
 def digits_only(c: Column | str) -> Column:

@@ -62,13 +62,15 @@ class TransformResult:
 def resolve_entities(raw: RawTables, materialize: bool = True) -> Resolution:
     """Clean the four tables, cluster duplicates and build golden records."""
     cc = standardize.clean_customers(raw.customers)
+    if materialize:
+        ensure_checkpoint_dir(raw.customers.sparkSession)
+        cc = cc.checkpoint(eager=True)
     cp = standardize.clean_products(raw.products)
     ci = standardize.clean_invoices(raw.invoices)
     cl = standardize.clean_lines(raw.lines)
     cust_clusters = resolve.cluster_customers(cc)
     prod_clusters = resolve.cluster_products(cp)
     if materialize:
-        ensure_checkpoint_dir(raw.customers.sparkSession)
         cust_clusters = cust_clusters.checkpoint(eager=True)
     gc = resolve.golden_customers(cc, cust_clusters, keep_cluster_id=True)
     gp = resolve.golden_products(cp, prod_clusters, keep_cluster_id=True)

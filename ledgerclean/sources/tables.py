@@ -43,11 +43,21 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has
+    cores (a table stored as one small file), so the row-wise cleaning that
+    follows uses every core.  Large tables already scan in parallel and are
+    left untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, root: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
+               schema: StructType | None = None, parallel: bool = True) -> DataFrame:
     """Read one table with its declared schema."""
     declared = schema or ALL_TABLES[name]
-    return check_schema(spark.read.parquet(table_path(root, name)), declared, name)
+    df = check_schema(spark.read.parquet(table_path(root, name)), declared, name)
+    return spread(df) if parallel else df
 
 
 def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
