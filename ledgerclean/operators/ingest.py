@@ -166,11 +166,14 @@ class BatchRecords:
 def split_batches(payloads: DataFrame, materialize: bool = False) -> BatchRecords:
     """Parse every file once and split it into the four record tables."""
     facts = batch_facts(payloads)
-    if materialize:
-        ensure_checkpoint_dir(payloads.sparkSession)
-        facts = facts.checkpoint(eager=True)
-    return BatchRecords(facts, customer_records(facts), product_records(facts),
-                        invoice_records(facts), line_records(facts))
+    if not materialize:
+        return BatchRecords(facts, customer_records(facts), product_records(facts),
+                            invoice_records(facts), line_records(facts))
+    ensure_checkpoint_dir(payloads.sparkSession)
+    facts = facts.checkpoint(eager=True)
+    tables = [f(facts).checkpoint(eager=True) for f in
+              (customer_records, product_records, invoice_records, line_records)]
+    return BatchRecords(facts.drop("arrays"), *tables)
 
 
 def _record_flags(recs: BatchRecords) -> DataFrame:

@@ -19,7 +19,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -38,15 +37,23 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: list[dict] | None = None
+
+    def refresh(self) -> None:
+        """Forget cached commit rows (another writer may have committed)."""
+        self._known = None
 
     def _commits(self) -> list[dict]:
+        if self._known is not None:
+            return self._known
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits").collect()
-        except Exception as err:  # no commit folder yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return []
-            raise
-        return sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        except Exception as err:
+            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                raise
+            rows = []
+        self._known = sorted((r.asDict() for r in rows), key=lambda r: r["version"])
+        return self._known
 
     def version(self) -> int:
         """The newest committed version, 0 when nothing is committed."""
@@ -81,12 +88,10 @@ class SnapshotStore:
         row = [(version, sorted(tables), sorted(logs), dt.datetime.now(dt.UTC).replace(tzinfo=None))]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
+        self._known = None
         return version
 
     def read_or(self, name: str, fallback: DataFrame) -> DataFrame:
         """The committed table, or ``fallback`` when it was never written."""
         df = self.read(name)
         return fallback if df is None else df.select(*fallback.columns)
-
-    def stamp(self) -> F.Column:
-        return F.current_timestamp().cast("timestamp_ntz")
