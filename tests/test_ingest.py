@@ -216,3 +216,41 @@ def test_low_minimum_lets_full_refresh_load(spark, folder):
     got_c = {r.customer_id: tuple(r[c] for c in CUSTOMER_COLS) + (r.touched,)
              for r in merged.collect()}
     assert got_c == customers
+
+
+RECORD_LAYOUT = {
+    "ingest_customer_records": ("clientes", [("idClienteOrigen", as_int)]
+                                + [(k, None) for k in CUSTOMER_KEYS]),
+    "ingest_product_records": ("productos", [("idProductoOrigen", as_int), ("codigo", None),
+                                             ("nombre", None), ("categoria", None),
+                                             ("precio", as_money), ("estado", None)]),
+    "ingest_invoice_records": ("facturas", [("idFacturaOrigen", as_int),
+                                            ("numeroFactura", None),
+                                            ("idClienteOrigen", as_int),
+                                            ("fechaEmision", None), ("estado", None),
+                                            ("subtotal", as_money), ("iva", as_money),
+                                            ("total", as_money)]),
+    "ingest_line_records": ("detalles", [("idDetalleOrigen", as_int),
+                                         ("idFacturaOrigen", as_int),
+                                         ("idProductoOrigen", as_int), ("cantidad", as_int),
+                                         ("precioUnitario", as_money),
+                                         ("descuento", lambda v: Decimal("0.00") if v is None
+                                          else as_money(v)),
+                                         ("totalLinea", as_money)]),
+}
+
+
+@pytest.mark.parametrize("query", sorted(RECORD_LAYOUT))
+def test_records_match_reference(spark, folder, query):
+    array, layout = RECORD_LAYOUT[query]
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT batch_id, payload FROM "
+                       f"read_parquet('{folder}/batch_payloads.parquet')").fetchall()
+    expected = {}
+    for batch_id, payload in rows:
+        doc = parse(payload)
+        for index, rec in enumerate(records(doc, array)):
+            expected[(batch_id, index)] = tuple(
+                (conv(rec.get(k)) if conv else rec.get(k)) for k, conv in layout)
+    got = {(r[0], r[1]): tuple(r[2:]) for r in getattr(sales, query)(spark, folder).collect()}
+    assert got == expected
