@@ -34,6 +34,12 @@ def require(checks: DataFrame) -> None:
         raise GateFailed(failed)
 
 
+def scalars(spark, parts: list[DataFrame]) -> DataFrame:
+    """One row holding the single value of each one-row, one-column part,
+    named after the part's column (scalar subqueries, no cross join)."""
+    return spark.range(1).select(*[p.scalar().alias(p.columns[0]) for p in parts])
+
+
 def row_count(df: DataFrame, alias: str) -> DataFrame:
     """One-row count."""
     return df.agg(F.count(F.lit(1)).alias(alias))
@@ -47,7 +53,7 @@ def money_sum(df: DataFrame, column: str, alias: str) -> DataFrame:
 
 def _check(name: str, expected: DataFrame, actual: DataFrame, passed: Column,
            kind: str) -> DataFrame:
-    both = expected.crossJoin(actual)
+    both = scalars(expected.sparkSession, [expected, actual])
     return both.select(F.lit(name).alias("check"),
                        F.col("expected").cast(kind).alias("expected"),
                        F.col("actual").cast(kind).alias("actual"),

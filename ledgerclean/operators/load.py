@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclean.operators.checks import (
-    MONEY_SUM, cent, money_sum, orphans, row_count,
+    MONEY_SUM, cent, money_sum, orphans, row_count, scalars,
 )
 from ledgerclean.operators.positions import rank_in_groups
 
@@ -145,10 +145,9 @@ def assign_surrogate_keys(accepted: DataFrame, stored: DataFrame, stored_id: str
         "survivor_id", F.col("__old").alias(sk), F.lit(False).alias("is_new"))
     fresh = rank_in_groups(keyed.where(F.col("__old").isNull()).select("survivor_id"),
                            [], "survivor_id", "__pos")
-    top = stored.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long").alias("__top"))
-    new = fresh.crossJoin(top).select(
-        "survivor_id", (F.col("__top") + F.col("__pos")).alias(sk),
-        F.lit(True).alias("is_new"))
+    top = stored.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
+    new = fresh.select("survivor_id", (top + F.col("__pos")).alias(sk),
+                       F.lit(True).alias("is_new"))
     return old.unionByName(new)
 
 
@@ -348,8 +347,10 @@ def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
                           F.count_if(F.col("action") == "updated").alias("updated"))
         reads = dec.agg(F.count(F.lit(1)).alias("read"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
-        return reads.crossJoin(acts).select(F.lit(step).alias("step"), "read", "inserted",
-                                            "updated", "rejected")
+        both = scalars(dec.sparkSession, [reads.select("read"), reads.select("rejected"),
+                                          acts.select("inserted"), acts.select("updated")])
+        return both.select(F.lit(step).alias("step"), "read", "inserted", "updated",
+                           "rejected")
 
     def children(dec: DataFrame, stored: DataFrame | None, key: str, step: str) -> DataFrame:
         rows = dec
@@ -367,12 +368,13 @@ def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
 
     members = golden_customers.select(F.size("member_ids").alias("n"), "survivor_id")
     rejected_masters = customer_dec.where(F.col("reason").isNotNull()).select("survivor_id")
-    lineage_stats = (members.agg(F.sum("n").alias("read"))
-                     .crossJoin(lineage.agg(F.count(F.lit(1)).alias("updated")))
-                     .crossJoin(members.join(rejected_masters, "survivor_id")
-                                .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rejected")))
-                     .select(F.lit("lineage").alias("step"), "read",
-                             F.lit(0).alias("inserted"), "updated", "rejected"))
+    lineage_stats = scalars(golden_customers.sparkSession, [
+        members.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("read")),
+        lineage.agg(F.count(F.lit(1)).alias("updated")),
+        members.join(rejected_masters, "survivor_id")
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rejected")),
+    ]).select(F.lit("lineage").alias("step"), "read", F.lit(0).alias("inserted"),
+              "updated", "rejected")
     issue_stats = issues.agg(F.count(F.lit(1)).alias("read")).select(
         F.lit("issues").alias("step"), "read", F.lit(0).alias("inserted"),
         F.col("read").alias("updated"), F.lit(0).alias("rejected"))
@@ -395,7 +397,7 @@ def reconcile_target(golden_customers: DataFrame, golden_products: DataFrame,
     """Eight checks of the whole target against the transform result."""
     def check(name: str, expected: DataFrame, actual: DataFrame, within_cent: bool = False
               ) -> DataFrame:
-        both = expected.crossJoin(actual).select(
+        both = scalars(expected.sparkSession, [expected, actual]).select(
             F.col("expected").cast(MONEY_SUM).alias("expected"),
             F.col("actual").cast(MONEY_SUM).alias("actual"))
         passed = (F.abs(F.col("expected") - F.col("actual")) <= cent() if within_cent

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
+from ledgerclean.operators.checks import scalars
 from ledgerclean.operators.positions import global_positions
 
 EMAIL_SHAPE = "%_@_%._%"
@@ -168,10 +169,7 @@ def quality_indicators(raw_customers: DataFrame, flagged: DataFrame,
         ids.agg(F.count(F.lit(1)).alias("customers_in_pairs")),
         error_log.agg(F.count(F.lit(1)).alias("ingest_errors")),
     ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.crossJoin(part)
-    return out
+    return scalars(raw_customers.sparkSession, parts)
 
 
 # Reference SQL (DuckDB, raw tables as views).

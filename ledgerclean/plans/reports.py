@@ -1,7 +1,7 @@
 """Reports over the source and target tables.
 
-Every report is a DataFrame.  One-row summaries are cross joins of one-row
-aggregates; top-k previews use ``orderBy().limit()`` (planned as a
+Every report is a DataFrame.  One-row summaries are scalar subqueries over
+one-row aggregates; top-k previews use ``orderBy().limit()`` (planned as a
 ``TakeOrderedAndProject``, never a full sort).
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
-from ledgerclean.operators.checks import MONEY_SUM, money_sum, orphans, row_count
+from ledgerclean.operators.checks import MONEY_SUM, money_sum, orphans, row_count, scalars
 from ledgerclean.operators.resolve import CUSTOMER_CTES_SQL, PRODUCT_CTES_SQL
 
 PREVIEW_DEFAULT, PREVIEW_MIN, PREVIEW_MAX = 100, 10, 500
@@ -20,10 +20,7 @@ RECENT_ENTRIES = 10
 
 
 def _one_row(*parts: DataFrame) -> DataFrame:
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.crossJoin(part)
-    return out
+    return scalars(parts[0].sparkSession, list(parts))
 
 
 def sales_totals(raw_invoices: DataFrame) -> DataFrame:

@@ -410,7 +410,8 @@ def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
 def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> LoadPlan:
     raw, res = _resolution(spark, data_dir)
     result = run_transform(raw, as_of=as_of, res=res)
-    return plan_load(result, _masters(spark, data_dir), customer_xwalk=res.customer_xwalk)
+    return plan_load(result, _masters(spark, data_dir), customer_xwalk=res.customer_xwalk,
+                     materialize=True)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,7 +436,7 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, res = _resolution(spark, data_dir)
     plan = plan_load(run_transform(raw, res=res), _masters(spark, data_dir),
-                     customer_xwalk=res.customer_xwalk)
+                     customer_xwalk=res.customer_xwalk, materialize=True)
     return load_ops.resolve_foreign_keys(remapped_invoices(res), plan.customer_keys)
 
 
