@@ -7,8 +7,9 @@ round being a few aggregations and joins over the edge table.  A chain of
 any length converges; a hub vertex with millions of neighbours is handled by
 partial aggregation and adaptive skew-join splitting.
 
-Each round's edges are checkpointed into the shared checkpoint folder, so
-lineage stays short and a lost executor only recomputes one round.
+Each round's edges are written once under the shared checkpoint folder
+(``session.cut_lineage``), so lineage stays short and a lost executor only
+recomputes one round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclean.session import ensure_checkpoint_dir
+from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
 
 
 class ConvergenceError(RuntimeError):
@@ -69,13 +70,13 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``vertex_col``; ``edges`` holds undirected edges ``(src, dst)``.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    current = _canonical(edges, src, dst).checkpoint(eager=True)
+    current = cut_lineage(_canonical(edges, src, dst))
     rounds = 0
     while _violations(current) > 0:
         rounds += 1
         if rounds > max_rounds:
             raise ConvergenceError(f"no convergence after {max_rounds} rounds")
-        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        current = cut_lineage(_small_star(_large_star(current)))
     leaf_to_centre = current.select(F.col("hi").alias(vertex_col),
                                     F.col("lo").alias(component_col))
     return (vertices.select(vertex_col)

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from ledgerclean.functions.json import integer_from_text, json_root_kind, money_from_text
 from ledgerclean.operators.positions import running_max_before
 from ledgerclean.schemas import BATCH_ARRAYS, MONEY
-from ledgerclean.session import ensure_checkpoint_dir
+from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
 
 DEFAULT_MIN_CUSTOMERS = 1000
 PAYLOAD_HEAD = 2000
@@ -170,8 +170,8 @@ def split_batches(payloads: DataFrame, materialize: bool = False) -> BatchRecord
         return BatchRecords(facts, customer_records(facts), product_records(facts),
                             invoice_records(facts), line_records(facts))
     ensure_checkpoint_dir(payloads.sparkSession)
-    facts = facts.checkpoint(eager=True)
-    tables = [f(facts).checkpoint(eager=True) for f in
+    facts = cut_lineage(facts)
+    tables = [cut_lineage(f(facts)) for f in
               (customer_records, product_records, invoice_records, line_records)]
     return BatchRecords(facts.drop("arrays"), *tables)
 
@@ -327,7 +327,7 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
     fr_loaded = (F.col("pre_ok") & F.col("fr") & F.col("__out").isNull()
                  & ~F.col("bad_amount"))
     local = local.withColumn("fr_seq", F.when(fr_loaded, F.col("seq")))
-    local = running_max_before(local, "seq", "fr_seq", "base_seq").checkpoint(eager=True)
+    local = cut_lineage(running_max_before(local, "seq", "fr_seq", "base_seq"))
 
     # References of incremental files, checked first against their base:
     # the stored tables, or the last loaded full refresh before them.
@@ -339,12 +339,12 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
                                           "batch_id")
                   .select(F.lit(parent).alias("parent"), "ref", "base"))
         base_rows = base_rows.unionByName(fr_ids)
-    pending = (outside.where(~F.col("fr"))
+    pending = cut_lineage(outside.where(~F.col("fr"))
                .join(local.select("batch_id", "base_seq"), "batch_id")
                .withColumn("base", F.coalesce(F.col("base_seq"), F.lit(SENTINEL)))
                .join(base_rows, ["parent", "ref", "base"], "left_anti")
                .select("batch_id", "seq", "base", "code", "parent", "ref").distinct()
-               .checkpoint(eager=True))
+               )
 
     candidates = local.where(F.col("pre_ok") & ~F.col("fr") & ~F.col("bad_amount")) \
         .select("batch_id", "seq")
@@ -354,7 +354,7 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
     provided = providers[0].unionByName(providers[1]).unionByName(providers[2])
     provided = provided.join(candidates, "batch_id").select(
         "parent", "ref", F.col("seq").alias("pseq"), F.col("batch_id").alias("pbatch"))
-    provided = provided.checkpoint(eager=True)
+    provided = cut_lineage(provided)
 
     def unresolved(loaded: DataFrame) -> DataFrame:
         prov = provided.join(loaded.select(F.col("batch_id").alias("pbatch")), "pbatch")
@@ -366,11 +366,11 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
                             .withColumn("__hit", F.lit(True)),
                             ["batch_id", "code", "ref"], "left").where(F.col("__hit").isNull())
 
-    loaded = candidates.checkpoint(eager=True)
+    loaded = cut_lineage(candidates)
     size = loaded.count()
     for _ in range(max_rounds):
         failing = unresolved(loaded).select("batch_id").distinct()
-        nxt = candidates.join(failing, "batch_id", "left_anti").checkpoint(eager=True)
+        nxt = cut_lineage(candidates.join(failing, "batch_id", "left_anti"))
         nxt_size = nxt.count()
         if nxt_size == size:
             break
@@ -398,7 +398,7 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
                      for c in ["customers_read", "products_read", "invoices_read", "lines_read"]]
     outcomes = decided.select("batch_id", "seq", "file_name", "received_at", "full_refresh",
                               "payload", "state", "error_code", *loaded_counts)
-    return BatchOutcomes(outcomes.checkpoint(eager=True), recs)
+    return BatchOutcomes(cut_lineage(outcomes), recs)
 
 
 def apply_source_batches(outcomes: DataFrame) -> DataFrame:

@@ -319,12 +319,16 @@ def consolidation_audit(accepted_golden: DataFrame, customer_keys: DataFrame) ->
                     _record_json(accepted_golden, cols).alias("master_json")))
 
 
-def upsert_by_key(stored: DataFrame | None, new: DataFrame, keys: list[str]) -> DataFrame:
+def upsert_by_key(stored: DataFrame | None, new: DataFrame, keys: list[str],
+                  unique_keys: bool = False) -> DataFrame:
     """Rows of ``new`` replace stored rows with the same key; others are kept.
 
     Keys compare NULL-safely (grouping treats NULLs as equal), and within
-    each side the last value per key is taken deterministically.
+    each side the last value per key is taken deterministically.  With no
+    stored table and keys known to be unique, ``new`` is returned as is.
     """
+    if stored is None and unique_keys:
+        return new
     tagged = new.withColumn("__rank", F.lit(1))
     if stored is not None:
         tagged = stored.select(*new.columns).withColumn("__rank", F.lit(0)).unionByName(tagged)

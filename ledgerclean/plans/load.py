@@ -2,7 +2,7 @@
 
 ``plan_load`` is pure: it derives every target, quarantine, lineage and
 audit table from a transform result and the stored target.  ``load_dataset``
-materializes the decisions once (checkpointed into the shared folder),
+materializes the decisions once (written under the shared folder),
 commits all tables through a ``SnapshotStore`` in one version, and returns
 the plan.  Parents are decided before children (customers and products,
 then invoices, then lines), and a rerun on the same input inserts nothing
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerclean.operators import load as L
 from ledgerclean.plans.transform import TransformResult
+from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
 
 ISSUE_KEY = ["entity", "source_id", "field", "rule", "detail"]
@@ -85,7 +86,7 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     cdec = L.customer_decisions(result.golden_customers, stored.customers)
     pdec = L.product_decisions(result.golden_products, stored.products)
     if materialize:
-        cdec, pdec = cdec.checkpoint(eager=True), pdec.checkpoint(eager=True)
+        cdec, pdec = cut_lineage(cdec), cut_lineage(pdec)
     acc_c = cdec.where(F.col("reason").isNull()).drop("reason")
     acc_p = pdec.where(F.col("reason").isNull()).drop("reason")
     ckeys = L.assign_surrogate_keys(acc_c, stored.customers, "source_customer_id",
@@ -93,7 +94,7 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     pkeys = L.assign_surrogate_keys(acc_p, stored.products, "source_product_id",
                                     "product_sk")
     if materialize:
-        ckeys, pkeys = ckeys.checkpoint(eager=True), pkeys.checkpoint(eager=True)
+        ckeys, pkeys = cut_lineage(ckeys), cut_lineage(pkeys)
     customers = L.upsert_masters(acc_c, ckeys, stored.customers, "source_customer_id",
                                  "customer_sk", L.CUSTOMER_COLUMNS, run_ts)
     products = L.upsert_masters(acc_p, pkeys, stored.products, "source_product_id",
@@ -102,21 +103,21 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     fks = L.resolve_foreign_keys(result.invoices, ckeys)
     idec = L.invoice_decisions(result.invoices, fks, stored.invoices)
     if materialize:
-        idec = idec.checkpoint(eager=True)
+        idec = cut_lineage(idec)
     inv = L.split_invoices(idec)
     ldec = L.line_decisions(result.lines, inv.accepted, pkeys)
     if materialize:
-        ldec = ldec.checkpoint(eager=True)
+        ldec = cut_lineage(ldec)
     lin = L.split_lines(ldec)
-    loaded_invoices = L.upsert_by_key(stored.invoices, inv.accepted, ["invoice_id"])
-    loaded_lines = L.upsert_by_key(stored.lines, lin.accepted, ["line_id"])
+    loaded_invoices = L.upsert_by_key(stored.invoices, inv.accepted, ["invoice_id"], True)
+    loaded_lines = L.upsert_by_key(stored.lines, lin.accepted, ["line_id"], True)
     rejects = L.quarantine_rejects(cdec, pdec, inv.rejected, lin.rejected)
     xwalk = customer_xwalk if customer_xwalk is not None else member_crosswalk(
         result.golden_customers)
     lineage = L.upsert_by_key(stored.lineage, L.customer_lineage(xwalk, ckeys),
-                              ["customer_id"])
+                              ["customer_id"], True)
     consolidations = L.upsert_by_key(stored.consolidations,
-                                     L.consolidation_audit(acc_c, ckeys), ["survivor_id"])
+                                     L.consolidation_audit(acc_c, ckeys), ["survivor_id"], True)
     issues = L.upsert_by_key(stored.issues, result.issues, ISSUE_KEY)
     stats = L.load_statistics(customers, cdec, products, pdec, idec, ldec,
                               result.golden_customers, lineage, result.issues,
@@ -147,20 +148,41 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     """Load ``result`` into the target kept in ``store`` and commit it.
 
     ``customers`` and ``products`` are the masters to start from when the
-    store has no committed target yet.
+    store has no committed target yet.  Each target table is written into
+    the next store version and read back; statistics and reconciliation are
+    computed from what was written; the version is published last, so a
+    stopped load leaves the previous target in place.
     """
     stored = stored_target(store, customers, products)
+    result = TransformResult(result.golden_customers, result.golden_products,
+                             result.invoices, result.lines,
+                             cut_lineage(result.issues))
     plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True)
-    tables = {name: df for name, df in plan.tables().items()}
-    tables["customers"] = plan.customers.drop("action")
-    tables["products"] = plan.products.drop("action")
-    tables["invoices"] = plan.loaded_invoices
-    tables["lines"] = plan.loaded_lines
-    logs = {"rejects": plan.rejects,
-            "load_statistics": plan.statistics,
-            "check_results": plan.reconciliation}
-    store.commit(tables=tables, logs=logs)
-    return plan
+    written = {
+        "customers": store.stage("customers", plan.customers),
+        "products": store.stage("products", plan.products),
+        "invoices": store.stage("invoices", plan.loaded_invoices),
+        "lines": store.stage("lines", plan.loaded_lines),
+        "customer_lineage": store.stage("customer_lineage", plan.lineage),
+        "consolidations": store.stage("consolidations", plan.consolidations),
+        "issues": store.stage("issues", plan.issues),
+    }
+    rejects = store.stage("rejects", plan.rejects)
+    stats = store.stage("load_statistics", L.load_statistics(
+        written["customers"], plan.customer_decisions, written["products"],
+        plan.product_decisions, plan.invoice_decisions, plan.line_decisions,
+        result.golden_customers, written["customer_lineage"], result.issues,
+        stored.invoices, stored.lines))
+    recon = store.stage("check_results", L.reconcile_target(
+        result.golden_customers, result.golden_products, result.invoices, result.lines,
+        written["customers"], written["products"], written["invoices"], written["lines"]))
+    store.publish(list(written), ["rejects", "load_statistics", "check_results"])
+    return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,
+                    plan.product_keys, written["customers"], written["products"],
+                    plan.invoice_decisions, plan.line_decisions, plan.invoices, plan.lines,
+                    written["invoices"], written["lines"], rejects,
+                    written["customer_lineage"], written["consolidations"],
+                    written["issues"], stats, recon)
 
 
 def committed_counts(store: SnapshotStore, plan: LoadPlan) -> DataFrame:

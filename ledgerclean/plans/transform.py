@@ -2,8 +2,9 @@
 
 ``transform_dataset`` turns the four raw tables into five outputs: golden
 customers and products, remapped invoices and lines, and quality issues.
-Golden records and clusters are materialized (checkpointed into the shared
-folder) once, because every later step re-reads them.
+Cleaned customers and golden records are written once under the shared
+checkpoint folder (``session.cut_lineage``), because every later step
+re-reads them.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerclean.operators import resolve, rules, standardize
-from ledgerclean.session import ensure_checkpoint_dir
+from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
 
 
 @dataclass
@@ -64,19 +65,19 @@ def resolve_entities(raw: RawTables, materialize: bool = True) -> Resolution:
     cc = standardize.clean_customers(raw.customers)
     if materialize:
         ensure_checkpoint_dir(raw.customers.sparkSession)
-        cc = cc.checkpoint(eager=True)
+        cc = cut_lineage(cc)
     cp = standardize.clean_products(raw.products)
     ci = standardize.clean_invoices(raw.invoices)
     cl = standardize.clean_lines(raw.lines)
+    # The component rounds materialize their own edges, so the cluster table
+    # is a cheap join to recompute; golden customers feed every later step
+    # and are materialized once.  Products are a small dimension.
     cust_clusters = resolve.cluster_customers(cc)
     prod_clusters = resolve.cluster_products(cp)
-    if materialize:
-        cust_clusters = cust_clusters.checkpoint(eager=True)
     gc = resolve.golden_customers(cc, cust_clusters, keep_cluster_id=True)
     gp = resolve.golden_products(cp, prod_clusters, keep_cluster_id=True)
     if materialize:
-        gc = gc.checkpoint(eager=True)
-        gp = gp.checkpoint(eager=True)
+        gc = cut_lineage(gc)
     cx = resolve.crosswalk(cust_clusters, gc, "customer_id")
     px = resolve.crosswalk(prod_clusters, gp, "product_id")
     return Resolution(cc, cp, ci, cl, cust_clusters, prod_clusters, gc, gp, cx, px)

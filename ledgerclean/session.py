@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that every job relies on: adaptive execution for skewed keys and
 # runtime broadcast decisions (AQE only broadcasts a side whose measured size
@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Remove checkpoint files once nothing references them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -73,3 +75,14 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` with a reliable checkpoint in the shared folder.
+
+    The plan is computed once and written under ``spark.checkpoint.dir``;
+    later steps read it back, so a lost executor never recomputes the
+    lineage before this point, and every executor can read the files.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

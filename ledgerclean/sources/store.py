@@ -78,19 +78,31 @@ class SnapshotStore:
         paths = [f"{self.root}/{name}/v={v}" for v in versions]
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("v")
 
-    def commit(self, tables: dict[str, DataFrame] | None = None,
-               logs: dict[str, DataFrame] | None = None) -> int:
-        """Write every table and log into a new version, then publish it."""
-        tables, logs = tables or {}, logs or {}
+    def stage(self, name: str, df: DataFrame) -> DataFrame:
+        """Write ``df`` into the next, not yet published version and read it
+        back, so later steps of the same job build on what was written."""
+        path = f"{self.root}/{name}/v={self.version() + 1}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def publish(self, tables: list[str], logs: list[str]) -> int:
+        """Publish the staged tables and logs as the next version."""
         version = self.version() + 1
-        for name, df in {**tables, **logs}.items():
-            df.write.mode("overwrite").parquet(f"{self.root}/{name}/v={version}")
-        row = [(version, sorted(tables), sorted(logs), dt.datetime.now(dt.UTC).replace(tzinfo=None))]
+        row = [(version, sorted(tables), sorted(logs),
+                dt.datetime.now(dt.UTC).replace(tzinfo=None))]
         (self.spark.createDataFrame(row, COMMIT_SCHEMA).coalesce(1)
          .write.mode("append").parquet(f"{self.root}/_commits"))
         self._known = None
         return version
 
+    def commit(self, tables: dict[str, DataFrame] | None = None,
+               logs: dict[str, DataFrame] | None = None) -> int:
+        """Write every table and log into a new version, then publish it."""
+        tables, logs = tables or {}, logs or {}
+        for name, df in {**tables, **logs}.items():
+            self.stage(name, df)
+        return self.publish(list(tables), list(logs))
+
     def read_or(self, name: str, fallback: DataFrame) -> DataFrame:
         """The committed table, or ``fallback`` when it was never written."""
         df = self.read(name)

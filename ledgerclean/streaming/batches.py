@@ -19,6 +19,7 @@ from ledgerclean.operators.positions import global_positions
 from ledgerclean.plans.batches import apply_batches, payload_order
 from ledgerclean.plans.transform import RawTables
 from ledgerclean.schemas import BATCH_PAYLOADS
+from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
 
 
@@ -38,7 +39,7 @@ def start_ingest(stream: DataFrame, store: SnapshotStore, initial: RawTables,
                  available_now: bool = True):
     """Start the streaming ingest; returns the ``StreamingQuery``."""
     def apply_in_arrival_order(batch: DataFrame, epoch_id: int) -> None:
-        ranked = global_positions(batch, payload_order(), "arrival").checkpoint(eager=True)
+        ranked = cut_lineage(global_positions(batch, payload_order(), "arrival"))
         apply_batches(store, ranked, initial, min_customers, seq=F.col("arrival"))
 
     writer = (stream.writeStream.foreachBatch(apply_in_arrival_order)
