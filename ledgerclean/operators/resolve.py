@@ -61,6 +61,30 @@ def cluster_customers(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
     return comps.select(F.col("id").alias("customer_id"), "cluster_id")
 
 
+def cluster_size_profile(keys: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One row per cluster of two or more customers: its size and the shared
+    key held by the most members.
+
+    A cluster whose top key is held by far more members than a person has
+    copies points at a placeholder value (a counter phone, a dummy email)
+    that merges unrelated customers.  Every step is an aggregation, so a
+    hot cluster is combined map-side.
+    """
+    sizes = (clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("member_count"))
+             .where(F.col("member_count") >= 2))
+    per_key = (keys.join(clusters, "customer_id")
+               .groupBy("cluster_id", "kind", "match_key")
+               .agg(F.count(F.lit(1)).alias("holders")))
+    top = per_key.groupBy("cluster_id").agg(
+        F.max(F.struct("holders", F.col("kind"), F.col("match_key"))).alias("top"))
+    return (sizes.join(top, "cluster_id", "left")
+            .select("cluster_id", F.col("member_count").cast("long"),
+                    F.col("top.kind").alias("top_kind"),
+                    F.col("top.match_key").alias("top_key"),
+                    F.coalesce(F.col("top.holders"), F.lit(0)).cast("long")
+                    .alias("top_key_holders")))
+
+
 def cluster_products(clean: DataFrame) -> DataFrame:
     """``(product_id, cluster_id)``: products with equal upper-cased codes.
 
@@ -194,8 +218,8 @@ ranked AS (
            + (c.city IS NOT NULL)::INT + (c.birth_date IS NOT NULL)::INT
            + (c.signup_date IS NOT NULL)::INT + (c.status IS NOT NULL)::INT AS score
     FROM clean c JOIN clusters k USING (customer_id)),
-ranks AS (SELECT *, row_number() OVER (PARTITION BY cluster_id
-                                       ORDER BY score DESC, customer_id) AS survivor_rank
+ranks AS (SELECT *, (row_number() OVER (PARTITION BY cluster_id
+                                        ORDER BY score DESC, customer_id))::INT AS survivor_rank
           FROM ranked),
 golden AS (
     SELECT cluster_id, arg_min(customer_id, survivor_rank) AS survivor_id,
@@ -260,3 +284,15 @@ REMAP_LINE_PRODUCTS_SQL = f"WITH {_PRODUCT_CTES} SELECT * FROM remapped_lines"
 SURVIVOR_CROSSWALK_SQL = (f"WITH RECURSIVE {_CUSTOMER_CTES}, {_PRODUCT_CTES} "
                           "SELECT 'customer' AS entity, source_id, survivor_id FROM customer_xwalk "
                           "UNION ALL SELECT 'product', source_id, survivor_id FROM product_xwalk")
+CLUSTER_SIZE_PROFILE_SQL = f"""
+WITH RECURSIVE {_CUSTOMER_CTES},
+sizes AS (SELECT cluster_id, count(*) AS member_count FROM clusters
+          GROUP BY cluster_id HAVING count(*) >= 2),
+per_key AS (SELECT c.cluster_id, k.kind, k.match_key, count(*) AS holders
+            FROM keys k JOIN clusters c USING (customer_id) GROUP BY ALL),
+top AS (SELECT cluster_id, max({{'holders': holders, 'kind': kind, 'match_key': match_key}}) AS t
+        FROM per_key GROUP BY cluster_id)
+SELECT s.cluster_id, s.member_count::BIGINT AS member_count, t.t.kind AS top_kind,
+       t.t.match_key AS top_key, coalesce(t.t.holders, 0)::BIGINT AS top_key_holders
+FROM sizes s LEFT JOIN top t USING (cluster_id)
+"""

@@ -78,6 +78,13 @@ def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve.cluster_customers(clean_customers(spark, data_dir))
 
 
+def cluster_size_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Duplicate clusters by size, with the key most of their members share."""
+    clean = clean_customers(spark, data_dir)
+    return resolve.cluster_size_profile(resolve.match_keys(clean),
+                                        resolve.cluster_customers(clean))
+
+
 def cluster_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve.cluster_products(clean_products(spark, data_dir))
 

@@ -20,6 +20,7 @@ CASES = {
     "golden_customers": resolve.GOLDEN_CUSTOMERS_SQL,
     "remap_invoice_customers": resolve.REMAP_INVOICE_CUSTOMERS_SQL,
     "cluster_products": resolve.CLUSTER_PRODUCTS_SQL,
+    "cluster_size_profile": resolve.CLUSTER_SIZE_PROFILE_SQL,
     "golden_products": resolve.GOLDEN_PRODUCTS_SQL,
     "remap_line_products": resolve.REMAP_LINE_PRODUCTS_SQL,
     "survivor_crosswalk": resolve.SURVIVOR_CROSSWALK_SQL,
