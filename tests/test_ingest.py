@@ -1,6 +1,6 @@
-"""Batch ingest against a brute-force, file-by-file reference.
+"""Batch ingest against a brute-force, file-by-file model.
 
-The reference below applies the JSON files one at a time with plain Python
+The brute-force model below applies the JSON files one at a time with plain Python
 dictionaries, exactly as the rules describe; the Spark jobs decide all
 files at once and must agree on every outcome and on the merged tables.
 """
@@ -125,7 +125,7 @@ def check_batch(doc, full_refresh, state, min_customers):
     return None
 
 
-def reference_apply(folder, min_customers=1000, order=("batch_id",), only_full_refresh=False):
+def brute_force_apply(folder, min_customers=1000, order=("batch_id",), only_full_refresh=False):
     con = duckdb.connect()
     state, touched = {}, set()
     for entity, (table, key) in TABLES.items():
@@ -179,34 +179,34 @@ def test_json_validity_matches_strict_parser(spark, folder):
     assert got == expected
 
 
-def test_batch_outcomes_match_file_by_file_reference(spark, folder):
-    expected, _, _ = reference_apply(folder)
+def test_batch_outcomes_match_file_by_file_model(spark, folder):
+    expected, _, _ = brute_force_apply(folder)
     got = {r.batch_id: (r.state, r.error_code)
            for r in sales.apply_source_batches(spark, folder).collect()}
     assert got == expected
 
 
-def test_merged_customers_match_reference(spark, folder):
-    _, expected, _ = reference_apply(folder)
+def test_merged_customers_match_model(spark, folder):
+    _, expected, _ = brute_force_apply(folder)
     got = {r.customer_id: tuple(r)[1:] for r in sales.raw_incremental_merge(spark, folder).collect()}
     assert got == expected
 
 
-def test_full_refresh_only_matches_reference(spark, folder):
-    _, expected, _ = reference_apply(folder, only_full_refresh=True)
+def test_full_refresh_only_matches_model(spark, folder):
+    _, expected, _ = brute_force_apply(folder, only_full_refresh=True)
     got = {r.customer_id: tuple(r)[1:] for r in sales.raw_full_refresh(spark, folder).collect()}
     assert got == {k: v[:-1] for k, v in expected.items()}
 
 
 def test_stream_applies_in_arrival_order(spark, folder):
-    expected, _, _ = reference_apply(folder, order=("received_at", "batch_id"))
+    expected, _, _ = brute_force_apply(folder, order=("received_at", "batch_id"))
     got = {r.batch_id: (r.state, r.error_code)
            for r in sales.stream_batch_ingest(spark, folder).collect()}
     assert got == expected
 
 
 def test_low_minimum_lets_full_refresh_load(spark, folder):
-    expected, customers, _ = reference_apply(folder, min_customers=1)
+    expected, customers, _ = brute_force_apply(folder, min_customers=1)
     recs = ingest.split_batches(sales._payloads(spark, folder))
     tables = sales.entity_tables(sales.raw_tables(spark, folder))
     decided = ingest.decide_batches(recs, tables, min_customers=1)
@@ -241,7 +241,7 @@ RECORD_LAYOUT = {
 
 
 @pytest.mark.parametrize("query", sorted(RECORD_LAYOUT))
-def test_records_match_reference(spark, folder, query):
+def test_records_match_model(spark, folder, query):
     array, layout = RECORD_LAYOUT[query]
     con = duckdb.connect()
     rows = con.execute(f"SELECT batch_id, payload FROM "

@@ -1,4 +1,4 @@
-"""Loading: decisions against a row-by-row reference, keys, idempotency."""
+"""Loading: decisions against a row-by-row brute force, keys, reruns."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def _taken(rows, stored, column, stored_id, eligible):
     return out
 
 
-def reference_decisions(golden_c, golden_p, masters_c, masters_p):
+def brute_force_decisions(golden_c, golden_p, masters_c, masters_p):
     reasons = {}
     early = {}
     for r in golden_c:
@@ -73,7 +73,7 @@ def reference_decisions(golden_c, golden_p, masters_c, masters_p):
     return reasons
 
 
-def reference_children(invoices, lines, accepted_customers, accepted_products):
+def brute_force_children(invoices, lines, accepted_customers, accepted_products):
     inv_reason = {}
     for r in invoices:
         amounts = [r["subtotal"], r["tax"], r["total"]]
@@ -125,23 +125,23 @@ def plan(spark, folder):
     return sales._plan(spark, folder)
 
 
-def test_constraints_match_reference(spark, folder, plan):
+def test_constraints_match_brute_force(spark, folder, plan):
     golden_c = _rows(sales.golden_customers(spark, folder))
     golden_p = _rows(sales.golden_products(spark, folder))
     masters = sales._masters(spark, folder)
-    expected = reference_decisions(golden_c, golden_p, _rows(masters.customers),
+    expected = brute_force_decisions(golden_c, golden_p, _rows(masters.customers),
                                    _rows(masters.products))
     got = {(r.entity, r.survivor_id): r.reason for r in plan.constraints().collect()}
     assert got == expected
 
 
-def test_children_cascade_like_reference(spark, folder, plan):
+def test_children_cascade_like_brute_force(spark, folder, plan):
     accepted = {(r.entity, r.survivor_id) for r in plan.constraints().collect() if r.accepted}
     acc_c = {sid for e, sid in accepted if e == "customer"}
     acc_p = {sid for e, sid in accepted if e == "product"}
     invoices = _rows(sales.remap_invoice_customers(spark, folder))
     lines = _rows(sales.remap_line_products(spark, folder))
-    inv_reason, line_reason = reference_children(invoices, lines, acc_c, acc_p)
+    inv_reason, line_reason = brute_force_children(invoices, lines, acc_c, acc_p)
     assert {r.invoice_id for r in plan.invoices.collect()} == \
         {i for i, why in inv_reason.items() if why is None}
     assert {r.line_id for r in plan.lines.collect()} == \
