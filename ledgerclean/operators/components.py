@@ -70,8 +70,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     ``vertex_col``; ``edges`` holds undirected edges ``(src, dst)``.
     """
     ensure_checkpoint_dir(vertices.sparkSession)
-    current = cut_lineage(_canonical(edges, src, dst))
-    rounds = 0
+    # A round leaves a forest of stars unchanged, so the first round runs
+    # before the first convergence check.
+    current = cut_lineage(_small_star(_large_star(_canonical(edges, src, dst))))
+    rounds = 1
     while _violations(current) > 0:
         rounds += 1
         if rounds > max_rounds:
