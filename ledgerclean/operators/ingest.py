@@ -445,23 +445,29 @@ def merge_batches(decided: BatchOutcomes, tables: dict[str, DataFrame],
                             F.lit(False).alias("from_stored"),
                             F.lit(None).cast("timestamp_ntz").alias("created_at"),
                             F.lit(None).cast("timestamp_ntz").alias("updated_at")))
-        stored = (tables[entity].where(F.lit(last_fr is None))
-                  .select(id_col, F.lit(SENTINEL).alias("seq"),
-                          F.struct(*cols).alias("rec"), F.lit(True).alias("from_stored"),
-                          "created_at", "updated_at"))
-        both = stored.unionByName(incoming)
-        per_id = both.groupBy(id_col).agg(
+        stored = tables[entity].where(F.lit(last_fr is None))
+        # Only ids that some loaded file holds need merging; every other
+        # stored row passes through an anti-join, which adaptive execution
+        # turns into a broadcast when the touched ids are measured small.
+        touched_ids = incoming.select(id_col).distinct()
+        untouched = stored.join(touched_ids, id_col, "left_anti").select(
+            id_col, *cols, "created_at", "updated_at", F.lit(False).alias("touched"))
+        hit = (stored.join(touched_ids, id_col, "left_semi")
+               .select(id_col, F.lit(SENTINEL).alias("seq"),
+                       F.struct(*cols).alias("rec"), F.lit(True).alias("from_stored"),
+                       "created_at", "updated_at"))
+        per_id = hit.unionByName(incoming).groupBy(id_col).agg(
             F.max_by("rec", "seq").alias("rec"),
             F.count(F.lit(1)).alias("n"),
             F.bool_or("from_stored").alias("was_stored"),
             F.max("created_at").alias("old_created"),
             F.max("updated_at").alias("old_updated"))
-        touched = ~F.col("was_stored") | (F.col("n") > 1)
         created = F.when(F.col("was_stored"), F.col("old_created")).otherwise(run_ts)
         updated = (F.when(F.col("n") > 1, run_ts)
                    .when(F.col("was_stored"), F.col("old_updated"))
                    .otherwise(F.lit(None).cast("timestamp_ntz")))
-        out[entity] = per_id.select(id_col, *[F.col(f"rec.{c}").alias(c) for c in cols],
-                                    created.alias("created_at"), updated.alias("updated_at"),
-                                    touched.alias("touched"))
+        merged = per_id.select(id_col, *[F.col(f"rec.{c}").alias(c) for c in cols],
+                               created.alias("created_at"), updated.alias("updated_at"),
+                               F.lit(True).alias("touched"))
+        out[entity] = untouched.unionByName(merged)
     return out
