@@ -40,6 +40,35 @@ CUSTOMER_COLUMNS = ["document", "first_name", "last_name", "email", "phone", "ad
 PRODUCT_COLUMNS = ["code", "name", "category", "price", "status"]
 
 
+# Target column <- golden column, for customers and products.
+CUSTOMER_TARGET_MAP = {"source_customer_id": "survivor_id", "document": "document",
+                       "first_name": "first_name", "last_name": "last_name",
+                       "email": "email", "phone": "phone", "address": "address",
+                       "city": "city", "birth_date": "birth_date",
+                       "signup_date": "signup_date", "status": "status",
+                       "member_ids": "member_ids"}
+PRODUCT_TARGET_MAP = {"source_product_id": "survivor_id", "code": "code", "name": "name",
+                      "category": "category", "price": "price", "status": "status",
+                      "member_ids": "member_ids"}
+
+
+def map_columns(df: DataFrame, mapping: dict[str, str | Column],
+                member_ids_as_json: bool = False) -> DataFrame:
+    """Project ``df`` onto target columns (``target <- source``).
+
+    The survivor id becomes the row's source id.  For sinks without array
+    types (a JDBC table), ``member_ids_as_json`` writes the member list as
+    JSON text such as ``[3,1]``.
+    """
+    cols = []
+    for target, source in mapping.items():
+        col = F.col(source) if isinstance(source, str) else source
+        if target == "member_ids" and member_ids_as_json:
+            col = F.to_json(col)
+        cols.append(col.alias(target))
+    return df.select(*cols)
+
+
 def _first_reason(rules: list[tuple[str, Column]]) -> Column:
     out = None
     for name, cond in rules:

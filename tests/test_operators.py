@@ -179,3 +179,15 @@ def test_small_end_to_end(spark):
     }
     total = out.invoices.agg(F.sum("total")).first()[0]
     assert total == raw.invoices.agg(F.sum("total")).first()[0]
+
+
+def test_map_columns_to_target_layout(spark):
+    from ledgerclean.operators.load import CUSTOMER_TARGET_MAP, map_columns
+    golden = spark.createDataFrame(
+        [(3, "17", "Ana", "Ruiz", None, None, None, None, None, None, "ACTIVO", [3, 1])],
+        "survivor_id long, document string, first_name string, last_name string, "
+        "email string, phone string, address string, city string, birth_date date, "
+        "signup_date date, status string, member_ids array<long>")
+    out = map_columns(golden, CUSTOMER_TARGET_MAP, member_ids_as_json=True).first()
+    assert out.source_customer_id == 3 and out.member_ids == "[3,1]"
+    assert list(map_columns(golden, CUSTOMER_TARGET_MAP).columns) == list(CUSTOMER_TARGET_MAP)
