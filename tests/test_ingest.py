@@ -254,3 +254,19 @@ def test_records_match_model(spark, folder, query):
                 (conv(rec.get(k)) if conv else rec.get(k)) for k, conv in layout)
     got = {(r[0], r[1]): tuple(r[2:]) for r in getattr(sales, query)(spark, folder).collect()}
     assert got == expected
+
+
+def test_restart_applies_no_file_twice(spark, folder):
+    import tempfile
+
+    from ledgerclean.sources.store import SnapshotStore
+    workspace = tempfile.mkdtemp(prefix="ledgerclean-restart-")
+    first = sorted(tuple(r) for r in
+                   sales.apply_source_batches(spark, folder, workspace=workspace).collect())
+    again = sorted(tuple(r) for r in
+                   sales.apply_source_batches(spark, folder, workspace=workspace).collect())
+    assert first == again
+    store = SnapshotStore(spark, workspace)
+    assert store.read_log("batch_outcomes").count() == len(first)
+    runs = store.read_log("ingest_run_log").count()
+    assert runs == sum(1 for r in first if r[1] == "loaded")
