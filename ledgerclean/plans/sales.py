@@ -414,11 +414,14 @@ def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
                         read_table(spark, data_dir, "master_products"))
 
 
-def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> LoadPlan:
+def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+          full: bool = False) -> LoadPlan:
+    """The load plan against the given masters.  ``full`` materializes the
+    invoice and line decisions too, for results that need the whole chain."""
     raw, res = _resolution(spark, data_dir)
     result = run_transform(raw, as_of=as_of, res=res)
     return plan_load(result, _masters(spark, data_dir), customer_xwalk=res.customer_xwalk,
-                     materialize=True)
+                     materialize=full)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -443,20 +446,20 @@ def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, res = _resolution(spark, data_dir)
     plan = plan_load(run_transform(raw, res=res), _masters(spark, data_dir),
-                     customer_xwalk=res.customer_xwalk, materialize=True)
+                     customer_xwalk=res.customer_xwalk)
     return load_ops.resolve_foreign_keys(remapped_invoices(res), plan.customer_keys)
 
 
 def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).invoices
+    return _plan(spark, data_dir, full=True).invoices
 
 
 def upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).lines.select(*load_ops.LINE_TARGET)
+    return _plan(spark, data_dir, full=True).lines.select(*load_ops.LINE_TARGET)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).rejects
+    return _plan(spark, data_dir, full=True).rejects
 
 
 def customer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,20 +477,20 @@ def upsert_quality_issues(spark: SparkSession, data_dir: str,
 
 def load_statistics(spark: SparkSession, data_dir: str,
                     as_of: dt.date | None = None) -> DataFrame:
-    return _plan(spark, data_dir, as_of).statistics
+    return _plan(spark, data_dir, as_of, full=True).statistics
 
 
 def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).reconciliation
+    return _plan(spark, data_dir, full=True).reconciliation
 
 
 def load_error_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).load_error_gate()
+    return _plan(spark, data_dir, full=True).load_error_gate()
 
 
 def target_summary(spark: SparkSession, data_dir: str,
                    as_of: dt.date | None = None) -> DataFrame:
-    plan = _plan(spark, data_dir, as_of)
+    plan = _plan(spark, data_dir, as_of, full=True)
     return reports.target_summary(plan.customers, plan.products, plan.loaded_invoices,
                                   plan.loaded_lines, plan.lineage, plan.consolidations,
                                   plan.issues)
