@@ -82,3 +82,23 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: StructTyp
     return check_schema(
         renamed.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]),
         schema, table)
+
+
+def write_jdbc_staging(df: DataFrame, url: str, table: str,
+                       properties: dict[str, str] | None = None,
+                       batch_size: int = 500, partitions: int | None = None) -> None:
+    """Write a target table to a JDBC staging table, replacing its rows.
+
+    Array columns (member ids) become JSON text, since most databases have
+    no array type a JDBC driver maps.  Rows are sent in batches of
+    ``batch_size`` per statement from ``partitions`` parallel connections;
+    the database then merges the staging table into the live one with a
+    single set-based statement, so a failed load never leaves half a table.
+    """
+    cols = [F.to_json(F.col(f.name)).alias(f.name) if f.dataType.typeName() == "array"
+            else F.col(f.name) for f in df.schema.fields]
+    out = df.select(*cols)
+    if partitions:
+        out = out.repartition(partitions)
+    opts = {"batchsize": str(batch_size), "truncate": "true", **(properties or {})}
+    out.write.mode("overwrite").jdbc(url, table, properties=opts)
