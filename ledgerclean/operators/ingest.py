@@ -357,14 +357,23 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
     provided = cut_lineage(provided)
 
     def unresolved(loaded: DataFrame) -> DataFrame:
-        prov = provided.join(loaded.select(F.col("batch_id").alias("pbatch")), "pbatch")
-        hit = pending.join(prov, (pending["parent"] == prov["parent"])
-                           & (pending["ref"] == prov["ref"])
-                           & (prov["pseq"] < pending["seq"])
-                           & (prov["pseq"] > pending["base"]), "left_semi")
-        return pending.join(hit.select("batch_id", "code", "ref").distinct()
-                            .withColumn("__hit", F.lit(True)),
-                            ["batch_id", "code", "ref"], "left").where(F.col("__hit").isNull())
+        """Pending references no loaded file between their base and their
+        own file provides: an as-of lookup of the latest providing file
+        before each referencing file, per referenced id."""
+        prov = (provided.join(loaded.select(F.col("batch_id").alias("pbatch")), "pbatch")
+                .select("parent", "ref", F.col("pseq").alias("seq"),
+                        F.col("pseq").alias("__provider"),
+                        F.lit(None).cast("long").alias("batch_id"),
+                        F.lit(None).cast("string").alias("code"),
+                        F.lit(None).cast("long").alias("base")))
+        refs = pending.select("parent", "ref", "seq",
+                              F.lit(None).cast("long").alias("__provider"),
+                              "batch_id", "code", "base")
+        asof = running_max_before(refs.unionByName(prov), "seq", "__provider", "__latest",
+                                  group_cols=["parent", "ref"])
+        return (asof.where(F.col("batch_id").isNotNull()
+                           & (F.col("__latest").isNull() | (F.col("__latest") <= F.col("base"))))
+                .select("batch_id", "seq", "base", "code", "parent", "ref"))
 
     loaded = cut_lineage(candidates)
     size = loaded.count()

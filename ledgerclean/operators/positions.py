@@ -77,23 +77,27 @@ def global_positions(df: DataFrame, order_cols: list, out_col: str,
 
 
 def running_max_before(df: DataFrame, seq_col: str, value_col: str, out_col: str,
-                       bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
-    """Add ``out_col``: the largest non-NULL ``value_col`` among rows with a
-    smaller ``seq_col`` (an as-of lookup over one global order).
+                       bucket_width: int = DEFAULT_BUCKET_WIDTH,
+                       group_cols: list[str] | None = None) -> DataFrame:
+    """Add ``out_col``: the largest non-NULL ``value_col`` among rows of the
+    same group with a smaller ``seq_col`` (an as-of lookup).
 
-    ``seq_col`` must be unique.  Rows are cut into fixed-width ``seq`` ranges:
-    a window inside each range (at most ``bucket_width`` rows) gives the
-    local part, and a window over one summary row per range gives the part
-    from earlier ranges.
+    ``seq_col`` must be unique within a group.  Rows are cut into
+    fixed-width ``seq`` ranges: a window inside each (group, range) -- at
+    most ``bucket_width`` rows -- gives the local part, and a window over
+    one summary row per (group, range) gives the part from earlier ranges,
+    so even a group holding a third of all rows is spread over many tasks.
     """
-    bucket = F.floor(F.col(seq_col) / F.lit(bucket_width))
-    keyed = df.withColumn("__b", bucket)
-    local = Window.partitionBy("__b").orderBy(seq_col).rowsBetween(
+    groups = list(group_cols or [])
+    keyed = df.withColumn("__b", F.floor(F.col(seq_col) / F.lit(bucket_width)))
+    local = Window.partitionBy(*groups, "__b").orderBy(seq_col).rowsBetween(
         Window.unboundedPreceding, -1)
     keyed = keyed.withColumn("__local", F.max(value_col).over(local))
-    per_bucket = keyed.groupBy("__b").agg(F.max(value_col).alias("__bmax"))
-    earlier = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    per_bucket = keyed.groupBy(*groups, "__b").agg(F.max(value_col).alias("__bmax"))
+    earlier = (Window.partitionBy(*groups) if groups else Window.partitionBy())
+    earlier = earlier.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     per_bucket = per_bucket.withColumn("__before", F.max("__bmax").over(earlier))
-    return (keyed.join(per_bucket.select("__b", "__before"), "__b")
+    keys = [*groups, "__b"]
+    return (keyed.join(per_bucket.select(*keys, "__before"), keys)
             .withColumn(out_col, F.greatest("__local", "__before"))
             .drop("__b", "__local", "__before"))

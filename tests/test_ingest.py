@@ -7,6 +7,7 @@ files at once and must agree on every outcome and on the merged tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import re
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -270,3 +271,63 @@ def test_restart_applies_no_file_twice(spark, folder):
     assert store.read_log("batch_outcomes").count() == len(first)
     runs = store.read_log("ingest_run_log").count()
     assert runs == sum(1 for r in first if r[1] == "loaded")
+
+
+def _payload(customers=(), products=(), invoices=(), lines=()):
+    return json.dumps({
+        "clientes": [{"idClienteOrigen": c, "documento": f"D{c}", "nombre": "N"} for c in customers],
+        "productos": [{"idProductoOrigen": p, "codigo": f"P{p}", "precio": 1} for p in products],
+        "facturas": [{"idFacturaOrigen": i, "numeroFactura": f"F{i}", "idClienteOrigen": c,
+                      "subtotal": 1, "iva": 0, "total": amount}
+                     for i, c, amount in invoices],
+        "detalles": [{"idDetalleOrigen": d, "idFacturaOrigen": i, "idProductoOrigen": p,
+                      "cantidad": 1, "precioUnitario": 1, "totalLinea": 1}
+                     for d, i, p in lines],
+    })
+
+
+def test_dependent_files_settle_like_the_model(spark, tmp_path):
+    """Made-up files whose references chain across files, with a failed
+    provider, a full refresh in the middle and one hot customer id."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    tiny = data_dir("sf0.001")
+    con = duckdb.connect()
+    for name in ["raw_customers", "raw_products", "raw_invoices", "raw_invoice_lines"]:
+        con.execute(f"COPY (SELECT * FROM read_parquet('{tiny}/{name}.parquet')) "
+                    f"TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
+    files = [
+        (1, False, _payload(customers=[9001], products=[1])),
+        (2, False, _payload(products=[1], invoices=[(8001, 9001, 1)])),       # uses file 1
+        (3, False, _payload(customers=[9002], products=[1],
+                            invoices=[(8002, 9002, -5)])),                   # bad amount
+        (4, False, _payload(products=[1], invoices=[(8003, 9002, 1)])),       # 3 failed
+        (5, False, _payload(customers=[9003], products=[7001])),
+        (6, False, _payload(products=[1], invoices=[(8004, 9003, 1)],
+                            lines=[(7001, 8004, 7001)])),                    # uses 5
+        (7, False, _payload(products=[1], lines=[(7002, 8004, 7001)])),       # uses 6 and 5
+        (8, True, _payload(customers=[9100 + i for i in range(3)], products=[7100])),
+        (9, False, _payload(products=[7100], invoices=[(8005, 9001, 1)])),    # wiped by 8
+        (10, False, _payload(products=[7100], invoices=[(8006, 9100, 1)])),   # from 8
+    ]
+    files += [(11 + k, False, _payload(products=[7100], invoices=[(8100 + k, 9101, 1)]))
+              for k in range(20)]                                             # hot id 9101
+    rows = [(b, f"f{b}.json", dt.datetime(2026, 1, 1) + dt.timedelta(hours=b), fr, p)
+            for b, fr, p in files]
+    table = pa.table({"batch_id": [r[0] for r in rows], "file_name": [r[1] for r in rows],
+                      "received_at": [r[2] for r in rows], "full_refresh": [r[3] for r in rows],
+                      "payload": [r[4] for r in rows]})
+    pq.write_table(table, f"{tmp_path}/batch_payloads.parquet")
+    folder = str(tmp_path)
+    expected, customers, _ = brute_force_apply(folder, min_customers=1)
+    assert expected[2] == ("loaded", None) and expected[4] == ("failed", "orphan_customer")
+    assert expected[7] == ("loaded", None) and expected[9] == ("failed", "orphan_customer")
+    recs = ingest.split_batches(sales._payloads(spark, folder))
+    tables = sales.entity_tables(sales.raw_tables(spark, folder))
+    decided = ingest.decide_batches(recs, tables, min_customers=1)
+    got = {r.batch_id: (r.state, r.error_code) for r in decided.outcomes.collect()}
+    assert got == expected
+    merged = ingest.merge_batches(decided, tables)["customer"]
+    got_c = {r.customer_id: tuple(r[c] for c in CUSTOMER_COLS) + (r.touched,)
+             for r in merged.collect()}
+    assert got_c == customers
