@@ -52,12 +52,15 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 
 def _violations(edges: DataFrame) -> int:
-    """Edges that keep the graph from being a set of stars around minima."""
-    per_leaf = edges.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    multi_parent = per_leaf.where(F.col("n") > 1).select("hi")
-    centre_is_leaf = (edges.select(F.col("lo").alias("hi")).distinct()
-                      .join(per_leaf.select("hi"), "hi", "left_semi"))
-    return multi_parent.unionByName(centre_is_leaf).limit(1).count()
+    """Vertices that keep the graph from being stars around their minima:
+    a leaf with two centres, or a centre that is itself a leaf.  One
+    aggregation over the roles each vertex plays, combined map-side."""
+    roles = (edges.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down"))
+             .unionByName(edges.select(F.col("lo").alias("v"), F.lit(0).alias("up"),
+                                       F.lit(1).alias("down"))))
+    per_vertex = roles.groupBy("v").agg(F.sum("up").alias("up"), F.sum("down").alias("down"))
+    bad = (F.col("up") > 1) | ((F.col("up") >= 1) & (F.col("down") >= 1))
+    return per_vertex.where(bad).limit(1).count()
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame,
