@@ -48,8 +48,13 @@ def spread(df: DataFrame) -> DataFrame:
     cores (a table stored as one small file), so the row-wise cleaning that
     follows uses every core.  Large tables already scan in parallel and are
     left untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # A remote (Spark Connect) session exposes neither; leave the scan as is.
+        return df
+    return df.repartition(cores) if parts < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str,
