@@ -22,9 +22,6 @@ from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
 
 ISSUE_KEY = ["entity", "source_id", "field", "rule", "detail"]
-TARGET_TABLES = ["customers", "products", "invoices", "lines", "customer_lineage",
-                 "consolidations", "issues"]
-AUDIT_LOGS = ["rejects", "load_statistics", "check_results"]
 
 
 @dataclass
