@@ -140,6 +140,14 @@ def quality_issues(raw_customers: DataFrame, raw_products: DataFrame,
             .unionByName(check_line_amounts(lines)))
 
 
+def issue_summary(issues: DataFrame) -> DataFrame:
+    """Issue counts per entity, field and rule, with how many distinct
+    records carry each -- the first thing to read after a run."""
+    return (issues.groupBy("entity", "field", "rule")
+            .agg(F.count(F.lit(1)).alias("issues"),
+                 F.countDistinct("source_id").alias("records")))
+
+
 # Reference SQL (DuckDB, raw tables as views) of the rule outputs.
 
 def _issue_sql(cond: str, entity: str, sid: str, field: str, rule: str, detail: str,
@@ -233,3 +241,9 @@ QUALITY_ISSUES_SQL = (
                    "line", "line_id", "line_total", "mismatch",
                    "quantity * unit_price - coalesce(discount, 0)", "line_total",
                    "remapped_lines")]))
+
+ISSUE_SUMMARY_SQL = f"""
+SELECT entity, field, rule, count(*)::BIGINT AS issues,
+       count(DISTINCT source_id)::BIGINT AS records
+FROM ({QUALITY_ISSUES_SQL}) GROUP BY entity, field, rule
+"""

@@ -173,6 +173,12 @@ def quality_issues(spark: SparkSession, data_dir: str,
     return run_transform(raw, as_of=as_of, res=res).issues
 
 
+def issue_summary(spark: SparkSession, data_dir: str,
+                  as_of: dt.date | None = None) -> DataFrame:
+    """Quality issues counted per entity, field and rule."""
+    return rules.issue_summary(quality_issues(spark, data_dir, as_of))
+
+
 def transform_dataset(spark: SparkSession, data_dir: str,
                       as_of: dt.date | None = None) -> DataFrame:
     """The golden customers of a full transform (the other outputs are in

@@ -30,6 +30,7 @@ CASES = {
     "check_line_amounts": rules.CHECK_LINE_AMOUNTS_SQL,
     "check_customer_dates": rules.CHECK_CUSTOMER_DATES_SQL,
     "quality_issues": rules.QUALITY_ISSUES_SQL,
+    "issue_summary": rules.ISSUE_SUMMARY_SQL,
     "duplicate_key_check": checks.DUPLICATE_KEY_CHECK_SQL,
     "raw_quality_flags": profile.RAW_QUALITY_FLAGS_SQL,
     "review_keys": profile.REVIEW_KEYS_SQL,
