@@ -190,3 +190,20 @@ def test_map_columns_to_target_layout(spark):
     out = map_columns(golden, CUSTOMER_TARGET_MAP, member_ids_as_json=True).first()
     assert out.source_customer_id == 3 and out.member_ids == "[3,1]"
     assert list(map_columns(golden, CUSTOMER_TARGET_MAP).columns) == list(CUSTOMER_TARGET_MAP)
+
+
+def test_issue_upsert_matches_null_detail_and_keeps_fixed_issues(spark):
+    from ledgerclean.operators.load import upsert_by_key
+    schema = ("entity string, source_id long, field string, rule string, detail string, "
+              "original_value string")
+    stored = spark.createDataFrame(
+        [("customer", 1, "email", "missing", None, None),
+         ("customer", 2, "phone", "digit_count", "5", "093-12")], schema)
+    new = spark.createDataFrame(
+        [("customer", 1, "email", "missing", None, "x"),
+         ("line", 9, "line_total", "mismatch", "150.00", "500.00")], schema)
+    keys = ["entity", "source_id", "field", "rule", "detail"]
+    out = {tuple(r[:5]): r.original_value for r in upsert_by_key(stored, new, keys).collect()}
+    assert out == {("customer", 1, "email", "missing", None): "x",
+                   ("customer", 2, "phone", "digit_count", "5"): "093-12",
+                   ("line", 9, "line_total", "mismatch", "150.00"): "500.00"}
