@@ -207,3 +207,32 @@ def test_issue_upsert_matches_null_detail_and_keeps_fixed_issues(spark):
     assert out == {("customer", 1, "email", "missing", None): "x",
                    ("customer", 2, "phone", "digit_count", "5"): "093-12",
                    ("line", 9, "line_total", "mismatch", "150.00"): "500.00"}
+
+
+def test_quarantine_identifiers(spark):
+    import json as _json
+
+    from ledgerclean.operators.load import quarantine_rejects
+    cust = spark.createDataFrame(
+        [(5, None, "Ana", None, None, None, None, None, None, None, "ACTIVO", [5], "too_long"),
+         (6, "17", "Luis", None, None, None, None, None, None, None, "ACTIVO", [6], None)],
+        "survivor_id long, document string, first_name string, last_name string, "
+        "email string, phone string, address string, city string, birth_date date, "
+        "signup_date date, status string, member_ids array<long>, reason string")
+    prod = spark.createDataFrame(
+        [(7, None, None, None, None, "ACTIVO", [7], "missing_code")],
+        "survivor_id long, code string, name string, category string, "
+        "price decimal(18,2), status string, member_ids array<long>, reason string")
+    inv = spark.createDataFrame([(8, None, "missing_number")],
+                                "invoice_id long, invoice_number string, reason string")
+    lines = spark.createDataFrame([(9, 8, 7, "parent_rejected")],
+                                  "line_id long, invoice_id long, product_id long, reason string")
+    rows = {(r.table_name, r.source_id): r for r in
+            quarantine_rejects(cust, prod, inv, lines).collect()}
+    assert set(rows) == {("customers", 5), ("products", 7), ("invoices", 8), ("lines", 9)}
+    assert rows[("customers", 5)].identifier == "5"
+    assert rows[("products", 7)].identifier == "7"
+    assert rows[("invoices", 8)].identifier == "8"
+    assert rows[("lines", 9)].identifier == "8/7"
+    record = _json.loads(rows[("customers", 5)].record_json)
+    assert record["document"] is None and "email" in record
