@@ -1,6 +1,6 @@
 """Fingerprints of documents: hash trees over sections, paragraphs and sentences.
 
-A leaf is the hash of a sentence.  A paragraph (a line), a section (up to a
+A leaf is the hash of a sentence or a part of it.  A paragraph (a line), a section (up to a
 blank line) and the text are hashes of their parts' hashes.  Equal roots mean
 equal texts; where roots differ, only differing branches need a closer look,
 which locates edits.
@@ -25,8 +25,8 @@ from ledgerclean.llm.texts import slices, strings
 
 SECTIONS = re.compile(r"(?<=\n\n)")
 PARAGRAPHS = re.compile(r"[^\n]*\n|[^\n]+")
-# A sentence ends after a full stop and the like, and after 120 characters at most.
-SENTENCES = re.compile(r"[^.!?|\n]{1,120}[.!?|\n]?|[.!?|\n]")
+# A sentence ends after a full stop and the like, and after 40 characters at most.
+SENTENCES = re.compile(r"[^.!?|\n]{1,40}[.!?|\n]?|[.!?|\n]")
 
 
 class Node(NamedTuple):

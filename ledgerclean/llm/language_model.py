@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from ledgerclean.llm.tables import written
 from ledgerclean.llm.texts import hash_words, mix, slices, word_codes
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 ADDED = 0.1      # added to every word count
-STRENGTH = 20.0  # how many observations the root's opinion weighs in every state
+STRENGTH = 200.0  # how many observations the root's opinion weighs in every state
 STEP = np.uint64(0x9E3779B97F4A7C15)
 END = b""        # ends every text and begins the next; no word is empty
 

@@ -40,6 +40,6 @@ def test_trees_locate_edits():
     at = len(text) // 2
     changed = hash_tree(text[:at] + "#" + text[at + 1:])
     assert changed.digest != tree.digest and 0.9 < likeness(tree, changed) < 1
-    assert at - 121 <= edit_start(tree, changed) <= at
+    assert at - 41 <= edit_start(tree, changed) <= at
     assert likeness(tree, hash_tree(prose(50, 300))) < 0.1
     assert likeness(hash_tree(""), hash_tree("")) == 1 and likeness(hash_tree(""), tree) == 0
