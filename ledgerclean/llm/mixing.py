@@ -55,11 +55,10 @@ def repetition_rates(documents: DataFrame, weights: dict[str, float] | None = No
         weighted = (sizes.join(named, F.col("source").eqNullSafe(F.col("name")), "left")
                     .select("source", "size", F.coalesce("weight", F.lit(0.0)).alias("weight")))
     weighted = weighted.where("size > 0")
-    whole = weighted.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    return (weighted.crossJoin(F.broadcast(whole))  # one row
-            .select("source", F.coalesce(F.try_divide(F.col("weight") * F.col("all_size"),
-                                                      F.col("all_weight") * F.col("size")),
-                                         F.lit(0.0)).alias("rate")))
+    size, weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
+    return weighted.select("source", F.coalesce(
+        F.try_divide(F.col("weight") * F.lit(size), F.col("size") * F.lit(weight)), F.lit(0.0))
+        .alias("rate"))
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None,

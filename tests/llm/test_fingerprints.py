@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from ledgerclean.llm.fingerprints import edit_start, fingerprint, fingerprint_documents, hash_tree, likeness
-from tests.llm.conftest import prose
+from .conftest import prose
 
 
 def edited(rows: list[tuple]) -> list[tuple]:

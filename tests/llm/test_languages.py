@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ledgerclean.llm.languages import identify_languages, learn_languages, profiles
-from tests.llm.conftest import prose
+from .conftest import prose
 
 
 def test_held_out_documents_get_their_language(spark, small_dir):

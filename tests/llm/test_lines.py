@@ -7,7 +7,7 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from ledgerclean.llm.lines import remove_boilerplate
-from tests.llm.conftest import SCHEMA, prose
+from .conftest import SCHEMA, prose
 
 
 def cleaned(rows: list[tuple], min_sites: int) -> list[tuple]:

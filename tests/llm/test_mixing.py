@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerclean.llm.mixing import mix_sources, poisson_quantile
-from tests.llm.conftest import SCHEMA, prose
+from .conftest import SCHEMA, prose
 
 
 def test_quantiles_invert_the_distribution():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerclean.llm import near_duplicates
 from ledgerclean.llm.near_duplicates import drop_near_duplicates, duplicate_classes, prefix_length
-from tests.llm.conftest import SCHEMA, prose
+from .conftest import SCHEMA, prose
 
 
 def shingles(text: str | None) -> frozenset:
