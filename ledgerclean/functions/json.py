@@ -10,6 +10,7 @@ the records themselves are then split by Spark's native ``from_json``.
 from __future__ import annotations
 
 import json
+import json.scanner
 import sys
 
 import pandas as pd
@@ -29,12 +30,31 @@ def _no_constants(token: str) -> None:
     raise ValueError(f"not JSON: {token}")
 
 
+def _deep_value(text: str, options: dict) -> object:
+    """Parse JSON that is nested too deeply for the compiled parser."""
+    decoder = json.JSONDecoder(**options)
+    decoder.parse_object, decoder.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+    decoder.scan_once = json.scanner.py_make_scanner(decoder)
+    limit = sys.getrecursionlimit()
+    sys.setrecursionlimit(limit + 3 * len(text))
+    try:
+        return decoder.decode(text)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
+
+
 def _root_kind(text: str | None) -> str | None:
     if text is None:
         return None
+    # Numbers stay text: their length has no limit.
+    options = {"parse_constant": _no_constants, "parse_int": str, "parse_float": str}
     try:
-        value = json.loads(text, parse_constant=_no_constants)
-    except (ValueError, RecursionError):
+        value = json.loads(text, **options)
+    except RecursionError:
+        value = _deep_value(text, options)
+    except ValueError:
         return None
     if isinstance(value, dict):
         return "object"
@@ -52,7 +72,7 @@ def json_root_kind(payloads: pd.Series) -> pd.Series:
 
 def integer_from_text(text: Column) -> Column:
     """A JSON integer, or a string holding only an integer; else NULL."""
-    return F.when(text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint"))
+    return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint"))
 
 
 def money_from_text(text: Column) -> Column:

@@ -4,8 +4,10 @@ Alternating *large-star* and *small-star* steps (Kiveris et al.,
 "Connected Components in MapReduce and Beyond", SoCC 2014) shrink every
 component to a star around its smallest vertex in O(log^2 n) rounds, each
 round being a few aggregations and joins over the edge table.  A chain of
-any length converges; a hub vertex with millions of neighbours is handled by
-partial aggregation and adaptive skew-join splitting.
+any length converges.  A hub vertex with millions of neighbours is combined by
+partial aggregation; the minima are written before they are joined back, since
+adaptive execution splits a hot key only if neither side of the join is still
+being aggregated by it.
 
 Each round's edges are written once under the shared checkpoint folder
 (``session.cut_lineage``), so lineage stays short and a lost executor only
@@ -20,10 +22,6 @@ from pyspark.sql import functions as F
 from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
 
 
-class ConvergenceError(RuntimeError):
-    """The component rounds did not converge within the round limit."""
-
-
 def _canonical(edges: DataFrame, a: str, b: str) -> DataFrame:
     return (edges.select(F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
             .where(F.col("lo") != F.col("hi"))
@@ -38,14 +36,14 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the minimum of u's neighbourhood."""
     sym = _both_ways(edges)
-    low = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    low = cut_lineage(sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m")))
     return _canonical(sym.where(F.col("v") > F.col("u")).join(low, "u")
                       .select("v", "m"), "v", "m")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the minimum of those."""
-    low = edges.groupBy("hi").agg(F.min("lo").alias("m"))
+    low = cut_lineage(edges.groupBy("hi").agg(F.min("lo").alias("m")))
     to_min = edges.join(low, "hi").select(F.col("lo").alias("x"), "m")
     own = low.select(F.col("hi").alias("x"), "m")
     return _canonical(to_min.unionByName(own), "x", "m")
@@ -65,8 +63,7 @@ def _violations(edges: DataFrame) -> int:
 
 def connected_components(vertices: DataFrame, edges: DataFrame,
                          vertex_col: str = "id", src: str = "src",
-                         dst: str = "dst", component_col: str = "component",
-                         max_rounds: int = 64) -> DataFrame:
+                         dst: str = "dst", component_col: str = "component") -> DataFrame:
     """One row per vertex with the smallest vertex id of its component.
 
     ``vertices`` holds every vertex (isolated ones included) in
@@ -76,11 +73,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame,
     # A round leaves a forest of stars unchanged, so the first round runs
     # before the first convergence check.
     current = cut_lineage(_small_star(_large_star(_canonical(edges, src, dst))))
-    rounds = 1
     while _violations(current) > 0:
-        rounds += 1
-        if rounds > max_rounds:
-            raise ConvergenceError(f"no convergence after {max_rounds} rounds")
         current = cut_lineage(_small_star(_large_star(current)))
     leaf_to_centre = current.select(F.col("hi").alias(vertex_col),
                                     F.col("lo").alias(component_col))

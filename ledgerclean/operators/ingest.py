@@ -46,6 +46,8 @@ CONSTRAINT_CHECKS = ["repeated_key", "required_null", "negative_amount",
 ENTITY_ID = {"customer": "customer_id", "product": "product_id",
              "invoice": "invoice_id", "line": "line_id"}
 
+# A file is read whole, however deep its values or long its numbers.
+UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _ARRAYS_SCHEMA = "struct<" + ",".join(f"{a}:array<string>" for a in BATCH_ARRAYS) + ">"
 
 # Foreign keys: (child entity, reference column, parent entity, failure code).
@@ -74,7 +76,7 @@ def batch_facts(payloads: DataFrame) -> DataFrame:
     """One row per batch file: validity, root kind, the arrays as raw element
     text, and the number of elements in each array (0 when missing)."""
     kind = json_root_kind(F.col("payload"))
-    arrays = F.when(kind == "object", F.from_json("payload", _ARRAYS_SCHEMA))
+    arrays = F.when(kind == "object", F.from_json("payload", _ARRAYS_SCHEMA, UNLIMITED))
     facts = payloads.select("*", kind.alias("root_kind"), arrays.alias("arrays"))
     names = ["customers_read", "products_read", "invoices_read", "lines_read"]
     sizes = [F.coalesce(F.size(F.col(f"arrays.{a}")), F.lit(0)).cast("long").alias(n)
@@ -95,7 +97,7 @@ def _records(facts: DataFrame, array: str) -> DataFrame:
                 .select("batch_id", F.posexplode(F.col(f"arrays.{array}"))
                         .alias("record_index", "__raw")))
     return exploded.select("batch_id", F.col("record_index").cast("int"),
-                           F.from_json("__raw", schema).alias("r"))
+                           F.from_json("__raw", schema, UNLIMITED).alias("r"))
 
 
 def _raw(key: str) -> Column:
@@ -297,8 +299,7 @@ SENTINEL = -(1 << 62)
 
 def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
                    min_customers: int = DEFAULT_MIN_CUSTOMERS,
-                   seq: Column | None = None, only_full_refresh: bool = False,
-                   max_rounds: int = 1000) -> BatchOutcomes:
+                   seq: Column | None = None, only_full_refresh: bool = False) -> BatchOutcomes:
     """Outcome of applying every file in ``seq`` order (default ``batch_id``).
 
     ``tables`` maps ``customer``, ``product``, ``invoice`` and ``line`` to the
@@ -377,15 +378,13 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
 
     loaded = cut_lineage(candidates)
     size = loaded.count()
-    for _ in range(max_rounds):
+    while True:  # each round settles at least one more file or is the last
         failing = unresolved(loaded).select("batch_id").distinct()
         nxt = cut_lineage(candidates.join(failing, "batch_id", "left_anti"))
         nxt_size = nxt.count()
         if nxt_size == size:
             break
         loaded, size = nxt, nxt_size
-    else:
-        raise RuntimeError("batch dependencies did not settle")
 
     inc_orphans = unresolved(loaded).select("batch_id", "code")
     fr_orphans = outside.where(F.col("fr")).select("batch_id", "code")

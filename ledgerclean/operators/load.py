@@ -6,7 +6,7 @@ All decisions are set-based:
   values are checked against the stored target and against the golden rows
   of this run that passed the earlier rules (the smallest id wins).
 * Surrogate keys keep stored keys and number new rows after the stored
-  maximum, in source-id order, with the skew-proof ``rank_in_groups``
+  maximum, in source-id order, with a range-partitioned sort
   (never a single-task global window).
 * An upsert is a full outer join with presence flags, so a NULL in the new
   record overwrites the stored value, and an unmatched stored row is kept.
@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from ledgerclean.operators.checks import (
     MONEY_SUM, cent, money_sum, orphans, row_count, scalars,
 )
-from ledgerclean.operators.positions import rank_in_groups
+from ledgerclean.operators.positions import global_positions
+from ledgerclean.session import cut_lineage
 
 CUSTOMER_LIMITS = {"document": 50, "phone": 50, "first_name": 200, "last_name": 200,
                    "email": 200, "address": 300, "city": 100}
@@ -83,13 +84,22 @@ def _too_long(limits: dict[str, int]) -> Column:
     return cond
 
 
+def _left_by_value(rows: DataFrame, holders: DataFrame, column: str) -> DataFrame:
+    """Left join on ``column``; rows without a value stay out of the shuffle's one hot key."""
+    valued = rows.where(F.col(column).isNotNull())
+    empty = rows.where(F.col(column).isNull())
+    for field in holders.schema:
+        empty = empty.withColumn(field.name, F.lit(None).cast(field.dataType))
+    return valued.join(holders, F.col(column) == F.col("__v"), "left").unionByName(empty)
+
+
 def _stored_holder_conflict(rows: DataFrame, stored: DataFrame, column: str,
                             stored_id: str, flag: str) -> DataFrame:
     """Flag rows whose value is held by a stored row with another source id."""
-    holders = (stored.where(F.col(column).isNotNull())
-               .groupBy(F.col(column).alias("__v"))
-               .agg(F.min(stored_id).alias("__lo"), F.max(stored_id).alias("__hi")))
-    joined = rows.join(holders, rows[column] == holders["__v"], "left")
+    holders = cut_lineage(stored.where(F.col(column).isNotNull())
+                          .groupBy(F.col(column).alias("__v"))
+                          .agg(F.min(stored_id).alias("__lo"), F.max(stored_id).alias("__hi")))
+    joined = _left_by_value(rows, holders, column)
     taken = (F.col("__lo").isNotNull()
              & ~((F.col("__lo") == F.col("survivor_id")) & (F.col("__hi") == F.col("survivor_id"))))
     return joined.withColumn(flag, taken).drop("__v", "__lo", "__hi")
@@ -98,10 +108,10 @@ def _stored_holder_conflict(rows: DataFrame, stored: DataFrame, column: str,
 def _earlier_holder_conflict(rows: DataFrame, column: str, eligible: Column,
                              flag: str) -> DataFrame:
     """Flag rows whose value an eligible row with a smaller id also holds."""
-    firsts = (rows.where(eligible & F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("__v"))
-              .agg(F.min("survivor_id").alias("__first")))
-    joined = rows.join(firsts, rows[column] == firsts["__v"], "left")
+    firsts = cut_lineage(rows.where(eligible & F.col(column).isNotNull())
+                         .groupBy(F.col(column).alias("__v"))
+                         .agg(F.min("survivor_id").alias("__first")))
+    joined = _left_by_value(rows, firsts, column)
     return (joined.withColumn(flag, F.coalesce(F.col("survivor_id") > F.col("__first"),
                                                F.lit(False)))
             .drop("__v", "__first"))
@@ -172,8 +182,8 @@ def assign_surrogate_keys(accepted: DataFrame, stored: DataFrame, stored_id: str
     keyed = accepted.select("survivor_id").join(stored_keys, "survivor_id", "left")
     old = keyed.where(F.col("__old").isNotNull()).select(
         "survivor_id", F.col("__old").alias(sk), F.lit(False).alias("is_new"))
-    fresh = rank_in_groups(keyed.where(F.col("__old").isNull()).select("survivor_id"),
-                           [], "survivor_id", "__pos")
+    fresh = global_positions(keyed.where(F.col("__old").isNull()).select("survivor_id"),
+                             [F.col("survivor_id")], "__pos")
     top = stored.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
     new = fresh.select("survivor_id", (top + F.col("__pos")).alias(sk),
                        F.lit(True).alias("is_new"))
@@ -236,11 +246,12 @@ def _amount_bad(columns: list[str], limit: int) -> Column:
     return cond
 
 
-def invoice_decisions(invoices: DataFrame, fks: DataFrame,
+def invoice_decisions(invoices: DataFrame, customer_keys: DataFrame,
                       stored_invoices: DataFrame | None = None) -> DataFrame:
     """Remapped invoices with ``customer_sk`` and ``reason`` in rule order."""
-    rows = invoices.join(fks.select("invoice_id", "customer_sk", "resolved"), "invoice_id")
-    early = [("parent_rejected", ~F.col("resolved")),
+    keys = customer_keys.select(F.col("survivor_id").alias("customer_id"), "customer_sk")
+    rows = invoices.join(keys, "customer_id", "left")
+    early = [("parent_rejected", F.col("customer_sk").isNull()),
              ("missing_number", F.col("invoice_number").isNull()),
              ("too_long", F.length("invoice_number") > INVOICE_NUMBER_LIMIT),
              ("bad_amount", _amount_bad(["subtotal", "tax", "total"], AMOUNT_LIMIT))]
@@ -278,8 +289,9 @@ def split_invoices(decided: DataFrame) -> Split:
 
 def line_decisions(lines: DataFrame, accepted_invoices: DataFrame,
                    product_keys: DataFrame) -> DataFrame:
-    """Remapped lines with ``product_sk`` and ``reason`` (rejections cascade)."""
-    inv = accepted_invoices.select(F.col("invoice_id").alias("__inv"))
+    """Remapped lines with the surrogate keys of their invoice's customer and
+    of their product, and ``reason`` (rejections cascade)."""
+    inv = accepted_invoices.select(F.col("invoice_id").alias("__inv"), "customer_sk")
     prod = product_keys.select(F.col("survivor_id").alias("__prod"), "product_sk")
     rows = (lines.join(inv, lines["invoice_id"] == inv["__inv"], "left")
             .join(prod, F.col("product_id") == prod["__prod"], "left"))
@@ -289,16 +301,17 @@ def line_decisions(lines: DataFrame, accepted_invoices: DataFrame,
     reason = _first_reason([
         ("parent_rejected", F.col("__inv").isNull() | F.col("__prod").isNull()),
         ("bad_amount", bad)])
-    return rows.withColumn("reason", reason).select(*lines.columns, "product_sk", "reason")
+    return rows.withColumn("reason", reason).select(
+        *lines.columns, "customer_sk", "product_sk", "reason")
 
 
 def split_lines(decided: DataFrame) -> Split:
     accepted = decided.where(F.col("reason").isNull()).select(
-        "line_id", "invoice_id", "product_id", "product_sk", "quantity",
+        "line_id", "invoice_id", "customer_sk", "product_id", "product_sk", "quantity",
         F.col("unit_price").cast("decimal(12,2)").alias("unit_price"),
         F.col("discount").cast("decimal(12,2)").alias("discount"),
         F.col("line_total").cast("decimal(14,2)").alias("line_total"))
-    return Split(accepted, decided.where(F.col("reason").isNotNull()))
+    return Split(accepted, decided.where(F.col("reason").isNotNull()).drop("customer_sk"))
 
 
 def _record_json(df: DataFrame, columns: list[str]) -> Column:

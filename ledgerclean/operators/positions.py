@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerclean.session import cut_lineage
+
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
@@ -58,15 +60,16 @@ def global_positions(df: DataFrame, order_cols: list, out_col: str,
 
     The sort keys must give a total order.  A range shuffle spreads even a
     hot prefix over many tasks; only one row per partition reaches the
-    offset window.
+    offset window.  The ordered rows are written once: a second range
+    shuffle could draw other borders, and positions would repeat or skip.
     """
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order_cols)
                .sortWithinPartitions(*order_cols)
                .withColumn("__pid", F.spark_partition_id())
                .withColumn("__mono", F.monotonically_increasing_id()))
-    ordered = ordered.withColumn(
-        "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33))
+    ordered = cut_lineage(ordered.withColumn(
+        "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)))
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, safe to broadcast.

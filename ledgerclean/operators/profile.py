@@ -42,7 +42,7 @@ def _bad_email(email: Column) -> Column:
 
 def _bad_phone(phone: Column) -> Column:
     p = F.translate(phone, " -()+", "")
-    return phone.isNull() | (F.length(p) < MIN_PHONE_LENGTH) | ~p.rlike("^[0-9]*$")
+    return phone.isNull() | (F.length(p) < MIN_PHONE_LENGTH) | ~p.rlike(r"^[0-9]*\z")
 
 
 def _bad_document(document: Column) -> Column:
@@ -58,22 +58,22 @@ FLAG_COLUMNS = ["bad_email", "bad_phone", "bad_document", "bad_birth_date",
                 "bad_signup_date"]
 
 
+def _flags() -> list[Column]:
+    return [_bad_email(F.col("email")).alias("bad_email"),
+            _bad_phone(F.col("phone")).alias("bad_phone"),
+            _bad_document(F.col("document")).alias("bad_document"),
+            _bad_date(F.col("birth_date")).alias("bad_birth_date"),
+            _bad_date(F.col("signup_date")).alias("bad_signup_date")]
+
+
 def raw_quality_flags(raw_customers: DataFrame) -> DataFrame:
     """Five source-side quality flags per raw customer."""
-    return raw_customers.select(
-        "customer_id",
-        _bad_email(F.col("email")).alias("bad_email"),
-        _bad_phone(F.col("phone")).alias("bad_phone"),
-        _bad_document(F.col("document")).alias("bad_document"),
-        _bad_date(F.col("birth_date")).alias("bad_birth_date"),
-        _bad_date(F.col("signup_date")).alias("bad_signup_date"),
-    )
+    return raw_customers.select("customer_id", *_flags())
 
 
 def flagged_customers(raw_customers: DataFrame) -> DataFrame:
     """Customers with any flag, with their raw contacts, by id."""
-    flags = raw_quality_flags(raw_customers).join(
-        raw_customers.select("customer_id", "document", "email", "phone"), "customer_id")
+    flags = raw_customers.select("customer_id", "document", "email", "phone", *_flags())
     any_flag = F.lit(False)
     for name in FLAG_COLUMNS:
         any_flag = any_flag | F.col(name)
@@ -91,7 +91,7 @@ def review_keys(raw_customers: DataFrame) -> DataFrame:
         "customer_id",
         F.nullif(doc, F.lit("")).alias("doc_key"),
         F.when((email != "") & email.like(EMAIL_SHAPE), email).alias("email_key"),
-        F.when((F.length(phone) >= MIN_PHONE_LENGTH) & phone.rlike("^[0-9]+$"),
+        F.when((F.length(phone) >= MIN_PHONE_LENGTH) & phone.rlike(r"^[0-9]+\z"),
                phone).alias("phone_key"),
         F.lower(F.trim(T.full_name("first_name", "last_name"))).alias("name_key"),
     )

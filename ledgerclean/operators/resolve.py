@@ -25,6 +25,7 @@ from ledgerclean.operators.standardize import (
     CLEAN_CUSTOMERS_SQL, CLEAN_INVOICES_SQL, CLEAN_PRODUCTS_SQL,
 )
 from ledgerclean.operators.positions import rank_in_groups
+from ledgerclean.session import cut_lineage
 
 CUSTOMER_FIELDS = ["document", "first_name", "last_name", "email", "phone",
                    "address", "city", "birth_date", "signup_date", "status"]
@@ -44,20 +45,22 @@ def match_keys(clean: DataFrame) -> DataFrame:
             .where(F.col("match_key").isNotNull()))
 
 
-def cluster_customers(clean: DataFrame, max_rounds: int = 64) -> DataFrame:
+def cluster_customers(clean: DataFrame) -> DataFrame:
     """``(customer_id, cluster_id)``: transitive groups of shared keys.
 
     ``cluster_id`` is the smallest customer id of the connected component.
     """
     keys = match_keys(clean)
-    group_min = keys.groupBy("kind", "match_key").agg(
+    # Written before the join, so that adaptive execution can split a hot key.
+    group_min = cut_lineage(keys.groupBy("kind", "match_key").agg(
         F.min("customer_id").alias("dst"), F.count(F.lit(1)).alias("n"))
-    edges = (keys.join(group_min.where(F.col("n") > 1), ["kind", "match_key"])
+        .where(F.col("n") > 1))
+    edges = (keys.join(group_min, ["kind", "match_key"])
              .where(F.col("customer_id") != F.col("dst"))
              .select(F.col("customer_id").alias("src"), "dst"))
     comps = connected_components(
         clean.select(F.col("customer_id").alias("id")), edges,
-        vertex_col="id", component_col="cluster_id", max_rounds=max_rounds)
+        vertex_col="id", component_col="cluster_id")
     return comps.select(F.col("id").alias("customer_id"), "cluster_id")
 
 
@@ -93,9 +96,10 @@ def cluster_products(clean: DataFrame) -> DataFrame:
     keyed = clean.select("product_id", F.upper("code").alias("__key"))
     firsts = (keyed.where(F.col("__key").isNotNull())
               .groupBy("__key").agg(F.min("product_id").alias("cluster_id")))
-    return (keyed.join(firsts, "__key", "left")
-            .select("product_id",
-                    F.coalesce("cluster_id", "product_id").alias("cluster_id")))
+    coded = (keyed.where(F.col("__key").isNotNull()).join(firsts, "__key")
+             .select("product_id", "cluster_id"))
+    return coded.unionByName(keyed.where(F.col("__key").isNull())
+                             .select("product_id", F.col("product_id").alias("cluster_id")))
 
 
 def completeness(fields: list[str]) -> Column:

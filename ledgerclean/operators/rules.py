@@ -67,7 +67,7 @@ def validate_products(raw_products: DataFrame) -> DataFrame:
     pid = F.col("product_id")
     code, price = F.col("code"), F.col("price")
     price_text = T.decimal_text(price)
-    numeric = price.cast("decimal(38,10)") if dict(raw_products.dtypes)["price"] == "string" else price
+    numeric = price.try_cast("decimal(38,10)") if dict(raw_products.dtypes)["price"] == "string" else price
     issues = [
         _issue(T.is_blank(code), "product", pid, "code", "missing", None, code),
         _issue(price.isNull(), "product", pid, "price", "missing", None, price_text),

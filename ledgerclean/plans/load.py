@@ -5,12 +5,14 @@ audit table from a transform result and the stored target.  ``load_dataset``
 materializes the decisions once (written under the shared folder),
 commits all tables through a ``SnapshotStore`` in one version, and returns
 the plan.  Parents are decided before children (customers and products,
-then invoices, then lines), and a rerun on the same input inserts nothing
-because the stored target from the first run is read back as the state.
+then invoices, then lines).  A rerun on the same input inserts nothing: it
+judges unique values against the target that the first run on that input saw,
+so a value freed by that run's updates is not given away.
 """
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +23,8 @@ from ledgerclean.plans.transform import TransformResult
 from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
 
+# Target tables whose load step has another name.
+STEPS = {"customer_lineage": "lineage"}
 ISSUE_KEY = ["entity", "source_id", "field", "rule", "detail"]
 
 
@@ -66,7 +70,7 @@ class LoadPlan:
 
     def tables(self) -> dict[str, DataFrame]:
         return {"customers": self.customers, "products": self.products,
-                "invoices": self.invoices, "lines": self.lines,
+                "invoices": self.loaded_invoices, "lines": self.loaded_lines,
                 "customer_lineage": self.lineage, "consolidations": self.consolidations,
                 "issues": self.issues}
 
@@ -76,29 +80,40 @@ def member_crosswalk(golden_customers: DataFrame) -> DataFrame:
     return golden_customers.select(F.explode("member_ids").alias("source_id"), "survivor_id")
 
 
+def upserted_products(decided: DataFrame, stored: DataFrame, run_ts: Column | None = None,
+                      materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Surrogate keys of the accepted products, and the product table after the run."""
+    run_ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
+    accepted = decided.where(F.col("reason").isNull()).drop("reason")
+    keys = L.assign_surrogate_keys(accepted, stored, "source_product_id", "product_sk")
+    keys = cut_lineage(keys) if materialize else keys
+    return keys, L.upsert_masters(accepted, keys, stored, "source_product_id", "product_sk",
+                                  L.PRODUCT_COLUMNS, run_ts, casts={"price": "decimal(12,2)"})
+
+
 def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | None = None,
-              customer_xwalk: DataFrame | None = None, materialize: bool = False) -> LoadPlan:
-    """Decide and build every target table for one load."""
+              customer_xwalk: DataFrame | None = None, materialize: bool = False,
+              judged: StoredTarget | None = None) -> LoadPlan:
+    """Decide and build every target table for one load.
+
+    ``judged`` holds the masters against which unique values are checked, if
+    they are not the stored ones.
+    """
+    judged = judged or stored
     run_ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
-    cdec = L.customer_decisions(result.golden_customers, stored.customers)
-    pdec = L.product_decisions(result.golden_products, stored.products)
+    cdec = L.customer_decisions(result.golden_customers, judged.customers)
+    pdec = L.product_decisions(result.golden_products, judged.products)
     if materialize:
         cdec, pdec = cut_lineage(cdec), cut_lineage(pdec)
     acc_c = cdec.where(F.col("reason").isNull()).drop("reason")
-    acc_p = pdec.where(F.col("reason").isNull()).drop("reason")
     ckeys = L.assign_surrogate_keys(acc_c, stored.customers, "source_customer_id",
                                     "customer_sk")
-    pkeys = L.assign_surrogate_keys(acc_p, stored.products, "source_product_id",
-                                    "product_sk")
     if materialize:
-        ckeys, pkeys = cut_lineage(ckeys), cut_lineage(pkeys)
+        ckeys = cut_lineage(ckeys)
+    pkeys, products = upserted_products(pdec, stored.products, run_ts, materialize)
     customers = L.upsert_masters(acc_c, ckeys, stored.customers, "source_customer_id",
                                  "customer_sk", L.CUSTOMER_COLUMNS, run_ts)
-    products = L.upsert_masters(acc_p, pkeys, stored.products, "source_product_id",
-                                "product_sk", L.PRODUCT_COLUMNS, run_ts,
-                                casts={"price": "decimal(12,2)"})
-    fks = L.resolve_foreign_keys(result.invoices, ckeys)
-    idec = L.invoice_decisions(result.invoices, fks, stored.invoices)
+    idec = L.invoice_decisions(result.invoices, ckeys, stored.invoices)
     if materialize:
         idec = cut_lineage(idec)
     inv = L.split_invoices(idec)
@@ -127,11 +142,25 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
                     lineage, consolidations, issues, stats, recon)
 
 
-def stored_target(store: SnapshotStore, customers: DataFrame,
-                  products: DataFrame) -> StoredTarget:
+def input_key(result: TransformResult) -> str:
+    """A fingerprint of the golden records, equal for equal input."""
+    parts = [df.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*df.columns))).first()
+             for df in (result.golden_customers, result.golden_products)]
+    return "/".join(str(value) for part in parts for value in part)
+
+
+def base_version(store: SnapshotStore, key: str) -> int:
+    """The version that the first of the latest loads of the same input saw."""
+    loads = store.read_log("load_inputs")
+    last = loads.orderBy(F.desc("run_id")).first() if loads is not None else None
+    return last["base_version"] if last and last["input_key"] == key else store.version()
+
+
+def stored_target(store: SnapshotStore, customers: DataFrame, products: DataFrame,
+                  version: int | None = None) -> StoredTarget:
     """The committed target of ``store``, or the given masters before a first load."""
     def masters(name: str, fallback: DataFrame) -> DataFrame:
-        df = store.read(name)
+        df = store.read(name, version)
         return fallback if df is None else df.drop("action").select(*fallback.columns)
     return StoredTarget(masters("customers", customers), masters("products", products),
                         store.read("invoices"), store.read("lines"),
@@ -154,32 +183,34 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     result = TransformResult(result.golden_customers, result.golden_products,
                              result.invoices, result.lines,
                              cut_lineage(result.issues))
-    plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True)
-    written = {
-        "customers": store.stage("customers", plan.customers),
-        "products": store.stage("products", plan.products),
-        "invoices": store.stage("invoices", plan.loaded_invoices),
-        "lines": store.stage("lines", plan.loaded_lines),
-        "customer_lineage": store.stage("customer_lineage", plan.lineage),
-        "consolidations": store.stage("consolidations", plan.consolidations),
-        "issues": store.stage("issues", plan.issues),
-    }
-    rejects = store.stage("rejects", plan.rejects)
+    key = input_key(result)
+    base = base_version(store, key)
+    plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True,
+                     judged=stored_target(store, customers, products, base))
+    written, took = {}, []
+    for name, df in plan.tables().items():
+        start = time.monotonic()
+        written[name] = store.stage(name, df)
+        took += [F.lit(STEPS.get(name, name)), F.lit(int(1000 * (time.monotonic() - start)))]
+    rejects = store.stage("rejects", plan.rejects, log=True)
+    inputs = store.spark.createDataFrame([(key, base)], "input_key string, base_version long")
+    store.stage("load_inputs", inputs, log=True)
     stats = store.stage("load_statistics", L.load_statistics(
         written["customers"], plan.customer_decisions, written["products"],
         plan.product_decisions, plan.invoice_decisions, plan.line_decisions,
         result.golden_customers, written["customer_lineage"], result.issues,
-        stored.invoices, stored.lines))
+        stored.invoices, stored.lines).withColumn(
+            "duration_ms", F.element_at(F.create_map(*took), F.col("step")).cast("long")), log=True)
     recon = store.stage("check_results", L.reconcile_target(
         result.golden_customers, result.golden_products, result.invoices, result.lines,
-        written["customers"], written["products"], written["invoices"], written["lines"]))
-    store.publish(list(written), ["rejects", "load_statistics", "check_results"])
+        written["customers"], written["products"], written["invoices"], written["lines"]), log=True)
+    store.publish(list(written), ["rejects", "load_inputs", "load_statistics", "check_results"])
     return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,
                     plan.product_keys, written["customers"], written["products"],
                     plan.invoice_decisions, plan.line_decisions, plan.invoices, plan.lines,
                     written["invoices"], written["lines"], rejects,
                     written["customer_lineage"], written["consolidations"],
-                    written["issues"], stats, recon)
+                    written["issues"], stats.drop("duration_ms"), recon)
 
 
 def committed_counts(store: SnapshotStore, plan: LoadPlan) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 from ledgerclean.operators import checks
 from ledgerclean.plans.load import load_dataset
 from ledgerclean.plans.transform import RawTables, resolve_entities, transform_dataset
+from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
 
 RESULT_SCHEMA = StructType([StructField("stage", StringType(), False),
@@ -48,6 +50,8 @@ def migrate(store: SnapshotStore, raw: RawTables, customers: DataFrame,
     spark = raw.customers.sparkSession
     res = resolve_entities(raw)
     result = transform_dataset(raw, as_of=as_of, res=res)
+    # The gates and the load read these again and again.
+    result = replace(result, invoices=cut_lineage(result.invoices), lines=cut_lineage(result.lines))
     gate_rows = [("gate", r["check"], bool(r["passed"]))
                  for r in pre_load_gates(raw, result, res, min_customers).collect()]
     rows = list(gate_rows)

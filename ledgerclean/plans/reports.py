@@ -13,7 +13,11 @@ from pyspark.sql import functions as F
 from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
 from ledgerclean.operators.checks import MONEY_SUM, money_sum, orphans, row_count, scalars
-from ledgerclean.operators.resolve import CUSTOMER_CTES_SQL, PRODUCT_CTES_SQL
+from ledgerclean.operators.resolve import (
+    CUSTOMER_CTES_SQL, GOLDEN_CUSTOMERS_SQL, GOLDEN_PRODUCTS_SQL, PRODUCT_CTES_SQL,
+    REMAP_INVOICE_CUSTOMERS_SQL, REMAP_LINE_PRODUCTS_SQL,
+)
+from ledgerclean.session import cut_lineage
 
 PREVIEW_DEFAULT, PREVIEW_MIN, PREVIEW_MAX = 100, 10, 500
 RECENT_ENTRIES = 10
@@ -144,6 +148,66 @@ def recent_audit_entries(run_log: DataFrame, error_log: DataFrame,
     return latest(run_log, "runs").unionByName(latest(error_log, "errors"))
 
 
+def recent_reconciliations(history: DataFrame, k: int = RECENT_ENTRIES) -> DataFrame:
+    """The ``k`` most recent stored reconciliation checks, newest first."""
+    latest = Window.orderBy(F.desc("check_id"))
+    return (history.orderBy(F.desc("check_id")).limit(k)
+            .select(F.row_number().over(latest).cast("int").alias("position"), "check_id", "run_id",
+                    "check", "expected", "actual", "passed", "checked_at"))
+
+
+def issue_trend(issues: DataFrame, history: DataFrame) -> DataFrame:
+    """Open, new and gone issues of every entity and rule in every load run.
+
+    An issue adds one to its rule in the first run that reports it and takes
+    one away in the first run after its last; open issues are the running
+    sum.  So an issue counts twice, however many runs it stays open.
+    """
+    runs = history.groupBy("run_id").agg(F.max("logged_at").alias("logged_at"))
+    # One row per run id in either table; runs without history report nothing.
+    ids = (issues.select(F.explode(F.array("first_run_id", "last_run_id")).alias("id")).distinct()
+           .join(runs.select(F.col("run_id").alias("logged")), F.col("id") == F.col("logged"), "full")
+           .select(F.coalesce("id", "logged").alias("id"), "logged"))
+    ahead = Window.orderBy("id")
+    nearest = cut_lineage(ids.select(
+        "id", F.first("logged", True).over(ahead.rowsBetween(0, Window.unboundedFollowing)).alias("run"),
+        F.first("logged", True).over(ahead.rowsBetween(1, Window.unboundedFollowing)).alias("later")))
+    spans = (issues.groupBy("entity", "rule", "first_run_id", "last_run_id").count()
+             .join(nearest.select(F.col("id").alias("first_run_id"), F.col("run").alias("opens")),
+                   "first_run_id")
+             .join(nearest.select(F.col("id").alias("last_run_id"), F.col("later").alias("closes")),
+                   "last_run_id")
+             .where(~F.col("opens").eqNullSafe(F.col("closes"))))
+    changes = (spans.select("entity", "rule", F.inline(F.array(
+        F.struct(F.col("opens").alias("run_id"), F.col("count").alias("new"), F.lit(0).alias("gone")),
+        F.struct(F.col("closes").alias("run_id"), F.lit(0).alias("new"), F.col("count").alias("gone")))))
+        .groupBy("run_id", "entity", "rule").agg(F.sum("new").alias("new"), F.sum("gone").alias("gone")))
+    rules = issues.agg(F.collect_set(F.struct("entity", "rule")).alias("rules")).scalar()
+    so_far = Window.partitionBy("entity", "rule").orderBy("run_id")
+    new, gone = (F.coalesce(name, F.lit(0)) for name in ("new", "gone"))
+    return (runs.select("run_id", "logged_at", F.inline(rules))
+            .join(changes, ["run_id", "entity", "rule"], "left")
+            .select("run_id", "logged_at", "entity", "rule",
+                    F.sum(new - gone).over(so_far).alias("open_issues"),
+                    new.alias("new_issues"), gone.alias("gone_issues")))
+
+
+def sales_mart(lines: DataFrame, invoices: DataFrame, golden_customers: DataFrame,
+               golden_products: DataFrame) -> DataFrame:
+    """Every remapped line with its invoice, master customer and master product."""
+    bills = invoices.select("invoice_id", "invoice_number", "issue_date",
+                            F.col("status").alias("invoice_status"), "customer_id")
+    customers = golden_customers.select(F.col("survivor_id").alias("customer_id"),
+                                        F.col("city").alias("customer_city"))
+    products = golden_products.select(F.col("survivor_id").alias("product_id"),
+                                      F.col("code").alias("product_code"), "category")
+    return (lines.join(bills.join(customers, "customer_id", "left"), "invoice_id", "left")
+            .join(products, "product_id", "left")
+            .select("line_id", "invoice_id", "invoice_number", "issue_date", "invoice_status",
+                    "customer_id", "customer_city", "product_id", "product_code", "category",
+                    "quantity", "discount", "line_total"))
+
+
 def transform_summary(golden_customers: DataFrame, golden_products: DataFrame,
                       invoices: DataFrame, lines: DataFrame, issues: DataFrame) -> DataFrame:
     """Row counts of the five transform outputs."""
@@ -277,3 +341,39 @@ SELECT m.customer_sk, m.source_customer_id, x.survivor_id AS current_survivor_id
 FROM master_customers m LEFT JOIN customer_xwalk x ON x.source_id = m.source_customer_id
 WHERE m.source_customer_id NOT IN (SELECT survivor_id FROM golden)
 """
+
+RECENT_RECONCILIATIONS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY check_id DESC) AS INTEGER) AS position, check_id, run_id,
+       "check", expected, actual, passed, checked_at
+FROM reconciliation_history ORDER BY check_id DESC LIMIT 10
+"""
+
+ISSUE_TREND_SQL = """
+WITH runs AS (
+  SELECT run_id, max(logged_at) AS logged_at, lag(run_id) OVER (ORDER BY run_id) AS before
+  FROM load_history GROUP BY run_id),
+pairs AS (SELECT DISTINCT entity, rule FROM stored_issues),
+judged AS (
+  SELECT r.run_id, i.entity, i.rule,
+         r.run_id BETWEEN i.first_run_id AND i.last_run_id AS is_open,
+         coalesce(r.before BETWEEN i.first_run_id AND i.last_run_id, false) AS was_open
+  FROM runs r, stored_issues i)
+SELECT r.run_id, r.logged_at, p.entity, p.rule,
+       count(*) FILTER (is_open) AS open_issues,
+       count(*) FILTER (is_open AND NOT was_open) AS new_issues,
+       count(*) FILTER (was_open AND NOT is_open) AS gone_issues
+FROM runs r CROSS JOIN pairs p JOIN judged j
+  ON j.run_id = r.run_id AND j.entity = p.entity AND j.rule = p.rule
+GROUP BY r.run_id, r.logged_at, p.entity, p.rule
+"""
+
+SALES_MART_SQL = f"""
+WITH lines AS ({REMAP_LINE_PRODUCTS_SQL}), invoices AS ({REMAP_INVOICE_CUSTOMERS_SQL}),
+     customers AS ({GOLDEN_CUSTOMERS_SQL}), products AS ({GOLDEN_PRODUCTS_SQL})
+SELECT l.line_id, l.invoice_id, i.invoice_number, i.issue_date, i.status AS invoice_status,
+       i.customer_id, c.city AS customer_city, l.product_id, p.code AS product_code, p.category,
+       l.quantity, l.discount, l.line_total
+FROM lines l LEFT JOIN invoices i ON i.invoice_id = l.invoice_id
+LEFT JOIN customers c ON c.survivor_id = i.customer_id
+LEFT JOIN products p ON p.survivor_id = l.product_id
+"""

@@ -16,12 +16,18 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerclean.operators import checks, ingest, profile, resolve, rules, standardize
 from ledgerclean.operators import load as load_ops
 from ledgerclean.plans import reports
-from ledgerclean.plans.batches import all_outcomes, apply_batches, entity_tables, merged_raw
-from ledgerclean.plans.load import LoadPlan, StoredTarget, committed_counts, plan_load
+from ledgerclean.plans.batches import (
+    RAW_NAMES, all_outcomes, apply_batches, entity_tables, merged_raw,
+)
+from ledgerclean.plans.load import (
+    LoadPlan, StoredTarget, base_version, committed_counts, input_key, plan_load, stored_target,
+    upserted_products,
+)
 from ledgerclean.plans.load import load_dataset as run_load
 from ledgerclean.plans.migrate import migrate
 from ledgerclean.plans.transform import (
@@ -50,6 +56,13 @@ def _resolution(spark: SparkSession, data_dir: str) -> tuple[RawTables, Resoluti
     return raw, resolve_entities(raw)
 
 
+def _commit(spark: SparkSession, workspace: str | None, tables: dict[str, DataFrame] | None = None,
+            logs: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Write a job's tables and log rows into its store; return what was written."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
+    return store.commit(tables, logs)
+
+
 # --- standardization -------------------------------------------------------
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +192,12 @@ def issue_summary(spark: SparkSession, data_dir: str,
     return rules.issue_summary(quality_issues(spark, data_dir, as_of))
 
 
-def transform_dataset(spark: SparkSession, data_dir: str,
-                      as_of: dt.date | None = None) -> DataFrame:
-    """The golden customers of a full transform (the other outputs are in
-    ``ledgerclean.plans.transform.transform_dataset``)."""
+def transform_dataset(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                      workspace: str | None = None) -> DataFrame:
+    """Write all five outputs of the transform; return each one's row count."""
     raw, res = _resolution(spark, data_dir)
-    return run_transform(raw, as_of=as_of, res=res).golden_customers
+    return save_result(run_transform(raw, as_of=as_of, res=res),
+                       workspace or new_workspace(spark, "transform"))
 
 
 def transform_summary(spark: SparkSession, data_dir: str,
@@ -351,12 +364,16 @@ def ingest_fk_gate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  entity_tables(raw_tables(spark, data_dir)))
 
 
-def ingest_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_run_log(_decided(spark, data_dir).outcomes)
+def ingest_run_log(spark: SparkSession, data_dir: str,
+                   workspace: str | None = None) -> DataFrame:
+    log = ingest.ingest_run_log(_decided(spark, data_dir).outcomes)
+    return _commit(spark, workspace, logs={"ingest_run_log": log})["ingest_run_log"]
 
 
-def ingest_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.ingest_error_log(_decided(spark, data_dir).outcomes)
+def ingest_error_log(spark: SparkSession, data_dir: str,
+                     workspace: str | None = None) -> DataFrame:
+    log = ingest.ingest_error_log(_decided(spark, data_dir).outcomes)
+    return _commit(spark, workspace, logs={"ingest_error_log": log})["ingest_error_log"]
 
 
 def recent_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -365,19 +382,26 @@ def recent_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
                                         ingest.ingest_error_log(outcomes))
 
 
+def _merged(spark: SparkSession, data_dir: str, decided: ingest.BatchOutcomes,
+            workspace: str | None) -> DataFrame:
+    """Publish the four merged raw tables together; return the customers."""
+    merged = ingest.merge_batches(decided, entity_tables(raw_tables(spark, data_dir)))
+    return _commit(spark, workspace, {RAW_NAMES[entity]: table for entity, table in merged.items()}
+                   )[RAW_NAMES["customer"]]
+
+
 def raw_incremental_merge(spark: SparkSession, data_dir: str,
-                          min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
-    decided = _decided(spark, data_dir, min_customers)
-    tables = entity_tables(raw_tables(spark, data_dir))
-    merged = ingest.merge_batches(decided, tables)["customer"]
+                          min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                          workspace: str | None = None) -> DataFrame:
+    merged = _merged(spark, data_dir, _decided(spark, data_dir, min_customers), workspace)
     return merged.select("customer_id", *ingest.RECORD_COLUMNS["customer"], "touched")
 
 
 def raw_full_refresh(spark: SparkSession, data_dir: str,
-                     min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
+                     min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                     workspace: str | None = None) -> DataFrame:
     decided = _decided(spark, data_dir, min_customers, only_full_refresh=True)
-    tables = entity_tables(raw_tables(spark, data_dir))
-    merged = ingest.merge_batches(decided, tables)["customer"]
+    merged = _merged(spark, data_dir, decided, workspace)
     return merged.select("customer_id", *ingest.RECORD_COLUMNS["customer"])
 
 
@@ -413,6 +437,23 @@ def extract_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
                                      "raw_invoice_lines": raw.lines})
 
 
+def recent_reconciliations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.recent_reconciliations(read_table(spark, data_dir, "reconciliation_history"))
+
+
+def issue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.issue_trend(read_table(spark, data_dir, "stored_issues"),
+                               read_table(spark, data_dir, "load_history"))
+
+
+def sales_mart(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Publish the sales table, replacing the earlier one as a whole."""
+    res = _resolution(spark, data_dir)[1]
+    mart = reports.sales_mart(remapped_lines(res), remapped_invoices(res), res.golden_customers,
+                              res.golden_products)
+    return _commit(spark, workspace, {"sales_mart": mart})["sales_mart"]
+
+
 # --- load ------------------------------------------------------------------
 
 def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
@@ -421,13 +462,20 @@ def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
 
 
 def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
-          full: bool = False) -> LoadPlan:
-    """The load plan against the given masters.  ``full`` materializes the
-    invoice and line decisions too, for results that need the whole chain."""
+          full: bool = False, workspace: str | None = None) -> LoadPlan:
+    """The load plan against the target in ``workspace``, or else the given
+    masters.  ``full`` materializes the invoice and line decisions too, for
+    results that need the whole chain."""
     raw, res = _resolution(spark, data_dir)
     result = run_transform(raw, as_of=as_of, res=res)
-    return plan_load(result, _masters(spark, data_dir), customer_xwalk=res.customer_xwalk,
-                     materialize=full)
+    stored = judged = _masters(spark, data_dir)
+    if workspace:
+        store = SnapshotStore(spark, workspace)
+        stored = stored_target(store, judged.customers, judged.products)
+        judged = stored_target(store, judged.customers, judged.products,
+                               base_version(store, input_key(result)))
+    return plan_load(result, stored, customer_xwalk=res.customer_xwalk,
+                     materialize=full, judged=judged)
 
 
 def enforce_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,12 +489,21 @@ def assign_surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 MASTER_TIMES = ["loaded_at", "updated_at"]
 
 
-def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).customers.drop(*MASTER_TIMES)
+def upsert_customers(spark: SparkSession, data_dir: str,
+                     workspace: str | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, workspace=workspace)
+    return _commit(spark, workspace, {"customers": plan.customers})["customers"].drop(*MASTER_TIMES)
 
 
-def upsert_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).products.drop(*MASTER_TIMES)
+def upsert_products(spark: SparkSession, data_dir: str,
+                    workspace: str | None = None) -> DataFrame:
+    """Only products and their masters are read."""
+    stored = read_table(spark, data_dir, "master_products")
+    if workspace:
+        stored = SnapshotStore(spark, workspace).read_or("products", stored)
+    decided = load_ops.product_decisions(golden_products(spark, data_dir), stored)
+    products = upserted_products(decided, stored)[1]
+    return _commit(spark, workspace, {"products": products})["products"].drop(*MASTER_TIMES)
 
 
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,38 +513,66 @@ def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_ops.resolve_foreign_keys(remapped_invoices(res), plan.customer_keys)
 
 
-def upsert_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir, full=True).invoices
+def _children(spark: SparkSession, data_dir: str, name: str, workspace: str | None) -> DataFrame:
+    """Write one child table and quarantine its rejected rows; return this run's rows."""
+    plan = _plan(spark, data_dir, full=True, workspace=workspace)
+    _commit(spark, workspace, {name: plan.tables()[name]},
+            {"rejects": plan.rejects.where(F.col("table_name") == name)})
+    return getattr(plan, name)
+
+
+def upsert_invoices(spark: SparkSession, data_dir: str,
+                    workspace: str | None = None) -> DataFrame:
+    return _children(spark, data_dir, "invoices", workspace)
+
+
+def upsert_lines(spark: SparkSession, data_dir: str,
+                 workspace: str | None = None) -> DataFrame:
+    return _children(spark, data_dir, "lines", workspace).select(*load_ops.LINE_TARGET)
 
 
-def upsert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir, full=True).lines.select(*load_ops.LINE_TARGET)
+def quarantine_rejects(spark: SparkSession, data_dir: str,
+                       workspace: str | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, full=True, workspace=workspace)
+    return _commit(spark, workspace, logs={"rejects": plan.rejects})["rejects"]
 
 
-def quarantine_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir, full=True).rejects
+def customer_lineage(spark: SparkSession, data_dir: str,
+                     workspace: str | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, workspace=workspace)
+    return _commit(spark, workspace, {"customer_lineage": plan.lineage})["customer_lineage"]
 
 
-def customer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).lineage
+def consolidation_audit(spark: SparkSession, data_dir: str,
+                        workspace: str | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, workspace=workspace)
+    return _commit(spark, workspace, {"consolidations": plan.consolidations})["consolidations"]
 
 
-def consolidation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir).consolidations
+def upsert_quality_issues(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                          workspace: str | None = None) -> DataFrame:
+    plan = _plan(spark, data_dir, as_of, workspace=workspace)
+    return _commit(spark, workspace, {"issues": plan.issues})["issues"]
 
 
-def upsert_quality_issues(spark: SparkSession, data_dir: str,
-                          as_of: dt.date | None = None) -> DataFrame:
-    return _plan(spark, data_dir, as_of).issues
+def _load(spark: SparkSession, data_dir: str, as_of: dt.date | None,
+          workspace: str | None) -> tuple[SnapshotStore, LoadPlan]:
+    """Transform and load everything into the store in ``workspace``."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
+    raw, res = _resolution(spark, data_dir)
+    masters = _masters(spark, data_dir)
+    return store, run_load(store, run_transform(raw, as_of=as_of, res=res), masters.customers,
+                           masters.products, res.customer_xwalk)
 
 
-def load_statistics(spark: SparkSession, data_dir: str,
-                    as_of: dt.date | None = None) -> DataFrame:
-    return _plan(spark, data_dir, as_of, full=True).statistics
+def load_statistics(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
+                    workspace: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, as_of, workspace)[1].statistics
 
 
-def reconcile_target(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _plan(spark, data_dir, full=True).reconciliation
+def reconcile_target(spark: SparkSession, data_dir: str,
+                     workspace: str | None = None) -> DataFrame:
+    return _load(spark, data_dir, None, workspace)[1].reconciliation
 
 
 def load_error_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -516,13 +601,7 @@ def table_preview(spark: SparkSession, data_dir: str, n: int | None = None) -> D
 def load_dataset(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
                  workspace: str | None = None) -> DataFrame:
     """Load the transform into a snapshot store; return the table counts."""
-    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
-    raw, res = _resolution(spark, data_dir)
-    result = run_transform(raw, as_of=as_of, res=res)
-    masters = _masters(spark, data_dir)
-    plan = run_load(store, result, masters.customers, masters.products,
-                    res.customer_xwalk)
-    return committed_counts(store, plan)
+    return committed_counts(*_load(spark, data_dir, as_of, workspace))
 
 
 def migrate_dataset(spark: SparkSession, data_dir: str,
@@ -551,11 +630,13 @@ def live_batch_migration(spark: SparkSession, data_dir: str,
 def reload_saved_result(spark: SparkSession, data_dir: str,
                         as_of: dt.date | None = None,
                         workspace: str | None = None) -> DataFrame:
-    """Save a transform result, reload it, and run only the load stage."""
+    """Load the transform result saved in ``workspace``; transform only if
+    there is no complete one."""
     root = workspace or new_workspace(spark, "saved")
-    raw, res = _resolution(spark, data_dir)
-    save_result(run_transform(raw, as_of=as_of, res=res), f"{root}/result")
     result = load_saved(spark, f"{root}/result")
+    if result is None:
+        transform_dataset(spark, data_dir, as_of, f"{root}/result")
+        result = load_saved(spark, f"{root}/result")
     store = SnapshotStore(spark, f"{root}/target")
     masters = _masters(spark, data_dir)
     plan = run_load(store, result, masters.customers, masters.products)

@@ -84,7 +84,24 @@ TARGET_TABLES = {
     "master_products": MASTER_PRODUCTS,
 }
 
-ALL_TABLES = {**SOURCE_TABLES, **TARGET_TABLES, "batch_payloads": BATCH_PAYLOADS}
+# What earlier load runs left behind.
+HISTORY_TABLES = {
+    "load_history": _schema(
+        ("load_id", LongType()), ("run_id", LongType()), ("step", StringType()),
+        ("read", LongType()), ("inserted", LongType()), ("updated", LongType()),
+        ("rejected", LongType()), ("duration_ms", LongType()), ("logged_at", TimestampNTZType())),
+    "stored_issues": _schema(
+        ("issue_id", LongType()), ("entity", StringType()), ("source_id", LongType()),
+        ("field", StringType()), ("rule", StringType()), ("detail", StringType()),
+        ("original_value", StringType()), ("first_run_id", LongType()),
+        ("last_run_id", LongType())),
+    "reconciliation_history": _schema(
+        ("check_id", LongType()), ("run_id", LongType()), ("check", StringType()),
+        ("expected", DecimalType(18, 2)), ("actual", DecimalType(18, 2)),
+        ("passed", BooleanType()), ("checked_at", TimestampNTZType())),
+}
+
+ALL_TABLES = {**SOURCE_TABLES, **TARGET_TABLES, **HISTORY_TABLES, "batch_payloads": BATCH_PAYLOADS}
 
 # Key column of each table.
 KEYS = {

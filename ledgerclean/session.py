@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -69,12 +68,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def new_workspace(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared folder for one job's written tables."""
+    """A fresh path under the shared folder for one job's written tables."""
     root = shared_dir(spark)
-    path = f"{root}/ledgerclean-{name}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{root}/ledgerclean-{name}-{uuid.uuid4().hex[:12]}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -1,26 +1,40 @@
 """Saving and reloading a transform result.
 
 A stopped migration can restart at the load stage: the five transform
-outputs are written as Parquet under one folder, and ``load_saved`` reads
-them back with the same schema, ready for ``plans.load.load_dataset``.
+outputs are written as Parquet under one folder, with their row counts last,
+and ``load_saved`` reads them back, ready for ``plans.load.load_dataset``.  A
+result without row counts was not written to its end and is not loaded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerclean.plans.transform import TransformResult
 
 OUTPUTS = ["golden_customers", "golden_products", "invoices", "lines", "issues"]
 
 
-def save_result(result: TransformResult, folder: str) -> None:
-    """Write the five outputs under ``folder`` (each in its own subfolder)."""
+def save_result(result: TransformResult, folder: str) -> DataFrame:
+    """Write the five outputs under ``folder``, each in its own subfolder;
+    return ``(output, row_count)``."""
+    spark, folder = result.issues.sparkSession, folder.rstrip("/")
     for name in OUTPUTS:
-        getattr(result, name).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
-
-
-def load_saved(spark: SparkSession, folder: str) -> TransformResult:
-    """Read a saved transform result back."""
+        getattr(result, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+    counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in OUTPUTS]
+    spark.createDataFrame(counts, "output string, row_count long").coalesce(1).write.mode(
+        "overwrite").parquet(f"{folder}/row_counts")
+    return spark.read.parquet(f"{folder}/row_counts")
+
+
+def load_saved(spark: SparkSession, folder: str) -> TransformResult | None:
+    """Read a saved transform result back; None if there is no complete one."""
+    try:
+        spark.read.parquet(f"{folder.rstrip('/')}/row_counts")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
     parts = {name: spark.read.parquet(f"{folder.rstrip('/')}/{name}") for name in OUTPUTS}
     return TransformResult(**parts)

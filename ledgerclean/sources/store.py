@@ -7,7 +7,8 @@ row to ``<root>/_commits``, naming the version and the tables it wrote.
 Readers see only committed versions:
 
 * a *table* reads from the newest committed version that wrote it;
-* a *log* is the union of every committed version that appended to it.
+* a *log* is the union of every committed version that appended to it; each
+  of its rows carries ``run_id``, the version, and ``logged_at``.
 
 A job stopped before its commit row leaves folders nobody reads; the next
 attempt reuses the same version number and overwrites them, so a restart
@@ -19,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType,
 )
@@ -63,9 +65,13 @@ class SnapshotStore:
     def has(self, name: str) -> bool:
         return any(name in c["tables"] or name in c["logs"] for c in self._commits())
 
-    def read(self, name: str) -> DataFrame | None:
-        """The newest committed snapshot of a table, or None."""
-        versions = [c["version"] for c in self._commits() if name in c["tables"]]
+    def read(self, name: str, version: int | None = None) -> DataFrame | None:
+        """The newest committed snapshot of a table, or None.
+
+        With ``version``, the newest one that this version could see.
+        """
+        versions = [c["version"] for c in self._commits() if name in c["tables"]
+                    and (version is None or c["version"] <= version)]
         if not versions:
             return None
         return self.spark.read.parquet(f"{self.root}/{name}/v={max(versions)}")
@@ -78,12 +84,16 @@ class SnapshotStore:
         paths = [f"{self.root}/{name}/v={v}" for v in versions]
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("v")
 
-    def stage(self, name: str, df: DataFrame) -> DataFrame:
+    def stage(self, name: str, df: DataFrame, log: bool = False) -> DataFrame:
         """Write ``df`` into the next, not yet published version and read it
         back, so later steps of the same job build on what was written."""
-        path = f"{self.root}/{name}/v={self.version() + 1}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        version = self.version() + 1
+        path = f"{self.root}/{name}/v={version}"
+        rows = df if not log else df.withColumns({
+            "run_id": F.lit(version).cast("long"),
+            "logged_at": F.current_timestamp().cast("timestamp_ntz")})
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).select(*df.columns)
 
     def publish(self, tables: list[str], logs: list[str]) -> int:
         """Publish the staged tables and logs as the next version."""
@@ -96,12 +106,14 @@ class SnapshotStore:
         return version
 
     def commit(self, tables: dict[str, DataFrame] | None = None,
-               logs: dict[str, DataFrame] | None = None) -> int:
-        """Write every table and log into a new version, then publish it."""
+               logs: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+        """Write every table and log into a new version, publish it, and
+        return what was written."""
         tables, logs = tables or {}, logs or {}
-        for name, df in {**tables, **logs}.items():
-            self.stage(name, df)
-        return self.publish(list(tables), list(logs))
+        written = {name: self.stage(name, df) for name, df in tables.items()}
+        written |= {name: self.stage(name, df, log=True) for name, df in logs.items()}
+        self.publish(list(tables), list(logs))
+        return written
 
     def read_or(self, name: str, fallback: DataFrame) -> DataFrame:
         """The committed table, or ``fallback`` when it was never written."""

@@ -8,8 +8,7 @@ column pruning reaches the scan.
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,13 +20,15 @@ class SchemaMismatch(ValueError):
     """A table lacks a declared column or holds it with another type."""
 
 
-def table_path(root: str, name: str) -> str:
-    """Path of a table under ``root``: ``name.parquet`` if present, else ``name``."""
-    root = root.rstrip("/")
-    local = root.replace("file:", "")
-    if os.path.exists(f"{local}/{name}.parquet") or not os.path.exists(f"{local}/{name}"):
-        return f"{root}/{name}.parquet"
-    return f"{root}/{name}"
+def open_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name.parquet`` under ``root``, or else ``name``."""
+    path = f"{root.rstrip('/')}/{name}"
+    try:
+        return spark.read.parquet(f"{path}.parquet")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.read.parquet(path)
 
 
 def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
@@ -43,31 +44,11 @@ def check_schema(df: DataFrame, declared: StructType, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in declared.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has
-    cores (a table stored as one small file), so the row-wise cleaning that
-    follows uses every core.  Large tables already scan in parallel and are
-    left untouched."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # A remote (Spark Connect) session exposes neither; leave the scan as is.
-        return df
-    return df.repartition(cores) if parts < cores else df
-
-
 def read_table(spark: SparkSession, root: str, name: str,
-               schema: StructType | None = None, parallel: bool = True) -> DataFrame:
+               schema: StructType | None = None) -> DataFrame:
     """Read one table with its declared schema."""
     declared = schema or ALL_TABLES[name]
-    df = check_schema(spark.read.parquet(table_path(root, name)), declared, name)
-    return spread(df) if parallel else df
-
-
-def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
-    """Read several tables with their declared schemas."""
-    return {name: read_table(spark, root, name) for name in names}
+    return check_schema(open_table(spark, root, name), declared, name)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, schema: StructType,

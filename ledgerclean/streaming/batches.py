@@ -24,14 +24,12 @@ from ledgerclean.sources.store import SnapshotStore
 
 
 def read_payload_stream(spark: SparkSession, folder: str,
-                        file_glob: str = "batch_payloads*.parquet",
                         files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of payload rows from Parquet files arriving in ``folder``."""
-    reader = (spark.readStream.schema(BATCH_PAYLOADS)
-              .option("pathGlobFilter", file_glob))
+    """A stream of payload rows from files and folders ``batch_payloads*.parquet``."""
+    reader = spark.readStream.schema(BATCH_PAYLOADS)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/batch_payloads*.parquet")
 
 
 def start_ingest(stream: DataFrame, store: SnapshotStore, initial: RawTables,

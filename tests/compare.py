@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["raw_customers", "raw_products", "raw_invoices", "raw_invoice_lines",
-          "batch_payloads", "master_customers", "master_products"]
+          "batch_payloads", "master_customers", "master_products",
+          "load_history", "stored_issues", "reconciliation_history"]
 
 
 def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

@@ -13,7 +13,9 @@ import pytest
 
 from ledgerclean.session import build_session
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
+DATA_ROOT = os.environ.get("TEST_DATA_DIR")
+if DATA_ROOT is None:
+    pytest.skip("TEST_DATA_DIR must name the folder of the test tables", allow_module_level=True)
 
 
 def data_dir(name: str) -> str:

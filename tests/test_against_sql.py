@@ -44,6 +44,9 @@ CASES = {
     "master_customer_sales": reports.MASTER_CUSTOMER_SALES_SQL,
     "master_product_sales": reports.MASTER_PRODUCT_SALES_SQL,
     "survivor_drift": reports.SURVIVOR_DRIFT_SQL,
+    "issue_trend": reports.ISSUE_TREND_SQL,
+    "recent_reconciliations": reports.RECENT_RECONCILIATIONS_SQL,
+    "sales_mart": reports.SALES_MART_SQL,
 }
 ORDERED = {
     "flagged_customers": profile.FLAGGED_CUSTOMERS_SQL,

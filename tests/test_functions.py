@@ -17,62 +17,53 @@ def one(spark, expr, value, dtype="string"):
 
 
 @pytest.mark.parametrize("raw, expected", [
-    ("  a   b  ", "a b"), ("a  b", "a b"), ("\u001ca\u001f", "a"),
-    ("", None), ("   ", None), (None, None), ("Keep Case", "Keep Case"),
+    ("\t north   gate\u00a0road ", "north gate road"), ("\u2003wide\u2003", "wide"),
+    ("\n\r", None), (None, None), ("MiXed", "MiXed"),
 ])
 def test_clean_text(spark, raw, expected):
     assert one(spark, T.clean_text, raw) == expected
 
 
 @pytest.mark.parametrize("raw, expected", [
-    ("MARIA JOSE", "Maria Jose"), ("maria de los angeles", "Maria de los Angeles"),
-    ("de la cruz", "De la Cruz"), ("  juan\tpablo ", "Juan Pablo"),
-    ("o'brien", "O'brien"), ("ruiz-tagle", "Ruiz-tagle"), ("ÁNGEL y PEDRO", "Ángel y Pedro"),
-    ("josé Y", "José y"), (None, None),
+    ("HELGA ingrid", "Helga Ingrid"), ("PEDRO DE LA TORRE", "Pedro de la Torre"),
+    ("los olmos", "Los Olmos"), ("\u00a0tim\u2003burr", "Tim Burr"),
+    ("d'ARC", "D'arc"), ("smith-jones", "Smith-jones"), ("ÉMILE", "Émile"), (None, None),
 ])
 def test_normalize_name(spark, raw, expected):
     assert one(spark, T.normalize_name, raw) == expected
 
 
 @pytest.mark.parametrize("raw, expected", [
-    (" 171-234-5678 ", "1712345678"), ("099-123-4567", "0991234567"),
-    ("０９８８", "０９８８"), ("abc", None), (None, None),
+    ("(02) 600.41", "0260041"), ("n° 7", "7"), ("٣٤", "٣٤"), ("--", None), (None, None),
 ])
 def test_digits_only(spark, raw, expected):
     assert one(spark, T.digits_only, raw) == expected
 
 
 @pytest.mark.parametrize("raw, expected", [
-    ("JUAN@MAIL.COM ", "juan@mail.com"), ("juan mail.com", None), ("a b@c.d", "ab@c.d"),
-    ("a\tb@c.d", None), ("a@@b.c", None), (" x@y.z", "x@y.z"), ("", None), (None, None),
+    (" Info@Shop.Example", "info@shop.example"), ("sales at shop.example", None),
+    ("in fo@shop.example", "info@shop.example"), ("one@two@three.example", None),
+    ("   ", None), (None, None),
 ])
 def test_clean_email(spark, raw, expected):
     assert one(spark, T.clean_email, raw) == expected
 
 
-@pytest.mark.parametrize("raw, expected", [
-    ("activo", "ACTIVO"), ("A", "ACTIVO"), ("1", "ACTIVO"), ("true", "ACTIVO"),
-    ("si", "ACTIVO"), (None, "ACTIVO"), ("inactivo", "INACTIVO"), (" I ", "INACTIVO"),
-    ("0", "INACTIVO"), ("false", "INACTIVO"), ("no", "INACTIVO"), ("raro", "ACTIVO"),
-])
-def test_normalize_status(spark, raw, expected):
-    assert one(spark, T.normalize_status, raw) == expected
-
-
-@pytest.mark.parametrize("raw, expected", [
-    ("pagada", "PAGADA"), (" Vencida ", "VENCIDA"), ("raro", "EMITIDA"), (None, "EMITIDA"),
+@pytest.mark.parametrize("normalize, words, expected", [
+    (T.normalize_status, ["Activo", " a", "TRUE", "Si", "whatever", None], "ACTIVO"),
+    (T.normalize_status, ["INACTIVO ", "i", "False", "NO", "0"], "INACTIVO"),
+    (T.normalize_invoice_status, ["PAGADA", "pagada "], "PAGADA"),
+    (T.normalize_invoice_status, ["whatever", None, ""], "EMITIDA"),
 ])
-def test_invoice_status(spark, raw, expected):
-    assert one(spark, T.normalize_invoice_status, raw) == expected
+def test_statuses(spark, normalize, words, expected):
+    assert {one(spark, normalize, word) for word in words} == {expected}
 
 
 @pytest.mark.parametrize("raw, expected", [
-    ("1995-04-12", dt.date(1995, 4, 12)), ("12/04/1995", dt.date(1995, 4, 12)),
-    ("1995/4/12", dt.date(1995, 4, 12)), ("1995-4-2", dt.date(1995, 4, 2)),
-    (" 2024-03-05 ", dt.date(2024, 3, 5)), ("sin fecha", None), ("N/A", None),
-    ("null", None), ("", None), ("12-Abr-1995", None), ("31/02/1990", None),
-    ("5/3/24", None), ("2024-03-05 10:00", None), ("0000-01-01", None),
-    ("12345-01-01", None), (None, None),
+    ("2019-11-30", dt.date(2019, 11, 30)), ("30/11/2019", dt.date(2019, 11, 30)),
+    ("2019/1/9", dt.date(2019, 1, 9)), ("\t2019-1-09 ", dt.date(2019, 1, 9)),
+    ("29/02/2023", None), ("29/02/2024", dt.date(2024, 2, 29)), ("soon", None),
+    ("30/11/19", None), ("2019-11-30T08:00", None), ("2019-13-01", None), (None, None),
 ])
 def test_parse_date(spark, raw, expected):
     assert one(spark, T.parse_date, raw) == expected
@@ -108,6 +99,8 @@ def test_soundex_matches_plain_algorithm(spark, name):
 @pytest.mark.parametrize("text, kind", [
     ('{"a": 1}', "object"), ("  [1, 2]\n", "array"), ('{"a": 1} x', None),
     ('{"a": 1, "a": 2}', "object"), ("1", None), ('"s"', None), ("", None), (None, None),
+    ("[" * 20_000 + "]" * 20_000, "array"), ("[" * 20_000 + "]" * 19_999, None),
+    ('{"n": ' + "7" * 5_000 + "}", "object"),
     ('{"a": NaN}', None), ('{"a": 01}', None), ('{"a": [1, 2}', None), ("﻿{}", None),
 ])
 def test_json_root_kind(spark, text, kind):
@@ -115,7 +108,7 @@ def test_json_root_kind(spark, text, kind):
 
 
 @pytest.mark.parametrize("text, expected", [
-    ("12", 12), ("-7", -7), ("12.0", None), ("1e3", None), (" 12", None), ("true", None),
+    ("12", 12), ("-7", -7), ("12\n", None), ("12.0", None), ("1e3", None), (" 12", None), ("true", None),
     ("99999999999999999999", None), (None, None),
 ])
 def test_integer_from_text(spark, text, expected):

@@ -331,3 +331,22 @@ def test_dependent_files_settle_like_the_model(spark, tmp_path):
     got_c = {r.customer_id: tuple(r[c] for c in CUSTOMER_COLS) + (r.touched,)
              for r in merged.collect()}
     assert got_c == customers
+
+
+def test_long_numbers_and_deep_values_keep_their_records(spark):
+    """Made-up files whose unknown keys hold extreme values."""
+    record = '"clientes": [{"idClienteOrigen": 5, "nombre": "Eva"}, {"idClienteOrigen": "5\\n"}]'
+    payloads = [f'{{"n": {"7" * 5_000}, {record}}}', f'{{"d": {"[" * 1_500}{"]" * 1_500}, {record}}}']
+    files = spark.createDataFrame(list(enumerate(payloads)), "batch_id long, payload string")
+    found = ingest.customer_records(ingest.batch_facts(files)).collect()
+    assert {(r.batch_id, r.record_index, r.customer_id) for r in found} == {
+        (0, 0, 5), (0, 1, None), (1, 0, 5), (1, 1, None)}
+
+
+def test_streaming_reads_files_and_folders_alike(spark, tmp_path):
+    tiny = data_dir("sf0.001")
+    for name in ["raw_customers", "raw_products", "raw_invoices", "raw_invoice_lines", "batch_payloads"]:
+        spark.read.parquet(f"{tiny}/{name}.parquet").repartition(2).write.parquet(f"{tmp_path}/{name}.parquet")
+    one_file, folder = ({tuple(r) for r in sales.stream_batch_ingest(spark, path, min_customers=1).collect()}
+                        for path in (tiny, str(tmp_path)))
+    assert one_file == folder and len(folder) > 0

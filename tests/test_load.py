@@ -187,26 +187,44 @@ def test_upsert_keeps_every_stored_master(spark, folder, plan):
                if sid in accepted and sid not in {m["source_customer_id"] for m in masters})
 
 
-def test_reruns_settle_and_insert_nothing(spark):
-    """A rerun only inserts masters whose document or email the previous run
-    freed by updating the stored master holding it; after that, a further
-    run inserts nothing and changes no count."""
+def test_reruns_insert_nothing(spark):
     folder = data_dir("sf0.01")
     workspace = tempfile.mkdtemp(prefix="ledgerclean-load-")
-    counts = [{r.table_name: r.row_count
-               for r in sales.load_dataset(spark, folder, workspace=workspace).collect()}
-              for _ in range(3)]
-    for table in ["customers", "products", "invoices", "lines", "customer_lineage",
-                  "consolidations", "issues"]:
-        assert counts[1][table] == counts[2][table], table
-    stats = {r.step: r for r in spark.read.parquet(f"{workspace}/load_statistics/v=3").collect()}
-    for step in ["customers", "products", "invoices", "lines"]:
-        assert stats[step].inserted == 0, step
-    freed = {r.source_id for r in spark.read.parquet(f"{workspace}/rejects/v=1").collect()
-             if r.table_name == "customers" and r.reason in ("document_taken", "email_taken")}
-    second = spark.read.parquet(f"{workspace}/customers/v=2")
-    first = spark.read.parquet(f"{workspace}/customers/v=1")
-    inserted = {r.source_customer_id for r in
-                second.join(first, "source_customer_id", "left_anti").collect()}
-    assert inserted <= freed
-    assert SnapshotStore(spark, workspace).version() == 3
+    first, second = ({r.table_name: r.row_count
+                      for r in sales.load_dataset(spark, folder, workspace=workspace).collect()}
+                     for _ in range(2))
+    assert first == second
+    store = SnapshotStore(spark, workspace)
+    assert store.version() == 2
+    stats = store.read_log("load_statistics")
+    assert stats.where("run_id = 2 and inserted > 0").count() == 0
+    assert stats.where("duration_ms is null or logged_at is null").count() == 0
+    assert store.read_log("rejects").groupBy("run_id").count().count() == 2
+    assert {"customer_sk", "product_sk"} <= set(store.read("lines").columns)
+
+
+def test_jobs_write_what_they_return(spark):
+    folder = data_dir("sf0.001")
+    jobs = {"upsert_customers": "customers", "upsert_products": "products",
+            "upsert_invoices": "invoices", "upsert_lines": "lines",
+            "customer_lineage": "customer_lineage", "consolidation_audit": "consolidations",
+            "upsert_quality_issues": "issues", "raw_incremental_merge": "raw_customers",
+            "raw_full_refresh": "raw_customers", "quarantine_rejects": "rejects",
+            "ingest_run_log": "ingest_run_log", "ingest_error_log": "ingest_error_log"}
+    for job, table in jobs.items():
+        workspace = tempfile.mkdtemp(prefix="ledgerclean-job-")
+        rows = getattr(sales, job)(spark, folder, workspace=workspace).count()
+        store = SnapshotStore(spark, workspace)
+        found = store.read(table)
+        found = store.read_log(table) if found is None else found
+        assert found.count() == rows, job
+
+
+def test_saved_results_load_without_the_raw_tables(spark, tmp_path):
+    import shutil
+    folder = data_dir("sf0.001")
+    first = {tuple(r) for r in sales.reload_saved_result(spark, folder, workspace=f"{tmp_path}/run").collect()}
+    for name in ["master_customers", "master_products"]:
+        shutil.copy(f"{folder}/{name}.parquet", tmp_path)
+    again = sales.reload_saved_result(spark, str(tmp_path), workspace=f"{tmp_path}/run")
+    assert {tuple(r) for r in again.collect()} == first

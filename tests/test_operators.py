@@ -14,7 +14,8 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerclean.operators import components, positions, resolve, standardize
+from ledgerclean.operators import components, positions, resolve, rules, standardize
+from ledgerclean.operators.positions import global_positions
 from ledgerclean.plans.transform import RawTables, transform_dataset
 from ledgerclean.schemas import RAW_CUSTOMERS, RAW_INVOICES, RAW_LINES, RAW_PRODUCTS
 
@@ -120,64 +121,71 @@ def test_survivorship_prefers_presence_not_validity(spark):
     assert golden.phone == "0991234567" and golden.status == "INACTIVO"
 
 
-def small_fixture(spark):
-    """Ten rows shaped like a tiny migration, with typical dirt."""
+def garden_shop(spark):
+    """Made-up tables of a garden shop: one customer and one tool entered
+    twice, a negative tax, and a line without any quantity."""
     customers = _customers(spark, [
-        (1, " 171-234-5678 ", "  MARIA  ", "LOPEZ", "MARIA@MAIL.COM ", "099-123-4567",
-         " Av. Sol 1 ", "quito", "1990-05-01", "2020-01-15", "activo"),
-        (2, "1712345678", "maria", "lopez"),
-        (3, "0911111111", "ana", "de la cruz", "ana@mail.com", "0981111111", "Calle 2",
-         "Guayaquil", "2030-01-01", "2024-02-01", "A"),
-        (4, "0922222222", "luis", "vera", "luis.mail.com", "093-12", "Calle 3", "Loja",
-         "sin fecha", "2024/03/05", "inactivo"),
+        (11, "0604-778-812", "Greta", "Holm", "greta@garden.example", "0977 001 122", "Mill Lane 4",
+         "Ibarra", "1971-08-19", "2021-06-30", "si"),
+        (14, None, "G.", "Holm", "GRETA@garden.example", "0977001122"),
+        (19, "1802003004", "Otto", "Brand", "otto@garden.example", "0966554433", "Hill 9",
+         "Tena", "1868-02-11", "2022-10-10", "0"),
     ])
+    stamp = dt.datetime(2023, 3, 3)
     products = spark.createDataFrame(
-        [(1, " abc-100 ", "Taza", "Hogar", 750.50, "activo", dt.datetime(2024, 1, 1), None),
-         (2, "ABC-100", None, None, 750.50, "activo", dt.datetime(2024, 1, 1), None)],
-        "product_id long, code string, name string, category string, price double, "
+        [(5, "rake-7", "Rake", "Tools", "18.20", "si", stamp, None),
+         (6, " RAKE-7", "Rake (old)", None, "17.00", "no", stamp, None),
+         (8, "SEED-1", "Seeds", "Plants", "0.00", "si", stamp, None)],
+        "product_id long, code string, name string, category string, price string, "
         "status string, created_at timestamp_ntz, updated_at timestamp_ntz",
     ).withColumn("price", F.col("price").cast("decimal(18,2)")).select(*RAW_PRODUCTS.names)
+    money = "decimal(18,2)"
     invoices = spark.createDataFrame(
-        [(1, "F-1", 1, "2024-01-10", "ACTIVO", 100, 12, 112),
-         (2, "F-2", 2, "2024-01-11", "ACTIVO", 100, 12, 999)],
+        [(70, "G/70", 14, "2023-04-02", "Pagada", 36.4, 5.46, 41.86, stamp, None),
+         (71, "G/71", 19, "3/4/2023", None, 10.0, -1.5, 8.5, stamp, None),
+         (72, "G/72", 11, "2023-04-04", "pagada", 18.2, 2.73, 20.93, stamp, None)],
         "invoice_id long, invoice_number string, customer_id long, issue_date string, "
-        "status string, subtotal int, tax int, total int",
-    ).select("invoice_id", "invoice_number", "customer_id", "issue_date", "status",
-             *[F.col(c).cast("decimal(18,2)").alias(c) for c in ["subtotal", "tax", "total"]],
-             F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("created_at"),
-             F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+        "status string, subtotal double, tax double, total double, created_at timestamp_ntz, "
+        "updated_at timestamp_ntz",
+    ).withColumns({name: F.col(name).cast(money) for name in ["subtotal", "tax", "total"]})
     lines = spark.createDataFrame(
-        [(1, 1, 1, 2, 50, 0, 100), (2, 2, 2, 3, 50, 0, 500)],
-        "line_id long, invoice_id long, product_id long, quantity int, unit_price int, "
-        "discount int, line_total int",
-    ).select("line_id", "invoice_id", "product_id", "quantity",
-             *[F.col(c).cast("decimal(18,2)").alias(c)
-               for c in ["unit_price", "discount", "line_total"]],
-             F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz").alias("created_at"),
-             F.lit(None).cast("timestamp_ntz").alias("updated_at"))
+        [(700, 70, 6, 2, 18.2, 0.0, 36.4, stamp, None), (710, 71, 8, 0, 5.0, 0.0, 0.0, stamp, None),
+         (720, 72, 5, 1, 18.2, 0.0, 18.2, stamp, None)],
+        "line_id long, invoice_id long, product_id long, quantity int, unit_price double, "
+        "discount double, line_total double, created_at timestamp_ntz, updated_at timestamp_ntz",
+    ).withColumns({name: F.col(name).cast(money) for name in ["unit_price", "discount", "line_total"]})
     assert invoices.dtypes == [(f.name, f.dataType.simpleString()) for f in RAW_INVOICES]
     assert lines.dtypes == [(f.name, f.dataType.simpleString()) for f in RAW_LINES]
     return RawTables(customers, products, invoices, lines)
 
 
-def test_small_end_to_end(spark):
-    raw = small_fixture(spark)
-    out = transform_dataset(raw, as_of=dt.date(2026, 7, 18))
-    assert out.golden_customers.count() == 3
-    assert out.golden_products.count() == 1
-    assert out.golden_products.first().name == "Taza"
-    assert {r.customer_id for r in out.invoices.collect()} == {1}
-    assert {r.product_id for r in out.lines.collect()} == {1}
-    assert {r.status for r in out.invoices.collect()} == {"EMITIDA"}
-    issues = {(r.entity, r.source_id, r.field, r.rule) for r in out.issues.collect()}
-    assert issues == {
-        ("customer", 2, "email", "missing"), ("customer", 2, "phone", "missing"),
-        ("customer", 3, "birth_date", "future"), ("customer", 3, "signup_date", "before_birth"),
-        ("customer", 4, "email", "bad_format"), ("customer", 4, "phone", "digit_count"),
-        ("invoice", 2, "total", "mismatch"), ("line", 2, "line_total", "mismatch"),
-    }
-    total = out.invoices.agg(F.sum("total")).first()[0]
-    assert total == raw.invoices.agg(F.sum("total")).first()[0]
+def test_garden_shop_end_to_end(spark):
+    raw = garden_shop(spark)
+    out = transform_dataset(raw, as_of=dt.date(2024, 1, 1))
+    assert {(r.survivor_id, tuple(r.member_ids)) for r in out.golden_customers.collect()} == {
+        (11, (11, 14)), (19, (19,))}
+    assert {(r.survivor_id, r.name) for r in out.golden_products.collect()} == {
+        (5, "Rake"), (8, "Seeds")}
+    assert {r.invoice_id: r.customer_id for r in out.invoices.collect()} == {70: 11, 71: 19, 72: 11}
+    assert {r.line_id: r.product_id for r in out.lines.collect()} == {700: 5, 710: 8, 720: 5}
+    found = {(r.entity, r.source_id, r.field) for r in out.issues.collect()}
+    assert found == {("customer", 14, "document"), ("customer", 19, "birth_date"),
+                     ("product", 8, "price"), ("invoice", 71, "tax"), ("line", 710, "quantity")}
+
+
+def test_text_prices_are_not_numeric(spark):
+    rows = spark.createDataFrame([(1, "A-1", "cheap"), (2, "A-2", "3.5"), (3, "A-3", "-1")],
+                                 "product_id long, code string, price string")
+    assert {(r.source_id, r.rule) for r in rules.validate_products(rows).collect()} == {
+        (1, "not_numeric"), (3, "negative")}
+
+
+def test_positions_are_gapless(spark):
+    rows = spark.range(400_000).select(
+        F.xxhash64("id").alias("a"), "id", (F.col("id") % 7).cast("int").alias("score"))
+    placed = global_positions(rows, [F.desc("score"), F.asc("a"), F.asc("id")], "position", 16)
+    assert placed.agg(F.count_distinct("position"), F.min("position"), F.max("position"),
+                      F.count_distinct("a", "score")).first() == (400_000, 1, 400_000, 400_000)
 
 
 def test_map_columns_to_target_layout(spark):
