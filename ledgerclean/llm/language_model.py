@@ -30,6 +30,7 @@ from ledgerclean.llm.tables import written
 from ledgerclean.llm.texts import hash_words, mix, slices, word_codes
 
 BLOCK_BYTES = 4 << 20
+RANGE_BLOCKS = 4  # blocks' worth of keys that are counted together
 ADDED = 0.1      # added to every word count
 STRENGTH = 200.0  # how many observations the root's opinion weighs in every state
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -145,7 +146,7 @@ def score_texts(documents: DataFrame, strength: float = STRENGTH) -> DataFrame:
     """
     chosen = documents.select("doc_id", "text", F.coalesce("held_out", F.lit(True)).alias("held_out"))
     blocks = written(code_texts(chosen), "coded-texts")
-    answers = written(answer(ask(blocks, max(1, blocks.count()))), "counts")
+    answers = written(answer(ask(blocks, -(-blocks.count() // RANGE_BLOCKS) or 1)), "counts")
     vocabulary = answers.where("kind = 1").agg(F.coalesce(F.sum("known"), F.lit(0))).first()[0]
     trained = (blocks.select(F.explode(F.arrays_zip("held_out", "sizes")).alias("text"))
                .where("not text.held_out").agg(F.coalesce(F.sum("text.sizes"), F.lit(0))).first()[0])
