@@ -11,6 +11,7 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerclean.llm.tables import written
 from ledgerclean.llm.texts import slices, strings
 
 # How the byte-pair vocabularies split text before merging.
@@ -65,8 +66,8 @@ def context_totals(lengths: DataFrame) -> DataFrame:
     Suffix sums run within blocks of lengths and over the blocks' sums, so no
     task meets all lengths.
     """
-    histogram = (lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents"))
-                 .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)))
+    histogram = written(lengths.groupBy("n_tokens").agg(F.count("*").alias("n_documents"))
+                        .withColumn("block", F.floor(F.col("n_tokens") / BLOCK)), "length-histogram")
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding,
                                                         Window.unboundedFollowing)
