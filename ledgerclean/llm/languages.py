@@ -49,6 +49,16 @@ def _parts(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
         yield rows, parts
 
 
+def _numbered(codes: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct codes, all below ``limit``, and each code's place among them."""
+    if limit > 1 << 22:  # large alphabets: sort instead of keeping a table
+        return np.unique(codes, return_inverse=True)
+    distinct = np.flatnonzero(np.bincount(codes, minlength=limit))
+    place = np.zeros(limit, np.int64)
+    place[distinct] = np.arange(len(distinct))
+    return distinct, place[codes]
+
+
 def profiles(texts: list[str], groups: np.ndarray | None = None) -> np.ndarray:
     """One profile per text, or per group where ``groups`` numbers each text's group."""
     groups = np.arange(len(texts)) if groups is None else groups
@@ -62,10 +72,10 @@ def profiles(texts: list[str], groups: np.ndarray | None = None) -> np.ndarray:
         part = np.repeat(np.arange(len(parts)), [len(text) for text in parts])
         inside = part[:-2] == part[2:]
         grams = ((codes[:-2] * size + codes[1:-1]) * size + codes[2:])[inside]
-        group = groups[np.asarray(rows)][part[:-2][inside]]
+        present, group = np.unique(groups[np.asarray(rows)], return_inverse=True)
+        group = group[part[:-2][inside]]
 
-        distinct, index = np.unique(grams, return_inverse=True)
-        present, group = np.unique(group, return_inverse=True)
+        distinct, index = _numbered(grams, size ** 3)
         counts = np.bincount(group * len(distinct) + index, minlength=len(present) * len(distinct))
         letters = np.stack([letter_vector(int(point)) for point in alphabet])
         vectors = (np.roll(letters, 2, axis=1)[distinct // size // size]
