@@ -16,8 +16,12 @@ from pyspark.sql import functions as F
 
 from ledgerclean.operators import components, positions, resolve, rules, standardize
 from ledgerclean.operators.positions import global_positions
+from ledgerclean.plans.migrate import migrate
 from ledgerclean.plans.transform import RawTables, transform_dataset
-from ledgerclean.schemas import RAW_CUSTOMERS, RAW_INVOICES, RAW_LINES, RAW_PRODUCTS
+from ledgerclean.schemas import (
+    MASTER_CUSTOMERS, MASTER_PRODUCTS, RAW_CUSTOMERS, RAW_INVOICES, RAW_LINES, RAW_PRODUCTS,
+)
+from ledgerclean.sources.store import SnapshotStore
 
 
 def union_find(n_vertices, edges):
@@ -173,6 +177,21 @@ def test_garden_shop_end_to_end(spark):
                      ("product", 8, "price"), ("invoice", 71, "tax"), ("line", 710, "quantity")}
 
 
+def test_failed_gates_stop_the_migration(spark, tmp_path):
+    raw = garden_shop(spark)
+    masters = [spark.createDataFrame([], schema) for schema in (MASTER_CUSTOMERS, MASTER_PRODUCTS)]
+    store = SnapshotStore(spark, str(tmp_path / "target"))
+    stopped = migrate(store, raw, *masters, min_customers=4).collect()
+    assert [r.check for r in stopped if not r.passed] == ["min_customers"]
+    assert {r.stage for r in stopped} == {"gate"} and store.version() == 0
+    loaded = migrate(store, raw, *masters, min_customers=3).collect()
+    assert all(r.passed for r in loaded if r.stage == "gate") and store.version() == 1
+    # The invoice with a negative tax is refused, and its line with it.
+    assert {r.invoice_id for r in store.read("invoices").collect()} == {70, 72}
+    assert {r.line_id for r in store.read("lines").collect()} == {700, 720}
+    assert {r.check for r in loaded if not r.passed} == {"invoices", "lines", "invoiced_total", "load_errors"}
+
+
 def test_text_prices_are_not_numeric(spark):
     rows = spark.createDataFrame([(1, "A-1", "cheap"), (2, "A-2", "3.5"), (3, "A-3", "-1")],
                                  "product_id long, code string, price string")
