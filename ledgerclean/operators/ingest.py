@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclean.functions.json import integer_from_text, json_root_kind, money_from_text
-from ledgerclean.operators.positions import running_max_before
+from ledgerclean.operators.positions import rank_in_groups, running_max_before
 from ledgerclean.schemas import BATCH_ARRAYS, MONEY
 from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
 
@@ -479,3 +479,29 @@ def merge_batches(decided: BatchOutcomes, tables: dict[str, DataFrame],
                                F.lit(True).alias("touched"))
         out[entity] = untouched.unionByName(merged)
     return out
+
+
+def customer_versions(decided: BatchOutcomes, stored: DataFrame) -> DataFrame:
+    """Every version of every raw customer, as stored first and then as sent.
+
+    A customer has a version from its stored row, if any, and one from each
+    loaded file that holds its id.  ``ended_by`` is the file that replaced the
+    version or, being a full refresh, removed it; NULL for current versions.
+    Files must have been decided in ``batch_id`` order.
+    """
+    columns = RECORD_COLUMNS["customer"]
+    loaded = decided.outcomes.where(F.col("state") == "loaded").select(
+        "batch_id", (-F.col("batch_id")).alias("back"),
+        F.when(F.coalesce("full_refresh", F.lit(False)), -F.col("batch_id")).alias("refresh"))
+    # Looking back from the last file, the latest one before a version ends it.
+    timed = running_max_before(loaded, "back", "refresh", "next_refresh")
+    sent = decided.records.customers.join(timed, "batch_id").select(
+        "customer_id", "batch_id", "back", "next_refresh", *columns)
+    first = stored.select("customer_id", F.lit(None).cast("long").alias("batch_id"),
+                          F.lit(-SENTINEL).alias("back"),
+                          loaded.agg(F.max("refresh")).scalar().alias("next_refresh"), *columns)
+    versions = running_max_before(cut_lineage(first.unionByName(sent)), "back", "back", "next_sent",
+                                  group_cols=["customer_id"])
+    ranked = rank_in_groups(versions.withColumn("seq", -F.col("back")), ["customer_id"], "seq", "version")
+    return ranked.select("customer_id", "version", "batch_id", *columns,
+                         (-F.greatest("next_sent", "next_refresh")).alias("ended_by"))

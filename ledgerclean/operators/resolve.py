@@ -17,6 +17,7 @@ Design for scale:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -196,6 +197,30 @@ def remap_line_products(lines: DataFrame, product_xwalk: DataFrame) -> DataFrame
                       "quantity", "unit_price", "discount", "line_total")
 
 
+def missed_duplicates(golden: DataFrame) -> DataFrame:
+    """Golden customers with the same name and birth date, for review.
+
+    No matching key joined them, but they are probably one person.  Names are
+    compared without case and accents.  ``group_id`` is the smallest survivor
+    id of those alike and ``group_size`` their number.
+    """
+    @F.pandas_udf("string")
+    def decomposed(names: pd.Series) -> pd.Series:
+        return names.str.lower().str.normalize("NFD")
+
+    def plain(name: str) -> Column:
+        return F.regexp_replace(decomposed(name), r"\p{M}+", "")
+
+    shown = ["first_name", "last_name", "birth_date"]
+    named = golden.select("survivor_id", *shown).dropna(subset=shown).select(
+        "*", plain("first_name").alias("__first"), plain("last_name").alias("__last"))
+    alike = ["__first", "__last", "birth_date"]
+    groups = cut_lineage(named.groupBy(*alike).agg(
+        F.min("survivor_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+        .where("group_size > 1"))
+    return named.join(groups, alike).select("survivor_id", "group_id", "group_size", *shown)
+
+
 # Reference SQL (DuckDB, raw tables as views) of what the operators return.
 # Clusters come from a recursive closure over the shared-key edges.
 
@@ -300,3 +325,25 @@ SELECT s.cluster_id, s.member_count::BIGINT AS member_count, t.t.kind AS top_kin
        t.t.match_key AS top_key, coalesce(t.t.holders, 0)::BIGINT AS top_key_holders
 FROM sizes s LEFT JOIN top t USING (cluster_id)
 """
+MISSED_DUPLICATES_SQL = f"""
+SELECT survivor_id, min(survivor_id) OVER alike AS group_id, count(*) OVER alike AS group_size,
+       first_name, last_name, birth_date
+FROM ({GOLDEN_CUSTOMERS_SQL})
+WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND birth_date IS NOT NULL
+WINDOW alike AS (PARTITION BY lower(strip_accents(first_name)), lower(strip_accents(last_name)),
+                 birth_date)
+QUALIFY group_size > 1
+"""
+REALIGN_STORED_MASTERS_SQL = f"""
+WITH RECURSIVE {_CUSTOMER_CTES}, {_PRODUCT_CTES},
+placed AS (
+    SELECT 'customer' AS entity, customer_sk AS master_sk, source_customer_id AS old, survivor_id
+    FROM master_customers LEFT JOIN customer_xwalk ON source_id = source_customer_id
+    UNION ALL SELECT 'product', product_sk, source_product_id, survivor_id
+    FROM master_products LEFT JOIN product_xwalk ON source_id = source_product_id)
+SELECT entity, master_sk, old AS old_source_id, coalesce(survivor_id, old) AS new_source_id,
+       CASE WHEN survivor_id IS NULL THEN master_sk
+            ELSE first_value(master_sk) OVER (PARTITION BY entity, survivor_id
+                                              ORDER BY old <> survivor_id, master_sk) END AS kept_sk
+FROM placed
+"""

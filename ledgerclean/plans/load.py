@@ -14,11 +14,13 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerclean.operators import load as L
+from ledgerclean.operators import masters as M
 from ledgerclean.plans.transform import TransformResult
 from ledgerclean.session import cut_lineage
 from ledgerclean.sources.store import SnapshotStore
@@ -168,6 +170,51 @@ def stored_target(store: SnapshotStore, customers: DataFrame, products: DataFram
                         store.read("issues"))
 
 
+def overwritten_values(customers: DataFrame, products: DataFrame,
+                       stored: StoredTarget) -> DataFrame:
+    """Every stored master value that the upserted ``customers`` and ``products`` change."""
+    return M.master_changes(
+        "customer", customers, stored.customers, "customer_sk", "source_customer_id",
+        L.CUSTOMER_COLUMNS).unionByName(M.master_changes(
+            "product", products, stored.products, "product_sk", "source_product_id",
+            L.PRODUCT_COLUMNS))
+
+
+def realign_masters(store: SnapshotStore, stored: StoredTarget, customer_xwalk: DataFrame,
+                    product_xwalk: DataFrame) -> DataFrame:
+    """Move every stored master to its present survivor and retire masters
+    that turned out to be the same customer or product.
+
+    All tables that hold a retired key get the kept one.  ``retired_keys``
+    names the present replacement of every key ever retired.
+    """
+    entities = [("customer", "customers", customer_xwalk), ("product", "products", product_xwalk)]
+    tables = {name: df for name, df in [
+        ("customers", stored.customers), ("products", stored.products), ("invoices", stored.invoices),
+        ("lines", stored.lines), ("customer_lineage", stored.lineage),
+        ("consolidations", stored.consolidations)] if df is not None}
+    retired_before = store.read("retired_keys")
+    moved, retired = [], []
+    for entity, name, xwalk in entities:
+        sk, source_id = f"{entity}_sk", f"source_{entity}_id"
+        moves = cut_lineage(M.realignment(entity, tables[name], xwalk, sk, source_id))
+        gone = moves.where("master_sk != kept_sk").select("entity", "master_sk", "kept_sk")
+        tables[name] = M.realigned_masters(tables[name], moves, sk, source_id)
+        for other, df in tables.items():
+            if other != name and sk in df.columns:
+                tables[other] = M.repointed(df, gone, sk)
+        if retired_before is not None:
+            retired.append(M.repointed(retired_before.where(F.col("entity") == entity), gone, "kept_sk"))
+        retired.append(gone)
+        moved.append(moves)
+    tables["retired_keys"] = reduce(DataFrame.unionByName, retired)
+    # The next load judges unique values against the realigned masters.
+    inputs = store.spark.createDataFrame([("realigned", store.version())],
+                                         "input_key string, base_version long")
+    store.commit(tables, {"load_inputs": inputs})
+    return moved[0].unionByName(moved[1])
+
+
 def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataFrame,
                  products: DataFrame, customer_xwalk: DataFrame | None = None,
                  run_ts: Column | None = None) -> LoadPlan:
@@ -193,6 +240,8 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
         written[name] = store.stage(name, df)
         took += [F.lit(STEPS.get(name, name)), F.lit(int(1000 * (time.monotonic() - start)))]
     rejects = store.stage("rejects", plan.rejects, log=True)
+    store.stage("master_changes", overwritten_values(written["customers"], written["products"], stored),
+                log=True)
     inputs = store.spark.createDataFrame([(key, base)], "input_key string, base_version long")
     store.stage("load_inputs", inputs, log=True)
     stats = store.stage("load_statistics", L.load_statistics(
@@ -204,7 +253,8 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     recon = store.stage("check_results", L.reconcile_target(
         result.golden_customers, result.golden_products, result.invoices, result.lines,
         written["customers"], written["products"], written["invoices"], written["lines"]), log=True)
-    store.publish(list(written), ["rejects", "load_inputs", "load_statistics", "check_results"])
+    store.publish(list(written), ["rejects", "master_changes", "load_inputs", "load_statistics",
+                                  "check_results"])
     return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,
                     plan.product_keys, written["customers"], written["products"],
                     plan.invoice_decisions, plan.line_decisions, plan.invoices, plan.lines,

@@ -280,7 +280,7 @@ FROM raw_invoices i JOIN raw_customers c USING (customer_id)
 """
 
 CUSTOMER_INVOICE_HISTORY_SQL = (f"SELECT * FROM ({INVOICES_WITH_CUSTOMER_SQL}) "
-                                "WHERE customer_id IN (1) ORDER BY invoice_id")
+                                "WHERE customer_id IN (1, 2, 3) ORDER BY invoice_id")
 
 REFERENTIAL_INTEGRITY_SQL = """
 SELECT

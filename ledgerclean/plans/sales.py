@@ -25,8 +25,8 @@ from ledgerclean.plans.batches import (
     RAW_NAMES, all_outcomes, apply_batches, entity_tables, merged_raw,
 )
 from ledgerclean.plans.load import (
-    LoadPlan, StoredTarget, base_version, committed_counts, input_key, plan_load, stored_target,
-    upserted_products,
+    LoadPlan, StoredTarget, base_version, committed_counts, input_key, overwritten_values, plan_load,
+    realign_masters, stored_target, upserted_products,
 )
 from ledgerclean.plans.load import load_dataset as run_load
 from ledgerclean.plans.migrate import migrate
@@ -117,6 +117,11 @@ def golden_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolve.golden_products(clean, resolve.cluster_products(clean))
 
 
+def missed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Golden customers of the same name and birth date, for review."""
+    return resolve.missed_duplicates(golden_customers(spark, data_dir))
+
+
 def survivor_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     res = _resolution(spark, data_dir)[1]
     return resolve.survivor_crosswalk(res.customer_xwalk, res.product_xwalk)
@@ -278,9 +283,8 @@ def invoices_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_invoice_history(spark: SparkSession, data_dir: str,
                              customer_ids: list[int] | None = None) -> DataFrame:
-    """Invoice history of some customers (by default customer 1, the
-    counter customer)."""
-    ids = [1] if customer_ids is None else customer_ids
+    """Invoice history of some customers (by default the first three)."""
+    ids = [1, 2, 3] if customer_ids is None else customer_ids
     return reports.customer_invoice_history(read_table(spark, data_dir, "raw_invoices"),
                                             read_table(spark, data_dir, "raw_customers"),
                                             ids)
@@ -405,6 +409,13 @@ def raw_full_refresh(spark: SparkSession, data_dir: str,
     return merged.select("customer_id", *ingest.RECORD_COLUMNS["customer"])
 
 
+def customer_versions(spark: SparkSession, data_dir: str,
+                      min_customers: int = DEFAULT_MIN_CUSTOMERS) -> DataFrame:
+    """Every version of every raw customer, to recover overwritten values."""
+    return ingest.customer_versions(_decided(spark, data_dir, min_customers),
+                                    read_table(spark, data_dir, "raw_customers"))
+
+
 def apply_source_batches(spark: SparkSession, data_dir: str,
                          min_customers: int = DEFAULT_MIN_CUSTOMERS,
                          workspace: str | None = None) -> DataFrame:
@@ -461,6 +472,13 @@ def _masters(spark: SparkSession, data_dir: str) -> StoredTarget:
                         read_table(spark, data_dir, "master_products"))
 
 
+def _stored(spark: SparkSession, data_dir: str, workspace: str | None) -> StoredTarget:
+    """The target in ``workspace``, or else the given masters."""
+    masters = _masters(spark, data_dir)
+    return stored_target(SnapshotStore(spark, workspace), masters.customers,
+                         masters.products) if workspace else masters
+
+
 def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
           full: bool = False, workspace: str | None = None) -> LoadPlan:
     """The load plan against the target in ``workspace``, or else the given
@@ -468,10 +486,9 @@ def _plan(spark: SparkSession, data_dir: str, as_of: dt.date | None = None,
     results that need the whole chain."""
     raw, res = _resolution(spark, data_dir)
     result = run_transform(raw, as_of=as_of, res=res)
-    stored = judged = _masters(spark, data_dir)
+    stored, judged = _stored(spark, data_dir, workspace), _masters(spark, data_dir)
     if workspace:
         store = SnapshotStore(spark, workspace)
-        stored = stored_target(store, judged.customers, judged.products)
         judged = stored_target(store, judged.customers, judged.products,
                                base_version(store, input_key(result)))
     return plan_load(result, stored, customer_xwalk=res.customer_xwalk,
@@ -506,6 +523,22 @@ def upsert_products(spark: SparkSession, data_dir: str,
     return _commit(spark, workspace, {"products": products})["products"].drop(*MASTER_TIMES)
 
 
+def master_change_log(spark: SparkSession, data_dir: str,
+                      workspace: str | None = None) -> DataFrame:
+    """Log every stored master value that a load overwrites."""
+    plan = _plan(spark, data_dir, workspace=workspace)
+    changes = overwritten_values(plan.customers, plan.products, _stored(spark, data_dir, workspace))
+    return _commit(spark, workspace, logs={"master_changes": changes})["master_changes"]
+
+
+def realign_stored_masters(spark: SparkSession, data_dir: str,
+                           workspace: str | None = None) -> DataFrame:
+    """Move the stored masters to their present survivors, before a load."""
+    res = _resolution(spark, data_dir)[1]
+    return realign_masters(SnapshotStore(spark, workspace or new_workspace(spark, "target")),
+                           _stored(spark, data_dir, workspace), res.customer_xwalk, res.product_xwalk)
+
+
 def resolve_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, res = _resolution(spark, data_dir)
     plan = plan_load(run_transform(raw, res=res), _masters(spark, data_dir),

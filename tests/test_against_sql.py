@@ -47,6 +47,8 @@ CASES = {
     "issue_trend": reports.ISSUE_TREND_SQL,
     "recent_reconciliations": reports.RECENT_RECONCILIATIONS_SQL,
     "sales_mart": reports.SALES_MART_SQL,
+    "missed_duplicates": resolve.MISSED_DUPLICATES_SQL,
+    "realign_stored_masters": resolve.REALIGN_STORED_MASTERS_SQL,
 }
 ORDERED = {
     "flagged_customers": profile.FLAGGED_CUSTOMERS_SQL,

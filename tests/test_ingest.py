@@ -193,6 +193,33 @@ def test_merged_customers_match_model(spark, folder):
     assert got == expected
 
 
+@pytest.mark.parametrize("min_customers", [1, 1000])
+def test_customer_versions_match_files(spark, folder, min_customers):
+    outcomes, current, _ = brute_force_apply(folder, min_customers)
+    con = duckdb.connect()
+    files = con.execute(f"SELECT batch_id, full_refresh, payload FROM "
+                        f"read_parquet('{folder}/batch_payloads.parquet') ORDER BY batch_id").fetchall()
+    stored = con.execute(f"SELECT customer_id, {', '.join(CUSTOMER_COLS)} FROM "
+                         f"read_parquet('{folder}/raw_customers.parquet')").fetchall()
+    versions = {row[0]: [[None, *row[1:], None]] for row in stored}
+    for batch_id, full_refresh, payload in files:
+        if outcomes[batch_id][0] != "loaded":
+            continue
+        sent = {as_int(r.get("idClienteOrigen")): [r.get(k) for k in CUSTOMER_KEYS]
+                for r in records(parse(payload), "clientes")}
+        for customer_id in (versions if full_refresh else sent):
+            if customer_id in versions and versions[customer_id][-1][-1] is None:
+                versions[customer_id][-1][-1] = batch_id
+        for customer_id, values in sent.items():
+            versions.setdefault(customer_id, []).append([batch_id, *values, None])
+    expected = {(customer_id, number, *version) for customer_id, history in versions.items()
+                for number, version in enumerate(history, 1)}
+    got = [tuple(r) for r in sales.customer_versions(spark, folder, min_customers).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+    assert {row[0]: row[3:-1] for row in got if row[-1] is None} == {
+        customer_id: row[:-1] for customer_id, row in current.items()}
+
+
 def test_full_refresh_only_matches_model(spark, folder):
     _, expected, _ = brute_force_apply(folder, only_full_refresh=True)
     got = {r.customer_id: tuple(r)[1:] for r in sales.raw_full_refresh(spark, folder).collect()}
