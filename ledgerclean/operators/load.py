@@ -93,36 +93,21 @@ def _left_by_value(rows: DataFrame, holders: DataFrame, column: str) -> DataFram
     return valued.join(holders, F.col(column) == F.col("__v"), "left").unionByName(empty)
 
 
-def _stored_holder_conflict(rows: DataFrame, stored: DataFrame, column: str,
-                            stored_id: str, flag: str) -> DataFrame:
-    """Flag rows whose value is held by a stored row with another source id."""
-    holders = cut_lineage(stored.where(F.col(column).isNotNull())
-                          .groupBy(F.col(column).alias("__v"))
-                          .agg(F.min(stored_id).alias("__lo"), F.max(stored_id).alias("__hi")))
-    joined = _left_by_value(rows, holders, column)
-    taken = (F.col("__lo").isNotNull()
-             & ~((F.col("__lo") == F.col("survivor_id")) & (F.col("__hi") == F.col("survivor_id"))))
-    return joined.withColumn(flag, taken).drop("__v", "__lo", "__hi")
-
-
-def _earlier_holder_conflict(rows: DataFrame, column: str, eligible: Column,
-                             flag: str) -> DataFrame:
-    """Flag rows whose value an eligible row with a smaller id also holds."""
-    firsts = cut_lineage(rows.where(eligible & F.col(column).isNotNull())
-                         .groupBy(F.col(column).alias("__v"))
-                         .agg(F.min("survivor_id").alias("__first")))
-    joined = _left_by_value(rows, firsts, column)
-    return (joined.withColumn(flag, F.coalesce(F.col("survivor_id") > F.col("__first"),
-                                               F.lit(False)))
-            .drop("__v", "__first"))
-
-
 def _taken(rows: DataFrame, stored: DataFrame, column: str, stored_id: str,
            eligible: Column, flag: str) -> DataFrame:
-    out = _stored_holder_conflict(rows, stored, column, stored_id, "__stored")
-    out = _earlier_holder_conflict(out, column, eligible, "__earlier")
-    return out.withColumn(flag, F.col("__stored") | F.col("__earlier")).drop(
-        "__stored", "__earlier")
+    """Flag rows whose value another record holds: a stored row with another
+    source id, or an eligible row of this run with a smaller id."""
+    nobody = F.lit(None).cast("long")
+    held = (stored.select(F.col(column).alias("__v"), F.col(stored_id).alias("__old"), nobody.alias("__new"))
+            .unionByName(rows.where(eligible).select(
+                F.col(column).alias("__v"), nobody.alias("__old"), F.col("survivor_id").alias("__new"))))
+    holders = cut_lineage(held.where(F.col("__v").isNotNull()).groupBy("__v").agg(
+        F.min("__old").alias("__lo"), F.max("__old").alias("__hi"), F.min("__new").alias("__first")))
+    own = F.col("survivor_id")
+    taken = (F.col("__lo") != own) | (F.col("__hi") != own) | (own > F.col("__first"))
+    return (_left_by_value(rows, holders, column)
+            .withColumn(flag, F.coalesce(taken, F.lit(False)))
+            .drop("__v", "__lo", "__hi", "__first"))
 
 
 def customer_decisions(golden: DataFrame, stored: DataFrame) -> DataFrame:
