@@ -2,8 +2,10 @@
 
 Repetitive text compresses far better than prose, and random or encoded text
 far worse.  How well prose compresses depends on its length, so each length
-band has its own limits.  A document is judged twice: as a whole, and in fixed
-chunks, which finds a repetitive or encoded stretch inside a long document.
+band has its own limits.  Random letters and hex digits are few enough to pack
+as well as prose, but only through their frequencies; in prose, order helps too.
+A document is judged twice: as a whole, and in fixed chunks, which finds a
+repetitive or encoded stretch inside a long document.
 """
 
 from __future__ import annotations
@@ -17,17 +19,24 @@ from pyspark.sql import DataFrame
 
 from ledgerclean.llm.texts import slices, strings, word_codes
 
-# Bytes up to which a band reaches, and the lowest and highest share of its
-# size that accepted text keeps when compressed by zstandard at level 3.
+# Bytes up to which a band reaches; the lowest share of its size that accepted
+# text keeps when compressed by zstandard at level 3; the highest share, for text
+# mostly in ASCII and for other scripts; and the highest share of the size that
+# byte frequencies alone allow.  The upper limits lie just above what clean text
+# in over 30 languages and 12 scripts needs.  In shorter text than 2.4 KB, order
+# does not show.
 BANDS = (
-    (256, 0.35, 1.20),
-    (1024, 0.25, 0.95),
-    (4096, 0.20, 0.74),
-    (16384, 0.15, 0.72),
-    (float("inf"), 0.10, 0.70),
+    (256, 0.35, 1.20, 1.20, np.inf),
+    (512, 0.25, 1.00, 1.05, np.inf),
+    (1024, 0.25, 0.85, 0.95, np.inf),
+    (2432, 0.20, 0.74, 0.82, np.inf),
+    (3072, 0.20, 0.65, 0.74, 1.02),
+    (8192, 0.20, 0.64, 0.71, 1.01),
+    (16384, 0.15, 0.54, 0.60, 0.95),
+    (np.inf, 0.10, 0.50, 0.55, 0.90),
 )
 CHUNK_BYTES = 4096
-MAX_BAD_CHUNKS = 0.5
+MAX_BAD_CHUNKS = 0.1
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
 SPACES = " \t\n\v\f\r"
@@ -58,10 +67,23 @@ def repeated_words(codes: np.ndarray, distinct: int) -> int:
     return int(covered.sum())
 
 
-def outside_band(size: int, packed: int) -> bool:
-    """Whether text of ``size`` bytes compresses too well or too badly."""
-    low, high = next((low, high) for limit, low, high in BANDS if size <= limit)
-    return not low * size <= packed <= high * size
+def outside_band(raw: bytes, packed: int) -> bool:
+    """Whether text that compresses to ``packed`` bytes does so too well or too badly."""
+    size = len(raw)
+    low, ascii_high, other_high, unordered = next(limits for reach, *limits in BANDS if size <= reach)
+    counts = np.bincount(np.frombuffer(raw, np.uint8), minlength=256)
+    high = ascii_high if 2 * counts[:128].sum() >= size else other_high
+    if not low * size <= packed <= high * size:
+        return True
+    counts = counts[counts > 0]
+    return unordered < np.inf and bool(packed > unordered * (counts * np.log2(size / counts)).sum() / 8)
+
+
+def chunks_of(raw: bytes) -> list[bytes]:
+    """Chunks of equal size; the last one reaches back, since short ones tell little."""
+    starts = range(0, len(raw), CHUNK_BYTES)
+    last = max(0, len(raw) - CHUNK_BYTES)
+    return [raw[min(start, last):min(start, last) + CHUNK_BYTES] for start in starts]
 
 
 def _measure(text: str, codes: np.ndarray, distinct: int,
@@ -71,12 +93,13 @@ def _measure(text: str, codes: np.ndarray, distinct: int,
     repeated = repeated_words(codes, distinct)
     failed = len(codes) < MIN_WORDS or repeated > MAX_REPEATED * len(codes)
     packed = len(packer.compress(raw))
-    chunks = [raw[i:i + CHUNK_BYTES] for i in range(0, len(raw), CHUNK_BYTES)]
+    outside = bool(raw) and outside_band(raw, packed)
+    chunks = chunks_of(raw)
     if len(chunks) > 1:
-        bad = sum(outside_band(len(chunk), len(packer.compress(chunk))) for chunk in chunks)
+        bad = sum(outside_band(chunk, len(packer.compress(chunk))) for chunk in chunks)
     else:
-        bad = int(bool(raw) and outside_band(len(raw), packed))
-    kept = not failed and not outside_band(len(raw), packed) and bad <= MAX_BAD_CHUNKS * len(chunks)
+        bad = int(outside)
+    kept = not failed and not outside and bad <= MAX_BAD_CHUNKS * len(chunks)
     return (len(codes), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, failed, packed / max(1, len(raw)),
             len(chunks), bad, kept)

@@ -10,6 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from ledgerclean.llm.quality import keep_good_text, quality_metrics
+from .conftest import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -41,15 +42,34 @@ def test_counts_match_a_plain_count(documents, odd_documents):
 
 def test_bands_reject_repetitive_and_encoded_text(spark):
     draw = random.Random(4)
-    letters = "abcdefghiklmnoprstuvw"
-    prose = " ".join("".join(draw.choices(letters, weights=range(21, 0, -1), k=6)) for _ in range(900))
     # Made up for the test: the same paragraph with a changing number, and encoded noise.
     repetitive = "".join(f"entry {n} of the log says that all is well with it today\n" for n in range(300))
     noise = " ".join(base64.b64encode(draw.randbytes(60)).decode() for _ in range(100))
-    rows = spark.createDataFrame([(1, prose), (2, repetitive), (3, noise)], "doc_id long, text string")
+    rows = spark.createDataFrame([(1, prose(4, 900)), (2, repetitive), (3, noise)], "doc_id long, text string")
     assert {row.doc_id: row.kept for row in quality_metrics(rows).collect()} == {1: True, 2: False, 3: False}
 
 
+def test_random_letters_and_hex_dumps_are_rejected(spark):
+    draw = random.Random(5)
+    # Made up for the test: words and dumps without any order.
+    words = [" ".join("".join(draw.choices("abcdefghiklmnoprstuvw", weights=range(21, 0, -1), k=6))
+                      for _ in range(count)) for count in (400, 900, 8000)]
+    dumps = [" ".join(draw.randbytes(4).hex() for _ in range(count)) for count in (300, 900, 6000)]
+    rows = spark.createDataFrame(list(enumerate(words + dumps)), "doc_id long, text string")
+    assert quality_metrics(rows).where("kept").count() == 0
+
+
+def test_encoded_stretch_in_a_long_text_is_found(spark):
+    draw = random.Random(6)
+    # Made up for the test: prose, alone and followed by encoded noise.
+    clean = prose(6, 4000)[:24_000]
+    noise = "\n".join(base64.b64encode(draw.randbytes(57)).decode() for _ in range(250))
+    # One character more than a chunk must not count as a bad chunk.
+    rows = spark.createDataFrame([(1, clean), (2, f"{clean}\n{noise}"), (3, clean[:4097])],
+                                 "doc_id long, text string")
+    assert {row.doc_id: row.kept for row in quality_metrics(rows).collect()} == {1: True, 2: False, 3: True}
+
+
 def test_kept_rows_keep_all_columns(odd_documents, no_documents):
     clashing = odd_documents.withColumn("kept", F.lit(False)).withColumn("n_words", F.lit("x"))
     kept = keep_good_text(clashing)
