@@ -29,10 +29,17 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Words that announce a secret or an account number; a value follows them.
 CUES = ("password", "passwd", "secret", "token", "api_key", "apikey", "account", "iban")
-VALUE = re.compile(r"[\"']?\s{0,3}[=:]\s{0,3}[\"']?([A-Za-z0-9+/_.~-]{8,})")
-IBAN = re.compile(r"[\s:=]{0,3}([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
+NAME_END = r"(?:[ \t_.#-]*+(?i:number|num|nr|no|id|access|key|code|value)(?![A-Za-z]))*+[.#]?\\?[\"']?"
+LINK = re.compile(NAME_END + r"\s*+(?::=|=>|[=:])\s*+")
+QUOTED = re.compile(r"(\\?[\"'])((?:(?!\1)(?:\\.|[^\\\n]))++)\1")
+DIGIT_GROUPS = re.compile(r"[0-9]++(?:[ -][0-9]++)++(?=[.,;)]*+(?:\s|$))")
+# Without quotes, a value ends at white space, at a tag, or where the next field starts.
+BARE = re.compile(r"[\"']?((?:(?!</?[A-Za-z]|[&,;][\"']?[A-Za-z_][\w. -]*+[\"']?[=:])\S)++)")
+MIN_VALUE = 4
+IBAN = re.compile(NAME_END + r"[\s:=]*+[\"']?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])")
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16}(?![A-Za-z0-9])")
-USER_INFO = re.compile(r"([^\s/@:]{1,256}:[^\s/@]{1,256})@")
+# Up to the last at-sign before the host.
+USER_INFO = re.compile(r"([^\s/@:]*+:[^\s/@]++(?:@[^\s/@\"'<>,;?#]++(?=@))*+)@")
 
 
 def anchors() -> ahocorasick.Automaton:
@@ -60,7 +67,27 @@ def valid_iban(text: str) -> bool:
     return 15 <= len(text) <= 34 and int("".join(str(int(c, 36)) for c in text[4:] + text[:4])) % 97 == 1
 
 
-def _account(text: str, kind: str, at: int, after: int) -> tuple[int, int] | None:
+def _value(text: str, after: int, worded: int) -> tuple[int, int] | None:
+    """The whole value that follows the name ending at ``after``.
+
+    Values without quotes that start before ``worded`` are known to have no digit.
+    """
+    if not (link := LINK.match(text, after)):
+        return None
+    if found := QUOTED.match(text, link.end()):
+        start, end = found.span(2)
+    elif link.end() < worded:
+        return None
+    elif found := DIGIT_GROUPS.match(text, link.end()):
+        start, end = found.span()
+    elif found := BARE.match(text, link.end()):
+        start, end = found.start(1), found.start(1) + len(found[1].rstrip(".,;:)]}>\"'\\"))
+    else:
+        return None
+    return (start, end) if end - start >= MIN_VALUE else None
+
+
+def _account(text: str, kind: str, at: int, after: int, worded: int) -> tuple[int, int] | None:
     """The account name or secret that an anchor announces."""
     if kind == "scheme":
         found = USER_INFO.match(text, after)
@@ -68,10 +95,12 @@ def _account(text: str, kind: str, at: int, after: int) -> tuple[int, int] | Non
     if kind == "key":
         found = ACCESS_KEY.match(text, at)
         return found and found.span()
-    if (found := IBAN.match(text, after)) and valid_iban(found[1]):
-        return found.span(1)
-    found = VALUE.match(text, after)
-    return found.span(1) if found and DIGITS.search(found[1]) else None
+    if found := IBAN.match(text, after):
+        if valid_iban(found[1]):
+            return found.span(1)
+        if text[at:after].lower() == "iban":
+            return None
+    return _value(text, after, worded)
 
 
 def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, int, int]]:
@@ -83,6 +112,7 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
     """
     found: dict[str, list[tuple[int, int]]] = {kind: [] for kind in KINDS}
     past = dict.fromkeys(KINDS, 0)  # where the next span of a kind may start
+    worded = 0
     for last, (kind, length) in automaton.iter(text):
         at, after = last - length + 1, last + 1
         if kind == "digit":
@@ -112,9 +142,12 @@ def find_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[str, i
                 if 9 <= len(re.sub("[^0-9]", "", number[0])) <= 15:
                     found["phone"].append(number.span())
                 past["phone"] = number.end()
-        elif at >= past["account"] and (span := _account(text, kind, at, after)):
-            found["account"].append(span)
-            past["account"] = span[1]
+        elif at >= past["account"] and (span := _account(text, kind, at, after, worded)):
+            if kind == "cue" and not DIGITS.search(text, *span):
+                worded = span[1]
+            else:
+                found["account"].append(span)
+                past["account"] = span[1]
     return [(kind, *span) for kind in KINDS for span in found[kind]]
 
 
