@@ -1,10 +1,9 @@
-"""Near-duplicate documents: an n-gram Jaccard join through a MinHash LSH forest.
+"""Near-duplicate documents: an n-gram Jaccard join through MinHash bands.
 
 A text is the set of its five-word shingles; two texts are linked if their
-sets have a Jaccard similarity of at least the threshold.  The forest holds
-MinHash signatures in several prefix tries.  Sorted by signature, similar
-texts share long prefixes; the prefix that must match is shortened until a
-pair at the threshold meets in some trie with the target probability.
+sets have a Jaccard similarity of at least the threshold.  Texts meet if all
+MinHash values of one band agree.  All bands have one length, the longest with
+which a pair at the threshold meets in some band with the target probability.
 
 Texts that meet are verified exactly.  Equal sets are joined first and count
 as one, so copies cost nothing further.  No pairs are ever written out: sets
