@@ -2,8 +2,12 @@
 
 What makes a line boilerplate is not how often it occurs but on how many
 sites.  A HyperLogLog sketch per line counts them approximately in one
-aggregation; only lines whose estimate lies near the threshold are counted
+aggregation; only lines whose estimate reaches the threshold are counted
 exactly.  A line that one site repeats a million times costs one sketch.
+
+A page that was copied to many sites is no boilerplate.  Pages with widespread
+lines are therefore grouped into near duplicates, and each group counts as one
+page on one site.
 """
 
 from __future__ import annotations
@@ -11,12 +15,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerclean.llm.near_duplicates import duplicate_classes
 from ledgerclean.llm.tables import spare_name, written
 
 MIN_SITES = 5
-# A document that is mostly made of shared lines is a copy, not a page with
-# boilerplate around its text; it stays whole for duplicate removal to judge.
-MAX_SHARE = 0.5
 SKETCH_BITS = 10  # 1,024 registers: a standard error of 3.3 %
 MARGIN = 0.1      # three standard errors
 
@@ -25,55 +27,70 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
-def boilerplate_lines(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Hashes of the lines found on ``min_sites`` sources or more.
+def widespread_lines(documents: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines found on about ``min_sites`` sources or more, copied pages included.
+
+    Lines without a visible character are left out.  Documents with a null
+    source do not count as a site.
+    """
+    return (documents
+            .where(F.col("source").isNotNull())
+            .select("source", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
+            .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+            .groupBy(F.xxhash64("line").alias("line_hash"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("source").cast("string"), SKETCH_BITS)).alias("sites"))
+            .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1)
+            .select("line_hash"))
+
+
+def boilerplate_lines(documents: DataFrame, holders: DataFrame, min_sites: int) -> DataFrame:
+    """Hashes of the lines on ``min_sites`` sources or more, a group of copies counted once.
 
-    Lines without a visible character are never boilerplate.  Documents with a
-    null source do not count as a site.
+    ``holders`` has ``page``, ``source`` and ``line_hash`` of every widespread
+    line; ``page`` is the hash of ``doc_id`` and ``text``.
     """
-    found = (documents
-             .where(F.col("source").isNotNull())
-             .select("source", F.explode(F.array_distinct(_lines(F.col("text")))).alias("line"))
-             .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-             .select(F.xxhash64("line").alias("line_hash"), F.col("source").cast("string").alias("source")))
-    spread = written(
-        found.groupBy("line_hash")
-        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
-        .where(F.col("sites") >= min_sites * (1 - MARGIN) - 1), "line-spread")
-    sure = F.col("sites") > min_sites * (1 + MARGIN) + 1
-    exact = (found.join(spread.where(~sure), "line_hash", "left_semi")
-             .distinct()
-             .groupBy("line_hash").count()
-             .where(F.col("count") >= min_sites))
-    return spread.where(sure).select("line_hash").union(exact.select("line_hash"))
-
-
-def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES,
-                       max_share: float = MAX_SHARE) -> DataFrame:
+    pages = documents.select(_page().alias("doc_id"), "text").join(
+        holders.where(F.col("source").isNotNull()).select(F.col("page").alias("doc_id")).distinct(),
+        "doc_id", "left_semi")
+    copies = duplicate_classes(written(pages, "pages")).select(
+        F.col("doc_id").alias("page"), F.col("class_id").alias("copies")).distinct()
+    return (holders.where(F.col("source").isNotNull())
+            .join(copies, "page")
+            .groupBy("line_hash", "copies").agg(F.min("source").alias("source"))
+            .select("line_hash", "source").distinct()
+            .groupBy("line_hash").count()
+            .where(F.col("count") >= min_sites)
+            .select("line_hash"))
+
+
+def _page() -> Column:
+    return F.xxhash64(F.col("doc_id"), F.col("text"))
+
+
+def remove_boilerplate(documents: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """All documents, without the lines that ``min_sites`` sources share.
 
-    Keeps every row and column, changes ``text`` and adds
-    ``n_removed_lines``, in place of a column of that name if there is one.  Documents in which such lines
-    hold more than ``max_share`` of the characters stay as they are, and so do
-    null texts.
+    Keeps every row and column, changes ``text`` and adds ``n_removed_lines``,
+    in place of a column of that name if there is one.  A document of nothing
+    but such lines becomes empty; null texts stay null.
     """
     key, marked = spare_name(documents, "text_key"), spare_name(documents, "marked_lines")
-    text_key = F.xxhash64(F.col("doc_id"), F.col("text"))
-    boilerplate = written(boilerplate_lines(documents, min_sites), "boilerplate")
-    marks = (documents
-             .select(text_key.alias(key),
-                     F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))))
-                     .alias("line_hash"))
-             .join(boilerplate, "line_hash", "left_semi")
-             .groupBy(key).agg(F.collect_set("line_hash").alias(marked)))
+    widespread = written(widespread_lines(documents, min_sites), "widespread")
+    holders = written(
+        documents
+        .select(_page().alias("page"), F.col("source").cast("string").alias("source"),
+                F.explode(F.array_distinct(F.transform(_lines(F.col("text")), lambda line: F.xxhash64(line))))
+                .alias("line_hash"))
+        .join(widespread, "line_hash", "left_semi"), "holders")
+    boilerplate = written(boilerplate_lines(documents, holders, min_sites), "boilerplate")
+    marks = (holders.join(boilerplate, "line_hash", "left_semi")
+             .groupBy(F.col("page").alias(key)).agg(F.collect_set("line_hash").alias(marked)))
 
     lines = _lines(F.col("text"))
     kept = F.filter(lines, lambda line: ~F.array_contains(F.col(marked), F.xxhash64(line)))
-    shorter = F.array_join(kept, "\n")
-    changes = (F.col(marked).isNotNull()
-               & (F.length(shorter) >= (1 - max_share) * F.length("text")))
-    columns = [F.when(changes, shorter).otherwise(F.col("text")).alias(name) if name == "text"
+    changes = F.col(marked).isNotNull()
+    columns = [F.when(changes, F.array_join(kept, "\n")).otherwise(F.col("text")).alias(name) if name == "text"
                else F.col(name) for name in documents.columns if name != "n_removed_lines"]
     removed = F.when(changes, F.size(lines) - F.size(kept)).otherwise(0)
-    return (documents.withColumn(key, text_key).join(marks, key, "left")
+    return (documents.withColumn(key, _page()).join(marks, key, "left")
             .select(*columns, removed.cast("long").alias("n_removed_lines")))
