@@ -14,6 +14,9 @@ and aggregates, and Python tasks see bounded slices of text.
 * ``language_model``  -- log-probabilities from a smoothed n-gram automaton.
 * ``languages``       -- language identification with letter n-gram profiles.
 * ``fingerprints``    -- hash trees that test equality and locate edits.
+* ``neighbours``      -- nearest vectors along shifted space-filling curves.
+* ``divergence``      -- how the sources of a language differ in vocabulary.
+* ``ranked_search``   -- the documents that match each query text best, exactly.
 * ``queries``         -- one function of ``(spark, data_dir)`` for each operator.
 """
 

@@ -1,7 +1,9 @@
 """One job per operator, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds the Parquet table ``documents`` with ``doc_id``, ``text``,
-``lang`` and ``source``.  Every job works on the whole table.
+``lang`` and ``source``; ``nearest_vectors`` reads ``embeddings`` with ``vec_id``
+and ``embedding``, and ``ranked_benchmark_documents`` also ``benchmark`` with
+``item_id`` and ``text``.  Every job works on the whole table.
 """
 
 from __future__ import annotations
@@ -9,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerclean.llm import (fingerprints, language_model, languages, lines, mixing,
-                             near_duplicates, packing, personal_data, quality, token_counts)
+from ledgerclean.llm import (divergence, fingerprints, language_model, languages, lines, mixing,
+                             near_duplicates, neighbours, packing, personal_data, quality,
+                             ranked_search, token_counts)
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 
@@ -92,3 +95,20 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, repetition and compression of every document, and whether it is kept."""
     return quality.quality_metrics(_documents(spark, data_dir))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_vectors(
+        spark.read.parquet(f"{data_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and by which terms."""
+    return divergence.source_divergence(_documents(spark, data_dir))
+
+
+def ranked_benchmark_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(
+        _documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -52,6 +52,24 @@ def split_words(column: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words, offsets
 
 
+def term_column(column: pa.Array, digits: bool) -> pa.Array:
+    """The texts with A-Z in lower case and a space for every character that ends a term.
+
+    Terms are made of ASCII letters, all characters beyond ASCII and, if asked
+    for, ASCII digits.
+    """
+    column = pc.fill_null(column.cast(pa.string()), "")
+    _, offsets, data = column.buffers()
+    if len(column) == 0 or data is None:
+        return column
+    ends = np.frombuffer(offsets, np.int32)[column.offset:column.offset + len(column) + 1]
+    kept = bytes(code if code > 127 or chr(code).isalpha() or digits and chr(code).isdigit() else 32
+                 for code in range(256))
+    table = kept.lower()
+    text = bytes(memoryview(data)[ends[0]:ends[-1]]).translate(table)
+    return pa.StringArray.from_buffers(len(column), pa.py_buffer(ends - ends[0]), pa.py_buffer(text))
+
+
 def word_codes(column: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
     """Words as positions in an array of distinct words, that array, and row offsets."""
     words, offsets = split_words(column)
