@@ -37,8 +37,11 @@ COUNT_BYTES = 8 << 20
 TREE_ELEMENTS = 1 << 20
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """``lang``, ``source``, ``term``, its occurrences ``n`` and the documents ``docs`` holding it."""
+def slice_counts(documents: DataFrame) -> DataFrame:
+    """``lang``, ``source``, ``term``, its occurrences ``n`` and the documents ``docs`` holding it.
+
+    Counts cover a slice of the documents at a time, so terms recur.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, max_bytes=COUNT_BYTES):
             codes, dictionary, offsets = word_codes(term_column(batch.column("text"), digits=False))
@@ -60,8 +63,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
                  pa.array(np.diff(np.append(first, len(held))))], ["lang", "source", "term", "n", "docs"])
 
     return (documents.select("lang", "source", "text")
-            .mapInArrow(count, "lang string, source string, term string, n long, docs long")
-            .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+            .mapInArrow(count, "lang string, source string, term string, n long, docs long"))
 
 
 def _share(n: Column | int, total: Column, terms: Column) -> Column:
@@ -179,10 +181,11 @@ def source_divergence(documents: DataFrame, min_documents: int = MIN_DOCUMENTS,
     """
     named = documents.select(*[F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
                                for name in ("lang", "source")], "text")
-    counts = written(term_counts(named), "term-counts")
-    kept = written(counts.groupBy("lang", "term")
+    kept = written(slice_counts(named)
+                   .groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+                   .groupBy("lang", "term")
                    .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"),
-                        F.array_sort(F.collect_list(F.struct("source", "n"))).alias("held"))
+                        F.collect_list(F.struct("source", "n")).alias("held"))
                    .where(F.col("docs") >= min_documents).drop("docs"), "kept-terms")
     languages = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))
     single = kept.select("lang", "term", F.col("n").alias("lang_n"), F.inline("held"))
