@@ -6,8 +6,10 @@ digits, and documents must be exactly ten characters.
 
 Candidate pairs come from an equi self-join on ``(kind, key)`` -- never a
 join on an OR of conditions, which would plan a nested loop.  A key shared
-by n customers yields n(n-1)/2 pairs by definition; adaptive execution
-splits such a skewed key across tasks on both sides of the join.
+by n customers yields n(n-1)/2 pairs by definition.  Its holders are dealt
+into blocks, and each pair of blocks is joined on its own, so no task has to
+make all pairs of a common key.  Where only the number of pairs is asked for,
+it follows from the sizes of groups and no pair is made.
 """
 
 from __future__ import annotations
@@ -31,7 +33,8 @@ PROBABLE_SCORE = 70
 CLASS_EXACT = "DUPLICADO EXACTO"
 CLASS_PROBABLE = "DUPLICADO PROBABLE"
 CLASS_MANUAL = "REVISIÓN MANUAL"
-LIKELY_CLASSES = [CLASS_EXACT, CLASS_PROBABLE]
+
+PAIR_BLOCK = 1000  # holders of a key in a block: a block pair makes up to a million pairs
 
 
 def _bad_email(email: Column) -> Column:
@@ -97,30 +100,75 @@ def review_keys(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_candidate_pairs(raw_customers: DataFrame) -> DataFrame:
+def _held_keys(keys: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer and non-NULL document, email or phone key."""
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")) for kind, key in
+                      (("document", "doc_key"), ("email", "email_key"), ("phone", "phone_key"))])
+    return keys.select("customer_id", *columns, F.inline(kinds)).where(F.col("key").isNotNull())
+
+
+def duplicate_candidate_pairs(raw_customers: DataFrame, block_size: int = PAIR_BLOCK) -> DataFrame:
     """Pairs ``a < b`` sharing a review key of the same kind (not transitive)."""
-    keys = review_keys(raw_customers)
-    kinds = F.array(
-        F.struct(F.lit("document").alias("kind"), F.col("doc_key").alias("key")),
-        F.struct(F.lit("email").alias("kind"), F.col("email_key").alias("key")),
-        F.struct(F.lit("phone").alias("kind"), F.col("phone_key").alias("key")))
-    stacked = (keys.select("customer_id", F.inline(kinds))
-               .where(F.col("key").isNotNull()))
-    a = stacked.select(F.col("customer_id").alias("customer_id_a"), "kind", "key")
-    b = stacked.select(F.col("customer_id").alias("customer_id_b"), "kind", "key")
-    pairs = (a.join(b, ["kind", "key"])
-             .where(F.col("customer_id_a") < F.col("customer_id_b"))
-             .groupBy("customer_id_a", "customer_id_b")
-             .agg(F.bool_or(F.col("kind") == "document").alias("match_document"),
-                  F.bool_or(F.col("kind") == "email").alias("match_email"),
-                  F.bool_or(F.col("kind") == "phone").alias("match_phone")))
-    names = raw_customers.select(
-        "customer_id", T.full_name("first_name", "last_name").alias("name"))
-    na = names.select(F.col("customer_id").alias("customer_id_a"), F.col("name").alias("name_a"))
-    nb = names.select(F.col("customer_id").alias("customer_id_b"), F.col("name").alias("name_b"))
-    return (pairs.join(na, "customer_id_a").join(nb, "customer_id_b")
-            .select("customer_id_a", "customer_id_b", "name_a", "name_b",
-                    "match_document", "match_email", "match_phone"))
+    names = raw_customers.select("customer_id", T.full_name("first_name", "last_name").alias("name"))
+    held = _held_keys(review_keys(raw_customers).join(names, "customer_id"), "name")
+    shared = (held.groupBy("kind", "key").agg(F.count("*").alias("holders")).where("holders > 1")
+              .select("kind", "key", F.ceil(F.col("holders") / block_size).alias("blocks")))
+    dealt = held.join(shared, ["kind", "key"]).withColumn("block", F.pmod(F.xxhash64("customer_id"), "blocks"))
+
+    def side(name: str, first: Column, last: Column, pair: list[str]) -> DataFrame:
+        other = F.explode(F.sequence(first, last)).alias(pair[1])
+        return dealt.select("kind", "key", F.col("block").alias(pair[0]), other,
+                            F.struct("customer_id", "name").alias(name))
+
+    # Every block meets itself and each later block once.
+    one = side("one", F.col("block"), F.col("blocks") - 1, ["low", "high"])
+    two = side("two", F.lit(0).cast("long"), F.col("block"), ["high", "low"])
+    apart = (F.col("low") < F.col("high")) | (F.col("one.customer_id") < F.col("two.customer_id"))
+    return (one.join(two, ["kind", "key", "low", "high"]).where(apart)
+            .select("kind", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
+            .groupBy(F.col("a.customer_id").alias("customer_id_a"), F.col("b.customer_id").alias("customer_id_b"),
+                     F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
+            .agg(*[F.bool_or(F.col("kind") == kind).alias(f"match_{kind}")
+                   for kind in ("document", "email", "phone")]))
+
+
+def likely_pair_count(raw_customers: DataFrame) -> DataFrame:
+    """One row: how many candidate pairs are exact or probable duplicates.
+
+    A pair is likely if it shares a document, or an email and also a phone or
+    three positions of the names' Soundex codes.  Customers that agree in some
+    keys form groups, and a group of n holds n(n-1)/2 pairs.  Adding and
+    subtracting the groups of all combinations counts each likely pair once.
+    """
+    code = T.soundex_code("name_key")
+    sounds = [f"sound_{place}" for place in range(1, 5)]
+    keys = review_keys(raw_customers).select(
+        "doc_key", "email_key", "phone_key",
+        *[F.when(F.length(code) > 0, F.substring(code, place, 1)).alias(name)
+          for place, name in enumerate(sounds, 1)])
+
+    # Pairs that agree in three positions or more: all four are in every triple.
+    similar = [([name for name in sounds if name != left_out], 1) for left_out in sounds] + [(sounds, -3)]
+    both = [(["phone_key"], 1)] + similar + [(["phone_key", *names], -sign) for names, sign in similar]
+    signs = {("doc_key",): 1}
+    for names, sign in both:
+        signs[("email_key", *names)] = sign
+        signs[("doc_key", "email_key", *names)] = -sign
+    columns = keys.columns
+    counted = keys.groupingSets([[F.col(name) for name in names] for names in signs],
+                                *[F.col(name) for name in columns]).agg(
+        F.count("*").alias("n"), F.grouping_id().alias("left_out"))
+
+    total = F.lit(0)
+    for names, sign in signs.items():
+        left_out = sum(1 << place for place, name in enumerate(reversed(columns)) if name not in names)
+        filled = [F.col(name).isNotNull() for name in names]
+        known = filled[0]
+        for other in filled[1:]:
+            known = known & other
+        total = F.when((F.col("left_out") == left_out) & known, sign).otherwise(total)
+    pairs = F.expr("n * (n - 1) div 2")
+    return counted.agg(F.coalesce(F.sum(total * pairs), F.lit(0)).cast("long").alias("likely_duplicate_pairs"))
 
 
 def name_similarity(pairs: DataFrame) -> DataFrame:
@@ -156,17 +204,16 @@ def duplicate_review_queue(scored: DataFrame) -> DataFrame:
             .orderBy("position"))
 
 
-def quality_indicators(raw_customers: DataFrame, flagged: DataFrame,
-                       scored: DataFrame, error_log: DataFrame) -> DataFrame:
-    """One row of source quality indicators."""
-    ids = (scored.select(F.col("customer_id_a").alias("id"))
-           .unionByName(scored.select(F.col("customer_id_b").alias("id"))).distinct())
+def quality_indicators(raw_customers: DataFrame, flagged: DataFrame, error_log: DataFrame) -> DataFrame:
+    """One row of source quality indicators; pairs are counted without being made."""
+    held = _held_keys(review_keys(raw_customers))
+    shared = held.groupBy("kind", "key").agg(F.count("*").alias("holders")).where("holders > 1")
     parts = [
         raw_customers.agg(F.count(F.lit(1)).alias("customers")),
         flagged.agg(F.count(F.lit(1)).alias("flagged_customers")),
-        scored.agg(F.count_if(F.col("class").isin(LIKELY_CLASSES))
-                   .alias("likely_duplicate_pairs")),
-        ids.agg(F.count(F.lit(1)).alias("customers_in_pairs")),
+        likely_pair_count(raw_customers),
+        held.join(shared, ["kind", "key"], "left_semi")
+            .agg(F.count_distinct("customer_id").alias("customers_in_pairs")),
         error_log.agg(F.count(F.lit(1)).alias("ingest_errors")),
     ]
     return scalars(raw_customers.sparkSession, parts)

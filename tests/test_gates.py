@@ -96,7 +96,7 @@ def test_duplicate_scores_and_indicators(spark):
         (1, 2, 4, 120, profile.CLASS_EXACT), (1, 3, 4, 110, profile.CLASS_PROBABLE),
         (1, 4, 0, 40, profile.CLASS_MANUAL), (3, 4, 0, 40, profile.CLASS_MANUAL)}
     errors = spark.range(3)
-    found = profile.quality_indicators(raw, profile.flagged_customers(raw), scored, errors).first()
+    found = profile.quality_indicators(raw, profile.flagged_customers(raw), errors).first()
     assert tuple(found) == (4, 4, 2, 4, 3)
 
 

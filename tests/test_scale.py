@@ -86,3 +86,24 @@ def test_hot_key_pairs_are_all_there(spark):
     pairs = profile.duplicate_candidate_pairs(raw)
     hot = pairs.where("match_phone").count()
     assert hot == 100 * 99 // 2
+
+
+def test_common_keys_are_paired_in_blocks(spark):
+    raw = hot_customers(spark)
+    whole = {tuple(row) for row in profile.duplicate_candidate_pairs(raw).collect()}
+    assert {tuple(row) for row in profile.duplicate_candidate_pairs(raw, block_size=7).collect()} == whole
+
+
+def test_likely_pairs_are_counted_without_being_made(spark):
+    """Made-up customers that agree in every combination of keys and sounds."""
+    names = ["Robert", "Rupert", "Robart", "Rubin", "", "Ana", "Ane", "Anton", None, "Bobert"]
+    rows = [(at, [None, "171", "172"][at % 3 if at % 5 else 0], names[at * 7 % 10], None,
+             [None, "a@x.test", "b@x.test"][at // 3 % 3], [None, "0991234567", "0997654321"][at // 9 % 3])
+            for at in range(240)]
+    raw = spark.createDataFrame(
+        rows, "customer_id long, document string, first_name string, last_name string, email string, phone string")
+    scored = profile.score_duplicate_pairs(profile.duplicate_candidate_pairs(raw))
+    likely = scored.where(F.col("class") != profile.CLASS_MANUAL).count()
+    counted = profile.likely_pair_count(raw)
+    assert likely > 1000 and counted.first()[0] == likely
+    assert "Join" not in physical_plan(counted)
