@@ -1,73 +1,33 @@
 """JSON helpers for batch payloads.
 
-Spark's JSON readers stop after the first value (``{"a":1} junk`` parses)
-and ``try_parse_json`` rejects legal leading white space and repeated keys,
-so neither can tell whether a payload is well-formed.  ``json_root_kind`` is
-a small Arrow-batched helper around the standard library's strict parser;
-the records themselves are then split by Spark's native ``from_json``.
+Spark's JSON functions stop after the first value, so ``{"a":1} junk`` parses.
+``json_root_kind`` therefore reads each text inside a larger document whose last
+field must be reached.
 """
 
 from __future__ import annotations
 
-import json
-import json.scanner
-import sys
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
-
-
-# Ship this module's helpers with the UDF itself, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _no_constants(token: str) -> None:
-    raise ValueError(f"not JSON: {token}")
-
 
-def _deep_value(text: str, options: dict) -> object:
-    """Parse JSON that is nested too deeply for the compiled parser."""
-    decoder = json.JSONDecoder(**options)
-    decoder.parse_object, decoder.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
-    decoder.scan_once = json.scanner.py_make_scanner(decoder)
-    limit = sys.getrecursionlimit()
-    sys.setrecursionlimit(limit + 3 * len(text))
-    try:
-        return decoder.decode(text)
-    except ValueError:
-        return None
-    finally:
-        sys.setrecursionlimit(limit)
+# A text is read whole, however deep its values or long its numbers.
+UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+STRICT = UNLIMITED | {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _root_kind(text: str | None) -> str | None:
-    if text is None:
-        return None
-    # Numbers stay text: their length has no limit.
-    options = {"parse_constant": _no_constants, "parse_int": str, "parse_float": str}
-    try:
-        value = json.loads(text, **options)
-    except RecursionError:
-        value = _deep_value(text, options)
-    except ValueError:
-        return None
-    if isinstance(value, dict):
-        return "object"
-    if isinstance(value, list):
-        return "array"
-    return None
+def json_root_kind(text: Column) -> Column:
+    """``object`` or ``array`` for a well-formed JSON document (RFC 8259).
 
+    NULL for anything else: NULL, empty, truncated, trailing text, scalars.
+    """
+    def surrounded(before: str, after: str) -> Column:
+        whole = F.concat(F.lit('{"v":' + before), text, F.lit(after + ',"end":1}'))
+        return F.coalesce(F.from_json(whole, "end int", STRICT)["end"] == 1, F.lit(False))
 
-@pandas_udf(StringType())
-def json_root_kind(payloads: pd.Series) -> pd.Series:
-    """``object`` or ``array`` for a well-formed JSON document (RFC 8259),
-    NULL for anything else: NULL, empty, truncated, trailing text, scalars."""
-    return payloads.map(_root_kind)
+    # Text that adds fields to the object breaks the array, and the other way round.
+    complete = surrounded("", "") & surrounded("[", "]")
+    first = F.regexp_extract(text, r"^[ \t\n\r]*([\[{])", 1)
+    return F.when(complete & (first == "{"), "object").when(complete & (first == "["), "array")
 
 
 def integer_from_text(text: Column) -> Column:

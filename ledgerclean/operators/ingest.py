@@ -4,9 +4,11 @@ A batch file is one JSON object with the arrays ``clientes``,
 ``productos``, ``facturas`` and ``detalles``.  The pipeline:
 
 1. ``batch_facts`` -- validity (strict RFC 8259), root kind and array sizes.
+   A batch too large for one row comes as JSON Lines instead, one record per
+   line (``json_line_records``, ``json_line_facts``).
 2. ``*_records``   -- each array split into typed, renamed records; ids may
    be JSON integers or integer strings, money is rounded half away from
-   zero to cents.  Every file is one row, so files parse in parallel.
+   zero to cents.  Files, or the lines of a large file, parse in parallel.
 3. Gates: key/required-field constraints, record-count minimums, foreign
    keys, non-negative amounts.
 4. ``decide_batches`` -- the outcome of every batch as if files were applied
@@ -29,7 +31,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclean.functions.json import integer_from_text, json_root_kind, money_from_text
+from ledgerclean.functions.json import UNLIMITED, integer_from_text, json_root_kind, money_from_text
 from ledgerclean.operators.positions import rank_in_groups, running_max_before
 from ledgerclean.schemas import BATCH_ARRAYS, MONEY
 from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
@@ -46,8 +48,6 @@ CONSTRAINT_CHECKS = ["repeated_key", "required_null", "negative_amount",
 ENTITY_ID = {"customer": "customer_id", "product": "product_id",
              "invoice": "invoice_id", "line": "line_id"}
 
-# A file is read whole, however deep its values or long its numbers.
-UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
 _ARRAYS_SCHEMA = "struct<" + ",".join(f"{a}:array<string>" for a in BATCH_ARRAYS) + ">"
 
 # Foreign keys: (child entity, reference column, parent entity, failure code).
@@ -72,16 +72,61 @@ MONEY_COLUMNS = {"customer": [], "product": ["price"],
                  "line": ["unit_price", "discount", "line_total"]}
 
 
+COUNT_COLUMNS = ["customers_read", "products_read", "invoices_read", "lines_read"]
+
+
 def batch_facts(payloads: DataFrame) -> DataFrame:
     """One row per batch file: validity, root kind, the arrays as raw element
-    text, and the number of elements in each array (0 when missing)."""
+    text, the number of elements in each array (0 when missing), and the hash
+    and head of the payload for the logs."""
     kind = json_root_kind(F.col("payload"))
-    arrays = F.when(kind == "object", F.from_json("payload", _ARRAYS_SCHEMA, UNLIMITED))
-    facts = payloads.select("*", kind.alias("root_kind"), arrays.alias("arrays"))
-    names = ["customers_read", "products_read", "invoices_read", "lines_read"]
+    arrays = F.when(F.col("root_kind") == "object", F.from_json("payload", _ARRAYS_SCHEMA, UNLIMITED))
+    facts = payloads.withColumn("root_kind", kind).withColumn("arrays", arrays)
     sizes = [F.coalesce(F.size(F.col(f"arrays.{a}")), F.lit(0)).cast("long").alias(n)
-             for a, n in zip(BATCH_ARRAYS, names)]
-    return facts.select("*", F.col("root_kind").isNotNull().alias("is_valid"), *sizes)
+             for a, n in zip(BATCH_ARRAYS, COUNT_COLUMNS)]
+    return facts.select(*[c for c in facts.columns if c != "payload"],
+                        F.col("root_kind").isNotNull().alias("is_valid"), *sizes,
+                        F.sha2("payload", 256).alias("sha256"),
+                        F.substring("payload", 1, PAYLOAD_HEAD).alias("payload_head"))
+
+
+def json_line_records(lines: DataFrame) -> DataFrame:
+    """One row per line of the JSON Lines files in ``lines`` (``batch_id``, ``value``).
+
+    A line is an object with one field: the name of an array, holding one of
+    its records.  ``array`` is NULL for fields with another name, and
+    ``is_valid`` tells whether the line is one well-formed object.
+    """
+    valid = F.coalesce(json_root_kind(F.col("value")) == "object", F.lit(False))
+    fields = "struct<" + ",".join(f"{name}:string" for name in BATCH_ARRAYS) + ">"
+    name = F.get(F.json_object_keys("value"), 0)
+    parsed = lines.select(
+        "batch_id", "value", valid.alias("is_valid"), F.when(valid & name.isin(*BATCH_ARRAYS), name).alias("array"),
+        F.from_json("value", fields, UNLIMITED).alias("held"))
+    return parsed.select("batch_id", "value", "is_valid", "array",
+                         F.coalesce(*[F.col(f"held.{name}") for name in BATCH_ARRAYS]).alias("element"))
+
+
+def json_line_facts(files: DataFrame, records: DataFrame) -> DataFrame:
+    """What ``batch_facts`` gives, for files that came as JSON Lines.
+
+    ``files`` has one row per batch.  One bad line makes its file invalid; a
+    file without lines is valid and holds nothing.  As lines may come in any
+    order, the hash covers them as a set with repeats, and the head is that of
+    the smallest line.
+    """
+    counts = [F.count_if(F.col("array") == name).alias(column)
+              for name, column in zip(BATCH_ARRAYS, COUNT_COLUMNS)]
+    content = F.concat_ws(" ", F.count("*").cast("string"), *[
+        F.sum(F.conv(F.substring(F.sha2("value", 256), at, 15), 16, 10).cast("decimal(38,0)")).cast("string")
+        for at in (1, 16, 31, 46)])
+    found = records.groupBy("batch_id").agg(
+        F.bool_and("is_valid").alias("is_valid"), *counts, F.sha2(content, 256).alias("sha256"),
+        F.min(F.substring("value", 1, PAYLOAD_HEAD)).alias("payload_head"))
+    filled = files.join(found, "batch_id", "left").na.fill(0, COUNT_COLUMNS).na.fill(True, ["is_valid"])
+    return (filled.withColumn("root_kind", F.when(F.col("is_valid"), "object"))
+            .withColumn("sha256", F.coalesce("sha256", F.sha2(F.lit(""), 256)))
+            .withColumn("payload_head", F.coalesce("payload_head", F.lit(""))))
 
 
 def json_validity_check(payloads: DataFrame) -> DataFrame:
@@ -90,14 +135,19 @@ def json_validity_check(payloads: DataFrame) -> DataFrame:
                            .alias("is_valid"))
 
 
-def _records(facts: DataFrame, array: str) -> DataFrame:
-    keys = BATCH_ARRAYS[array]
-    schema = "struct<" + ",".join(f"`{k}`:string" for k in keys) + ">"
-    exploded = (facts.where(F.col("root_kind") == "object")
-                .select("batch_id", F.posexplode(F.col(f"arrays.{array}"))
-                        .alias("record_index", "__raw")))
-    return exploded.select("batch_id", F.col("record_index").cast("int"),
-                           F.from_json("__raw", schema, UNLIMITED).alias("r"))
+def _records(files: DataFrame, array: str) -> DataFrame:
+    """The parsed records of one array, from ``batch_facts`` or ``json_line_records``.
+
+    Lines have no order, so their ``record_index`` is NULL.
+    """
+    schema = "struct<" + ",".join(f"`{k}`:string" for k in BATCH_ARRAYS[array]) + ">"
+    if "element" in files.columns:
+        elements = files.where(F.col("array") == array).select(
+            "batch_id", F.lit(None).cast("int").alias("record_index"), "element")
+    else:
+        elements = files.where(F.col("root_kind") == "object").select(
+            "batch_id", F.posexplode(F.col(f"arrays.{array}")).alias("record_index", "element"))
+    return elements.select("batch_id", "record_index", F.from_json("element", schema, UNLIMITED).alias("r"))
 
 
 def _raw(key: str) -> Column:
@@ -178,6 +228,18 @@ def split_batches(payloads: DataFrame, materialize: bool = False) -> BatchRecord
     return BatchRecords(facts.drop("arrays"), *tables)
 
 
+def split_json_lines(files: DataFrame, lines: DataFrame) -> BatchRecords:
+    """Split JSON Lines files into the four record tables; lines are parsed once.
+
+    Records of an invalid file are left out, as it changes nothing.
+    """
+    records = cut_lineage(json_line_records(lines.join(files.select("batch_id"), "batch_id", "left_semi")))
+    facts = cut_lineage(json_line_facts(files, records))
+    usable = records.join(facts.where("is_valid").select("batch_id"), "batch_id", "left_semi")
+    return BatchRecords(facts, *[cut_lineage(f(usable)) for f in
+                                 (customer_records, product_records, invoice_records, line_records)])
+
+
 def _record_flags(recs: BatchRecords) -> DataFrame:
     """``(batch_id, entity, id, required_null, negative, bad_quantity)``."""
     parts = []
@@ -403,9 +465,9 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
     decided = (decided.withColumn("error_code", F.when(F.col("is_valid"), failure))
                .withColumn("state", state))
     loaded_counts = [F.when(F.col("state") == "loaded", F.col(c)).alias(c)
-                     for c in ["customers_read", "products_read", "invoices_read", "lines_read"]]
+                     for c in COUNT_COLUMNS]
     outcomes = decided.select("batch_id", "seq", "file_name", "received_at", "full_refresh",
-                              "payload", "state", "error_code", *loaded_counts)
+                              "sha256", "payload_head", "state", "error_code", *loaded_counts)
     return BatchOutcomes(cut_lineage(outcomes), recs)
 
 
@@ -418,15 +480,14 @@ def apply_source_batches(outcomes: DataFrame) -> DataFrame:
 def ingest_run_log(outcomes: DataFrame) -> DataFrame:
     """One row per loaded file with its content hash and record counts."""
     return outcomes.where(F.col("state") == "loaded").select(
-        "batch_id", "file_name", F.sha2(F.col("payload"), 256).alias("sha256"),
+        "batch_id", "file_name", "sha256",
         "customers_read", "products_read", "invoices_read", "lines_read")
 
 
 def ingest_error_log(outcomes: DataFrame) -> DataFrame:
     """One row per file that parsed but failed, with the head of its payload."""
     return outcomes.where(F.col("state") == "failed").select(
-        "batch_id", "file_name", "error_code",
-        F.substring("payload", 1, PAYLOAD_HEAD).alias("payload_head"))
+        "batch_id", "file_name", "error_code", "payload_head")
 
 
 def merge_batches(decided: BatchOutcomes, tables: dict[str, DataFrame],

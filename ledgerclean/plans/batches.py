@@ -34,15 +34,14 @@ def current_tables(store: SnapshotStore, initial: RawTables) -> dict[str, DataFr
     return {e: store.read_or(RAW_NAMES[e], df) for e, df in start.items()}
 
 
-def apply_batches(store: SnapshotStore, payloads: DataFrame, initial: RawTables,
-                  min_customers: int = ingest.DEFAULT_MIN_CUSTOMERS,
-                  seq: Column | None = None, run_ts: Column | None = None) -> DataFrame:
-    """Apply every file not yet in the ledger; return this call's outcomes."""
+def _pending(store: SnapshotStore, files: DataFrame) -> DataFrame:
     done = store.read_log("batch_outcomes")
-    pending = payloads if done is None else payloads.join(
-        done.select("batch_id"), "batch_id", "left_anti")
+    return files if done is None else files.join(done.select("batch_id"), "batch_id", "left_anti")
+
+
+def _apply(store: SnapshotStore, recs: ingest.BatchRecords, initial: RawTables, min_customers: int,
+           seq: Column | None, run_ts: Column | None) -> DataFrame:
     tables = current_tables(store, initial)
-    recs = ingest.split_batches(pending, materialize=True)
     decided = ingest.decide_batches(recs, tables, min_customers, seq=seq)
     merged = ingest.merge_batches(decided, tables, run_ts)
     new_tables = {RAW_NAMES[e]: df.drop("touched") for e, df in merged.items()}
@@ -55,6 +54,26 @@ def apply_batches(store: SnapshotStore, payloads: DataFrame, initial: RawTables,
     return outcomes.select(*OUTCOME_COLUMNS)
 
 
+def apply_batches(store: SnapshotStore, payloads: DataFrame, initial: RawTables,
+                  min_customers: int = ingest.DEFAULT_MIN_CUSTOMERS,
+                  seq: Column | None = None, run_ts: Column | None = None) -> DataFrame:
+    """Apply every file not yet in the ledger; return this call's outcomes."""
+    recs = ingest.split_batches(_pending(store, payloads), materialize=True)
+    return _apply(store, recs, initial, min_customers, seq, run_ts)
+
+
+def apply_json_lines(store: SnapshotStore, files: DataFrame, lines: DataFrame, initial: RawTables,
+                     min_customers: int = ingest.DEFAULT_MIN_CUSTOMERS,
+                     seq: Column | None = None, run_ts: Column | None = None) -> DataFrame:
+    """``apply_batches`` for files that came as JSON Lines.
+
+    ``files`` names the batches (``batch_id``, ``file_name``, ``received_at``,
+    ``full_refresh``); their records come from ``lines`` (``batch_id``, ``value``).
+    """
+    recs = ingest.split_json_lines(_pending(store, files), lines)
+    return _apply(store, recs, initial, min_customers, seq, run_ts)
+
+
 def merged_raw(store: SnapshotStore, initial: RawTables) -> RawTables:
     """The committed raw tables as a ``RawTables``."""
     t = current_tables(store, initial)

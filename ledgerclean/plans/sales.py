@@ -22,7 +22,7 @@ from ledgerclean.operators import checks, ingest, profile, resolve, rules, stand
 from ledgerclean.operators import load as load_ops
 from ledgerclean.plans import reports
 from ledgerclean.plans.batches import (
-    RAW_NAMES, all_outcomes, apply_batches, entity_tables, merged_raw,
+    RAW_NAMES, all_outcomes, apply_batches, apply_json_lines, entity_tables, merged_raw,
 )
 from ledgerclean.plans.load import (
     LoadPlan, StoredTarget, base_version, committed_counts, input_key, overwritten_values, plan_load,
@@ -35,6 +35,7 @@ from ledgerclean.plans.transform import (
     transform_dataset as run_transform,
 )
 from ledgerclean.session import new_workspace
+from ledgerclean.sources.json_lines import read_json_lines
 from ledgerclean.sources.saved import load_saved, save_result
 from ledgerclean.sources.store import SnapshotStore
 from ledgerclean.sources.tables import read_table
@@ -306,13 +307,13 @@ def quality_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     raw_customers = read_table(spark, data_dir, "raw_customers")
     return profile.quality_indicators(
         raw_customers, profile.flagged_customers(raw_customers),
-        score_duplicate_pairs(spark, data_dir), ingest_error_log(spark, data_dir))
+        ingest.ingest_error_log(_decided(spark, data_dir).outcomes))
 
 
 def source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     return reports.source_summary(raw.customers, raw.products, raw.invoices, raw.lines,
-                                  ingest_error_log(spark, data_dir))
+                                  ingest.ingest_error_log(_decided(spark, data_dir).outcomes))
 
 
 # --- ingest ----------------------------------------------------------------
@@ -427,6 +428,19 @@ def apply_source_batches(spark: SparkSession, data_dir: str,
     return ingest.apply_source_batches(all_outcomes(store))
 
 
+def apply_json_lines_batches(spark: SparkSession, data_dir: str, files: DataFrame, folder: str,
+                             min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                             workspace: str | None = None) -> DataFrame:
+    """Apply the batches ``files``, whose records lie as JSON Lines in ``folder``.
+
+    Batches may be of any size.  Outcomes and tables are those of
+    ``apply_source_batches``.
+    """
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "raw"))
+    apply_json_lines(store, files, read_json_lines(spark, folder), raw_tables(spark, data_dir), min_customers)
+    return ingest.apply_source_batches(all_outcomes(store))
+
+
 def stream_batch_ingest(spark: SparkSession, data_dir: str,
                         min_customers: int = DEFAULT_MIN_CUSTOMERS,
                         workspace: str | None = None) -> DataFrame:

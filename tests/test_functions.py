@@ -101,6 +101,8 @@ def test_soundex_matches_plain_algorithm(spark, name):
     ('{"a": 1, "a": 2}', "object"), ("1", None), ('"s"', None), ("", None), (None, None),
     ("[" * 20_000 + "]" * 20_000, "array"), ("[" * 20_000 + "]" * 19_999, None),
     ('{"n": ' + "7" * 5_000 + "}", "object"),
+    ('{}, "x": {}', None), ('{}, {}', None), ('{}], "v": [{}', None), ('{}, "end": 1', None), ("{'a': 1}", None),
+    ("{}{}", None), ('{"a": "\\ud800"}', "object"), ('{"a": 1,}', None), ("[1 2]", None), ("\t\r\n{}", "object"),
     ('{"a": NaN}', None), ('{"a": 01}', None), ('{"a": [1, 2}', None), ("﻿{}", None),
 ])
 def test_json_root_kind(spark, text, kind):
