@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents the
 stage before it kept.  ``run`` writes every stage's result to the shared
-storage, so a stopped stage restarts from there.
+storage, so a lost executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerclean.llm import lines, mixing, near_duplicates, packing, quality
-from ledgerclean.llm.tables import written
+from ledgerclean.llm.tables import discard, written
 
 
 def _measured(documents: DataFrame, columns: list[str]) -> DataFrame:
@@ -22,17 +22,17 @@ def _measured(documents: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop short, repetitive and incompressible documents."""
+    """Drop short, repetitive and incompressible documents, null texts among them."""
     return quality.keep_good_text(docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove boilerplate lines that many sources share."""
+    """Remove boilerplate lines that many sources share; null texts stay null."""
     return _measured(lines.remove_boilerplate(docs), docs.columns)
 
 
 def near_duplicate_removal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates, and one without words."""
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -57,7 +57,10 @@ STAGES = [
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` of ``data_dir``."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs, last = spark.read.parquet(f"{data_dir}/documents.parquet"), None
     for name, stage in STAGES:
         docs = written(stage(spark, docs, data_dir), name)
+        if last is not None:
+            discard(last)
+        last = docs
     return docs

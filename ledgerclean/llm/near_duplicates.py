@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclean.llm.tables import spare_name, written
+from ledgerclean.llm.tables import discard, in_small_batches, spare_name, written
 from ledgerclean.llm.texts import hash_words, mix, slices, word_codes
 from ledgerclean.operators.components import connected_components
 
@@ -32,6 +32,7 @@ RECALL = 0.999
 TRIES = 32
 LONGEST_PREFIX = 16
 BLOCK_SETS = 1000
+BLOCK_BYTES = 8 << 20
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -179,12 +180,14 @@ def verified_links(members: DataFrame, threshold: float) -> DataFrame:
     ``members`` has ``component``, ``set_id``, ``copies`` and ``shingles``.
     Returns, for each set and block pair, ``set_id``, ``links`` (the copies of
     similar sets) and ``other``, a set in the same class.  Components of more
-    than BLOCK_SETS sets are cut into blocks, which are compared two by two in
-    tasks of their own; smaller ones share tasks.
+    than BLOCK_SETS sets or BLOCK_BYTES are cut into blocks, which are compared
+    two by two in tasks of their own; smaller ones share tasks.
     """
-    sizes = written(members.groupBy("component").agg(F.count("*").alias("size")), "component-sizes")
-    tasks = int((sizes.agg(F.sum("size")).first()[0] or 0) // BLOCK_SETS) + 1
-    blocks = F.ceil(F.col("size") / BLOCK_SETS)
+    sizes = written(members.groupBy("component").agg(
+        F.greatest(F.count("*") / BLOCK_SETS, F.sum(F.octet_length("shingles")) / BLOCK_BYTES).alias("size")),
+        "component-sizes")
+    tasks = int(sizes.agg(F.sum("size")).first()[0] or 0) + 1
+    blocks = F.ceil("size")
     dealt = (members.join(sizes, "component")
              .withColumn("blocks", blocks)
              .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
@@ -220,12 +223,13 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
     links, directly or through others.  Texts without words, null among them,
     equal each other.  Repeated rows count as copies.
     """
+    documents = in_small_batches(documents)
     signed = written(signatures(documents, threshold, recall), "signatures")
     sets = written(signed.groupBy("set_id").agg(
         F.min(F.struct("doc_id", "text_key")).alias("first"), F.count("*").alias("copies"),
         F.any_value("keys").alias("keys")), "shingle-sets")
-    met = (written(meeting_sets(sets), "components")
-           .join(sets.select("set_id", "copies", F.col("first.doc_id").alias("doc_id")), "set_id"))
+    met = written(meeting_sets(sets).join(
+        sets.select("set_id", "copies", F.col("first.doc_id").alias("doc_id")), "set_id"), "components")
     members = written(
         set_contents(documents, met).dropDuplicates(["set_id"])
         .join(met.drop("doc_id"), "set_id"), "members")
@@ -235,22 +239,30 @@ def duplicate_classes(documents: DataFrame, threshold: float = THRESHOLD,
               .join(classes, "set_id")
               .join(links.groupBy("set_id").agg(F.sum("links").alias("links")), "set_id", "left"))
     linked = written(linked, "linked-sets")
+    discard(members, links, met)
     heads = linked.groupBy("class").agg(F.min("first").alias("head"))
     named = written(linked.join(heads, "class").select(
         "set_id", "head", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")), "classes")
+    discard(sets, linked)
     return (signed.select("doc_id", "text_key", "set_id").join(named, "set_id")
             .select("doc_id", "text_key", F.col("head.doc_id").alias("class_id"),
                     F.col("head.text_key").alias("class_key"), "n_links"))
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each class, the one with the smallest ``doc_id``, with all its columns."""
-    kept_id, kept_key, key = (spare_name(documents, name) for name in ("kept_id", "kept_key", "text_key"))
+    """One document of each class, the one with the smallest ``doc_id``, with all its columns.
+
+    A null ``doc_id`` comes first.  Of all texts without words, null among them,
+    one stays, and of repeated rows too.  An empty table stays empty.
+    """
+    keys = [spare_name(documents, name) for name in ("kept_id", "kept_unnamed", "kept_text")]
+    name = F.coalesce(F.col("doc_id"), F.lit(0).cast(documents.schema["doc_id"].dataType))
+    unnamed = F.col("doc_id").isNull()
     kept = written(
         duplicate_classes(documents, threshold)
         .where(F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_key") == F.col("class_key")))
-        .select(F.col("doc_id").alias(kept_id), F.col("text_key").alias(kept_key)).distinct(), "kept")
-    return (documents.withColumn(key, F.xxhash64("text"))
-            .join(kept, F.col("doc_id").eqNullSafe(F.col(kept_id)) & (F.col(key) == F.col(kept_key)),
-                  "left_semi")
-            .dropDuplicates(["doc_id", key]).drop(key))
+        .select(*[value.alias(key) for key, value in zip(keys, (name, unnamed, F.col("text_key")))])
+        .distinct(), "kept")
+    # The join and the removal of repeated rows share their keys, so texts are shuffled once.
+    return (documents.withColumns(dict(zip(keys, (name, unnamed, F.xxhash64("text")))))
+            .join(kept, keys, "left_semi").dropDuplicates(keys).drop(*keys))
