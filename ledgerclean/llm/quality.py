@@ -17,6 +17,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from ledgerclean.llm.tables import in_small_batches
 from ledgerclean.llm.texts import slices, strings, word_codes
 
 # Bytes up to which a band reaches; the lowest share of its size that accepted
@@ -130,15 +131,18 @@ def quality_metrics(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *map(pa.array, columns)], ["doc_id", *names])
 
-    return chosen.mapInArrow(measure, schema)
+    return in_small_batches(chosen).mapInArrow(measure, schema)
 
 
 def keep_good_text(documents: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with all their columns."""
+    """The documents that pass the quality rules, with all their columns.
+
+    Null and empty texts fail them; repeated rows are treated alike.
+    """
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
         for batch in slices(batches):
             yield batch.filter(pa.array([row[-1] for row in _measures(batch, packer)]))
 
-    return documents.mapInArrow(keep, documents.schema)
+    return in_small_batches(documents).mapInArrow(keep, documents.schema)
