@@ -21,8 +21,9 @@ from ledgerclean.llm.texts import slices, strings
 
 DIMENSIONS = 1024
 PART = 1 << 20  # letters profiled at once
+TABLE = 1 << 23  # texts times distinct sequences that are counted in a table
 UNKNOWN = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+WORDS = re.compile(r"[^\W\d_]+")
 
 
 def letter_vector(code_point: int) -> np.ndarray:
@@ -31,11 +32,18 @@ def letter_vector(code_point: int) -> np.ndarray:
     return (signs * 2 - 1).astype(np.int8)
 
 
+def _words(text: str) -> list[str]:
+    """Runs of letters; other numerals, such as fractions, part them."""
+    return [piece for word in WORDS.findall(text.lower())
+            for piece in ([word] if word.isalpha() else
+                          "".join(sign if sign.isalpha() else " " for sign in word).split())]
+
+
 def _parts(texts: list[str]) -> Iterator[tuple[list[int], list[str]]]:
     """Groups of (row, letters), with words parted by one space, of about PART letters."""
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
-        words = LETTERS.findall(text.lower())
+        words = _words(text)
         letters = " ".join(["", *words, ""]) if words else ""
         for start in range(0, max(0, len(letters) - 2), PART):
             part = letters[start:start + PART + 2]  # a sequence may start at each of PART letters
@@ -75,14 +83,24 @@ def profiles(texts: list[str], groups: np.ndarray | None = None) -> np.ndarray:
         present, group = np.unique(groups[np.asarray(rows)], return_inverse=True)
         group = group[part[:-2][inside]]
 
-        distinct, index = _numbered(grams, size ** 3)
-        counts = np.bincount(group * len(distinct) + index, minlength=len(present) * len(distinct))
         letters = np.stack([letter_vector(int(point)) for point in alphabet])
-        vectors = (np.roll(letters, 2, axis=1)[distinct // size // size]
-                   * np.roll(letters, 1, axis=1)[distinct // size % size]
-                   * letters[distinct % size])
-        result[present] += (counts.reshape(len(present), -1).astype(np.float32)
-                            @ vectors.astype(np.float32))
+        placed = [np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1), letters]
+
+        def vectors(sequences: np.ndarray) -> np.ndarray:
+            return (placed[0][sequences // size // size] * placed[1][sequences // size % size]
+                    * placed[2][sequences % size]).astype(np.float32)
+
+        distinct, index = _numbered(grams, size ** 3)
+        if len(present) * len(distinct) <= TABLE and len(distinct) <= TABLE // DIMENSIONS * 4:
+            counts = np.bincount(group * len(distinct) + index, minlength=len(present) * len(distinct))
+            result[present] += counts.reshape(len(present), -1).astype(np.float32) @ vectors(distinct)
+            continue
+        # Short texts and large alphabets hardly repeat a sequence: add them up one by one.
+        for first in range(0, len(grams), 8192):
+            owner = group[first:first + 8192]
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            np.add.at(result, present[owner[starts]],
+                      np.add.reduceat(vectors(grams[first:first + 8192]), starts, axis=0))
     return result
 
 
