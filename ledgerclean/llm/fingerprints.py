@@ -1,15 +1,17 @@
-"""Fingerprints of documents: hash trees over sections, paragraphs and sentences.
+"""Fingerprints of documents: hash trees over sections, paragraphs and short passages.
 
-A leaf is the hash of a sentence or a part of it.  A paragraph (a line), a section (up to a
-blank line) and the text are hashes of their parts' hashes.  Equal roots mean
-equal texts; where roots differ, only differing branches need a closer look,
-which locates edits.
+A leaf is the hash of a passage of about 32 characters.  A paragraph (a line), a
+section (up to a blank line) and the text are hashes of their parts' hashes.
+Equal roots mean equal texts; where roots differ, only differing branches need a
+closer look, which locates edits.
+
+Passages end where the last three characters have a certain hash.  So an edit
+moves only the cuts next to it, in any script and with or without punctuation.
 """
 
 from __future__ import annotations
 
 import hashlib
-import re
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -21,12 +23,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerclean.llm.texts import slices, strings
+from ledgerclean.llm.texts import mix, slices, strings
 
-SECTIONS = re.compile(r"(?<=\n\n)")
-PARAGRAPHS = re.compile(r"[^\n]*\n|[^\n]+")
-# A sentence ends after a full stop and the like, and after 40 characters at most.
-SENTENCES = re.compile(r"[^.!?|\n]{1,40}[.!?|\n]?|[.!?|\n]")
+PASSAGE = 32   # characters of a leaf on average
+LONGEST = 128  # repetitive text may have no cut of its own
 
 
 class Node(NamedTuple):
@@ -46,48 +46,66 @@ def _branch(parts: tuple[Node, ...]) -> Node:
                 sum([part.size for part in parts]), parts)
 
 
+def passage_ends(text: str) -> list[int]:
+    """Where the passages of a text end; a line feed always ends one."""
+    signs = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    if len(signs) == 0:
+        return []
+    breaks = signs == 10
+    last, before = np.zeros_like(signs), np.zeros_like(signs)
+    last[1:] = np.where(breaks[:-1], 0, signs[:-1])  # other paragraphs have no say
+    before[2:] = np.where(breaks[1:-1] | breaks[:-2], 0, signs[:-2])
+    cut = (mix(signs + (last << np.uint64(21)) + (before << np.uint64(42))) % np.uint64(PASSAGE) == 0) | breaks
+    cut[-1] = True
+    ends = np.flatnonzero(cut) + 1
+    starts = np.concatenate([[0], ends[:-1]])
+    if (ends - starts).max() <= LONGEST:
+        return ends.tolist()
+    return [place for start, end in zip(starts.tolist(), ends.tolist())
+            for place in (*range(start + LONGEST, end, LONGEST), end)]
+
+
 def hash_tree(text: str) -> Node:
     """The tree of a text; every text has three levels below its root."""
-    return _branch(tuple([
-        _branch(tuple([_branch(tuple(map(_leaf, SENTENCES.findall(paragraph))))
-                       for paragraph in PARAGRAPHS.findall(section)]))
-        for section in (SECTIONS.split(text) if "\n\n" in text else [text])]))
+    sections, paragraphs, leaves, start = [], [], [], 0
+    for end in passage_ends(text):
+        leaves.append(_leaf(text[start:end]))
+        start = end
+        if text[end - 1] == "\n" or end == len(text):
+            paragraphs.append(_branch(tuple(leaves)))
+            leaves = []
+            if text[max(0, end - 2):end] == "\n\n" or end == len(text):
+                sections.append(_branch(tuple(paragraphs)))
+                paragraphs = []
+    return _branch(tuple(sections))
 
 
 def fingerprint(tree: Node) -> str:
     """The tree as text: the root, then the leaves of each paragraph (8 digits a leaf)."""
-    return f"{tree.digest}:" + ";".join(
-        ",".join("".join([leaf.digest[:8] for leaf in paragraph.parts]) for paragraph in section.parts)
-        for section in tree.parts)
+    return f"{tree.digest}:" + ";".join([
+        ",".join(["".join([leaf.digest[:8] for leaf in paragraph.parts]) for paragraph in section.parts])
+        for section in tree.parts])
 
 
-def likeness(first: Node, second: Node) -> float:
-    """The share of text in branches that both trees have, from 0 to 1.
+def likeness(first: str, second: str) -> float:
+    """The share of passages that two fingerprints have in common, from 0 to 1.
 
-    Branches with equal digests are not opened.  Two empty texts are alike.
+    Paragraphs in both are not opened.  Two empty texts are alike.
     """
-    if first.digest == second.digest:
+    roots, trees = zip(*(one.split(":") for one in (first, second)))
+    if roots[0] == roots[1]:
         return 1.0
-    shared, ours, theirs = 0, first.parts, second.parts
-    while ours and theirs:
-        common = Counter([node.digest for node in ours]) & Counter([node.digest for node in theirs])
-        left = common.copy()
-        opened: list[Node] = []
-        for node in ours:
-            if left[node.digest] > 0:
-                left[node.digest] -= 1
-                shared += node.size
-            else:
-                opened.extend(node.parts)
-        ours = opened
-        opened = []
-        for node in theirs:
-            if common[node.digest] > 0:
-                common[node.digest] -= 1
-            else:
-                opened.extend(node.parts)
-        theirs = opened
-    return 2 * shared / (first.size + second.size)
+    ours, theirs = (Counter(tree.replace(";", ",").split(",")) for tree in trees)
+    same = ours & theirs
+    shared = sum([len(paragraph) // 8 * times for paragraph, times in same.items()])
+
+    def leaves(paragraphs: Counter) -> Counter:
+        return Counter([paragraph[at:at + 8] for paragraph in paragraphs.elements()
+                        for at in range(0, len(paragraph), 8)])
+
+    left = leaves(ours - same), leaves(theirs - same)
+    total = 2 * shared + left[0].total() + left[1].total()
+    return 2 * (shared + (left[0] & left[1]).total()) / total
 
 
 def edit_start(first: Node, second: Node) -> int | None:
@@ -109,9 +127,9 @@ def _compare(doc_id: int, text: str, tree: Node, following: str, next_tree: Node
     half = len(text) // 2
     edited = text[:len(text) - half] + following[:half]
     edited_tree = hash_tree(edited)
-    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(),
-            fingerprint(tree), fingerprint(edited_tree),
-            likeness(tree, edited_tree), likeness(tree, next_tree), edit_start(tree, edited_tree))
+    own, other = fingerprint(tree), fingerprint(edited_tree)
+    return (doc_id, len(text), hashlib.sha256(edited.encode("utf-8", "replace")).hexdigest(), own, other,
+            likeness(own, other), likeness(own, fingerprint(next_tree)), edit_start(tree, edited_tree))
 
 
 COMPARED = pa.schema([
@@ -164,7 +182,7 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     The edited text replaces the last half of the text (rounded down) by as
     many characters, or all there are, from the start of the next document by
     ``doc_id``; the first document follows the last.  ``near_edited`` and
-    ``near_next`` say how much of their text the two trees share, and
+    ``near_next`` say how many passages the two fingerprints share, and
     ``edit_start`` is where the first differing branch begins.  A null text
     counts as empty.  Other columns are ignored.
     """
