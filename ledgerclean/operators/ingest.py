@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from ledgerclean.functions.json import UNLIMITED, integer_from_text, json_root_kind, money_from_text
 from ledgerclean.operators.positions import rank_in_groups, running_max_before
 from ledgerclean.schemas import BATCH_ARRAYS, MONEY
-from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
+from ledgerclean.session import cut_lineage, ensure_checkpoint_dir, new_workspace, remove_folder
 
 DEFAULT_MIN_CUSTOMERS = 1000
 PAYLOAD_HEAD = 2000
@@ -416,39 +416,38 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
         providers.append(_ids(recs, parent).select(F.lit(parent).alias("parent"), "batch_id", "ref"))
     provided = providers[0].unionByName(providers[1]).unionByName(providers[2])
     provided = provided.join(candidates, "batch_id").select(
-        "parent", "ref", F.col("seq").alias("pseq"), F.col("batch_id").alias("pbatch"))
+        "parent", "ref", F.col("seq").alias("pseq"))
     provided = cut_lineage(provided)
 
-    def unresolved(loaded: DataFrame) -> DataFrame:
-        """Pending references no loaded file between their base and their
-        own file provides: an as-of lookup of the latest providing file
-        before each referencing file, per referenced id."""
-        prov = (provided.join(loaded.select(F.col("batch_id").alias("pbatch")), "pbatch")
-                .select("parent", "ref", F.col("pseq").alias("seq"),
-                        F.col("pseq").alias("__provider"),
-                        F.lit(None).cast("long").alias("batch_id"),
-                        F.lit(None).cast("string").alias("code"),
-                        F.lit(None).cast("long").alias("base")))
-        refs = pending.select("parent", "ref", "seq",
-                              F.lit(None).cast("long").alias("__provider"),
-                              "batch_id", "code", "base")
-        asof = running_max_before(refs.unionByName(prov), "seq", "__provider", "__latest",
-                                  group_cols=["parent", "ref"])
-        return (asof.where(F.col("batch_id").isNotNull()
-                           & (F.col("__latest").isNull() | (F.col("__latest") <= F.col("base"))))
-                .select("batch_id", "seq", "base", "code", "parent", "ref"))
-
-    loaded = cut_lineage(candidates)
-    size = loaded.count()
-    while True:  # each round settles at least one more file or is the last
-        failing = unresolved(loaded).select("batch_id").distinct()
-        nxt = cut_lineage(candidates.join(failing, "batch_id", "left_anti"))
-        nxt_size = nxt.count()
-        if nxt_size == size:
+    def provided_by(refs: DataFrame, standing: DataFrame) -> DataFrame:
+        """``refs`` with ``provider``: the latest ``standing`` file before the
+        referencing one, but after its base, that holds the id."""
+        prov = (provided.join(refs.select("parent", "ref").distinct(), ["parent", "ref"], "left_semi")
+                .join(standing.select(F.col("seq").alias("pseq")), "pseq", "left_semi")
+                .select("parent", "ref", F.col("pseq").alias("seq"), F.col("pseq").alias("__provider")))
+        asof = running_max_before(refs.unionByName(prov, allowMissingColumns=True), "seq", "__provider",
+                                  "__latest", group_cols=["parent", "ref"])
+        return asof.where(F.col("batch_id").isNotNull()).select(
+            *refs.columns, F.when(F.col("__latest") > F.col("base"), F.col("__latest")).alias("provider"))
+
+    # A file that lacks a reference fails, and what it provides is lost to
+    # later files.  Each round looks up only references to files lost in the
+    # round before.  A file is lost once, so older lookups stay valid.
+    folder, number = new_workspace(spark, "lookups"), 0
+    standing, moved = cut_lineage(candidates), pending
+    while True:
+        provided_by(moved, standing).write.parquet(f"{folder}/round={number}")
+        lookups = spark.read.parquet(folder)
+        failing = lookups.where((F.col("round") == number) & F.col("provider").isNull()).select("batch_id")
+        lost = cut_lineage(standing.join(failing, "batch_id", "left_semi"))
+        if lost.isEmpty():
             break
-        loaded, size = nxt, nxt_size
+        standing = cut_lineage(standing.join(lost, "batch_id", "left_anti"))
+        moved = lookups.join(lost.select(F.col("seq").alias("provider")), "provider", "left_semi").select(
+            *pending.columns)
+        number += 1
 
-    inc_orphans = unresolved(loaded).select("batch_id", "code")
+    inc_orphans = lookups.where(F.col("provider").isNull()).select("batch_id", "code")
     fr_orphans = outside.where(F.col("fr")).select("batch_id", "code")
     orphan_flags = (inc_orphans.unionByName(fr_orphans).distinct()
                     .groupBy("batch_id").pivot("code", [r[3] for r in REFERENCES]).count())
@@ -468,7 +467,9 @@ def decide_batches(recs: BatchRecords, tables: dict[str, DataFrame],
                      for c in COUNT_COLUMNS]
     outcomes = decided.select("batch_id", "seq", "file_name", "received_at", "full_refresh",
                               "sha256", "payload_head", "state", "error_code", *loaded_counts)
-    return BatchOutcomes(cut_lineage(outcomes), recs)
+    outcomes = cut_lineage(outcomes)
+    remove_folder(spark, folder)
+    return BatchOutcomes(outcomes, recs)
 
 
 def apply_source_batches(outcomes: DataFrame) -> DataFrame:

@@ -5,14 +5,12 @@ group inside one task, so a hot group (say, one cluster holding a third of
 all rows) lands on one executor.  These helpers give the same numbers while
 bounding the rows any single task must hold:
 
-* ``rank_in_groups`` orders by a small-cardinality *tier* (such as a 0-10
-  completeness score, descending) and then by a unique long id.  Ids are cut
-  into fixed-width ranges, so one (group, tier, range) holds at most
-  ``bucket_width`` rows; per-range counts are summed into offsets over a
-  table that is ``bucket_width`` times smaller than the data.
 * ``global_positions`` numbers all rows by arbitrary sort columns using a
   range-partitioned sort plus per-partition offsets, the DataFrame form of
   ``zipWithIndex``.
+* ``rank_in_groups`` does the same per group.  A hot group spans many range
+  partitions, and each one's offset comes from a table with one row per group
+  and partition.
 """
 
 from __future__ import annotations
@@ -25,58 +23,59 @@ from ledgerclean.session import cut_lineage
 DEFAULT_BUCKET_WIDTH = 1 << 20
 
 
+def _in_order(df: DataFrame, order_cols: list, num_partitions: int | None) -> DataFrame:
+    """Add the range partition (``__pid``) and the 0-based place in it (``__local``).
+
+    The sort keys must give a total order.  A range shuffle spreads even a
+    hot prefix over many tasks.  The ordered rows are written once: a second
+    range shuffle could draw other borders, and positions would repeat or skip.
+    """
+    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(n, *order_cols)
+               .sortWithinPartitions(*order_cols)
+               .withColumn("__pid", F.spark_partition_id())
+               .withColumn("__mono", F.monotonically_increasing_id()))
+    return cut_lineage(ordered.withColumn(
+        "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)).drop("__mono"))
+
+
 def rank_in_groups(df: DataFrame, group_cols: list[str], id_col: str,
                    out_col: str, tier_col: str | None = None,
-                   tier_descending: bool = True,
-                   bucket_width: int = DEFAULT_BUCKET_WIDTH) -> DataFrame:
+                   num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: 1-based position within ``group_cols`` ordered by
-    ``tier_col`` (descending by default) then ``id_col`` ascending.
+    ``tier_col`` descending, then ``id_col`` ascending.
 
-    ``id_col`` must be unique within a group.  ``group_cols`` may be empty
-    for one global numbering.
+    ``id_col`` must be unique within a group; its values may lie any distance
+    apart.  No task holds more of a group than one range partition.
     """
-    bucket = "__bucket"
-    tier = "__tier"
-    tier_expr = (F.col(tier_col) if tier_col else F.lit(0))
-    tier_key = -tier_expr if (tier_col and tier_descending) else tier_expr
-    keyed = df.withColumn(tier, tier_key).withColumn(
-        bucket, F.floor(F.col(id_col) / F.lit(bucket_width)))
-    keys = [*group_cols, tier, bucket]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
-    order = Window.partitionBy(*group_cols) if group_cols else Window.partitionBy()
-    order = order.orderBy(tier, bucket).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn(
-        "__offset", F.coalesce(F.sum("__n").over(order), F.lit(0))).drop("__n")
-    within = Window.partitionBy(*keys).orderBy(id_col)
-    return (keyed.join(offsets, on=keys, how="inner")
-            .withColumn(out_col, (F.col("__offset") + F.row_number().over(within))
-                        .cast("int" if group_cols else "long"))
-            .drop(tier, bucket, "__offset"))
+    tiers = [F.col(tier_col).desc()] if tier_col else []
+    ordered = _in_order(df, [*map(F.col, group_cols), *tiers, F.col(id_col)], num_partitions)
+    parts = ordered.groupBy(*group_cols, "__pid").agg(
+        F.min("__local").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = (Window.partitionBy(*group_cols).orderBy("__pid")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    shifts = parts.select(*group_cols, "__pid", (
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
+    return (ordered.join(shifts, [*group_cols, "__pid"])
+            .withColumn(out_col, (F.col("__local") + F.col("__shift")).cast("int"))
+            .drop("__pid", "__local", "__shift"))
 
 
 def global_positions(df: DataFrame, order_cols: list, out_col: str,
                      num_partitions: int | None = None) -> DataFrame:
     """Add ``out_col``: 1-based position of each row in ``order_cols`` order.
 
-    The sort keys must give a total order.  A range shuffle spreads even a
-    hot prefix over many tasks; only one row per partition reaches the
-    offset window.  The ordered rows are written once: a second range
-    shuffle could draw other borders, and positions would repeat or skip.
+    The sort keys must give a total order.  Only one row per partition
+    reaches the offset window.
     """
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols)
-               .sortWithinPartitions(*order_cols)
-               .withColumn("__pid", F.spark_partition_id())
-               .withColumn("__mono", F.monotonically_increasing_id()))
-    ordered = cut_lineage(ordered.withColumn(
-        "__local", F.col("__mono") - F.shiftleft(F.col("__pid").cast("long"), 33)))
+    ordered = _in_order(df, order_cols, num_partitions)
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: a bounded table, safe to broadcast.
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(w), F.lit(0)))
     return (ordered.join(F.broadcast(offsets.select("__pid", "__offset")), "__pid")
             .withColumn(out_col, F.col("__offset") + F.col("__local") + 1)
-            .drop("__pid", "__mono", "__local", "__offset"))
+            .drop("__pid", "__local", "__offset"))
 
 
 def running_max_before(df: DataFrame, seq_col: str, value_col: str, out_col: str,

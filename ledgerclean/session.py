@@ -73,6 +73,12 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{root}/ledgerclean-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def remove_folder(spark: SparkSession, workspace: str) -> None:
+    """Delete a folder that the same run made with ``new_workspace``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(workspace)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` with a reliable checkpoint in the shared folder.
 

@@ -313,16 +313,40 @@ def _payload(customers=(), products=(), invoices=(), lines=()):
     })
 
 
-def test_dependent_files_settle_like_the_model(spark, tmp_path):
-    """Made-up files whose references chain across files, with a failed
-    provider, a full refresh in the middle and one hot customer id."""
+def _write_batches(folder, files):
+    """Put the small raw tables and a batch table of made-up ``files`` into ``folder``."""
     import pyarrow as pa
     import pyarrow.parquet as pq
     tiny = data_dir("sf0.001")
     con = duckdb.connect()
     for name in ["raw_customers", "raw_products", "raw_invoices", "raw_invoice_lines"]:
         con.execute(f"COPY (SELECT * FROM read_parquet('{tiny}/{name}.parquet')) "
-                    f"TO '{tmp_path}/{name}.parquet' (FORMAT parquet)")
+                    f"TO '{folder}/{name}.parquet' (FORMAT parquet)")
+    pq.write_table(pa.table({
+        "batch_id": [b for b, _, _ in files], "file_name": [f"f{b}.json" for b, _, _ in files],
+        "received_at": [dt.datetime(2026, 1, 1) + dt.timedelta(hours=b) for b, _, _ in files],
+        "full_refresh": [fr for _, fr, _ in files], "payload": [p for _, _, p in files]}),
+        f"{folder}/batch_payloads.parquet")
+
+
+@pytest.mark.parametrize("first_loads", [True, False])
+def test_a_chain_of_files_stands_or_falls_with_its_first(spark, tmp_path, first_loads):
+    """Each made-up file needs a customer that only the file before it brings."""
+    known = 9000 if first_loads else 8999
+    files = [(1, False, _payload(customers=[9000, 9001], products=[1], invoices=[(8001, known, 1)]))]
+    files += [(b, False, _payload(customers=[9000 + b], products=[1], invoices=[(8000 + b, 8999 + b, 1)]))
+              for b in range(2, 13)]
+    _write_batches(tmp_path, files)
+    expected, _, _ = brute_force_apply(str(tmp_path), min_customers=1)
+    assert {state for state, _ in expected.values()} == {"loaded" if first_loads else "failed"}
+    recs = ingest.split_batches(sales._payloads(spark, str(tmp_path)))
+    decided = ingest.decide_batches(recs, sales.entity_tables(sales.raw_tables(spark, str(tmp_path))), 1)
+    assert {r.batch_id: (r.state, r.error_code) for r in decided.outcomes.collect()} == expected
+
+
+def test_dependent_files_settle_like_the_model(spark, tmp_path):
+    """Made-up files whose references chain across files, with a failed
+    provider, a full refresh in the middle and one hot customer id."""
     files = [
         (1, False, _payload(customers=[9001], products=[1])),
         (2, False, _payload(products=[1], invoices=[(8001, 9001, 1)])),       # uses file 1
@@ -339,12 +363,7 @@ def test_dependent_files_settle_like_the_model(spark, tmp_path):
     ]
     files += [(11 + k, False, _payload(products=[7100], invoices=[(8100 + k, 9101, 1)]))
               for k in range(20)]                                             # hot id 9101
-    rows = [(b, f"f{b}.json", dt.datetime(2026, 1, 1) + dt.timedelta(hours=b), fr, p)
-            for b, fr, p in files]
-    table = pa.table({"batch_id": [r[0] for r in rows], "file_name": [r[1] for r in rows],
-                      "received_at": [r[2] for r in rows], "full_refresh": [r[3] for r in rows],
-                      "payload": [r[4] for r in rows]})
-    pq.write_table(table, f"{tmp_path}/batch_payloads.parquet")
+    _write_batches(tmp_path, files)
     folder = str(tmp_path)
     expected, customers, _ = brute_force_apply(folder, min_customers=1)
     assert expected[2] == ("loaded", None) and expected[4] == ("failed", "orphan_customer")

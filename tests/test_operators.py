@@ -67,13 +67,16 @@ def test_long_chain_and_hub(spark):
 
 def test_rank_in_groups_matches_window(spark):
     rng = random.Random(7)
-    rows = [(rng.choice([1, 2, 3, 99]), i * 37 % 1001, rng.randint(0, 10)) for i in range(600)]
+    ids = [rng.getrandbits(64) - (1 << 63) for _ in range(3000)]  # any distance apart
+    rows = [(1 if at % 3 == 0 else rng.randint(2, 900), i, rng.randint(0, 10)) for at, i in enumerate(ids)]
     df = spark.createDataFrame(rows, "g long, id long, score int")
-    got = positions.rank_in_groups(df, ["g"], "id", "r", tier_col="score", bucket_width=16)
+    got = positions.rank_in_groups(df, ["g"], "id", "r", tier_col="score", num_partitions=7)
     w = Window.partitionBy("g").orderBy(F.desc("score"), "id")
     want = df.withColumn("r", F.row_number().over(w))
     assert sorted(map(tuple, got.select("g", "id", "r").collect())) == \
         sorted(map(tuple, want.select("g", "id", "r").collect()))
+    spread = positions._in_order(df, ["g", F.desc("score"), "id"], 7).where("g = 1")
+    assert spread.select("__pid").distinct().count() >= 2  # the hot group is in no single task
 
 
 def test_global_positions_are_gapless(spark):
