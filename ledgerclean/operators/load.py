@@ -366,16 +366,32 @@ def upsert_by_key(stored: DataFrame | None, new: DataFrame, keys: list[str],
         *new.columns)
 
 
-def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
-                    product_target: DataFrame, product_dec: DataFrame,
+# What is measured of each target table, by a scan or while it is written.
+ACTIONS = {"inserted": "count_if(action = 'inserted')", "updated": "count_if(action = 'updated')"}
+TARGET_MEASURES = {
+    "customers": {"rows": "count(1)", **ACTIONS},
+    "products": {"rows": "count(1)", **ACTIONS},
+    "invoices": {"rows": "count(1)", "total": f"cast(coalesce(sum(total), 0) as {MONEY_SUM})"},
+    "lines": {"rows": "count(1)"},
+    "customer_lineage": {"rows": "count(1)"},
+}
+
+
+def target_measures(name: str) -> list[Column]:
+    """The aggregates of TARGET_MEASURES for one table, named."""
+    return [F.expr(value).alias(key) for key, value in TARGET_MEASURES[name].items()]
+
+
+def load_statistics(measured: dict[str, DataFrame], customer_dec: DataFrame, product_dec: DataFrame,
                     invoice_dec: DataFrame, line_dec: DataFrame,
-                    golden_customers: DataFrame, lineage: DataFrame,
-                    issues: DataFrame, stored_invoices: DataFrame | None = None,
+                    golden_customers: DataFrame, issues: DataFrame,
+                    stored_invoices: DataFrame | None = None,
                     stored_lines: DataFrame | None = None) -> DataFrame:
-    """Per step: read, inserted, updated and rejected rows."""
-    def masters(target: DataFrame, dec: DataFrame, step: str) -> DataFrame:
-        acts = target.agg(F.count_if(F.col("action") == "inserted").alias("inserted"),
-                          F.count_if(F.col("action") == "updated").alias("updated"))
+    """Per step: read, inserted, updated and rejected rows.
+
+    ``measured`` holds one row of ``target_measures`` for each target table.
+    """
+    def masters(acts: DataFrame, dec: DataFrame, step: str) -> DataFrame:
         reads = dec.agg(F.count(F.lit(1)).alias("read"),
                         F.count_if(F.col("reason").isNotNull()).alias("rejected"))
         both = scalars(dec.sparkSession, [reads.select("read"), reads.select("rejected"),
@@ -401,7 +417,7 @@ def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
     rejected_masters = customer_dec.where(F.col("reason").isNotNull()).select("survivor_id")
     lineage_stats = scalars(golden_customers.sparkSession, [
         members.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("read")),
-        lineage.agg(F.count(F.lit(1)).alias("updated")),
+        measured["customer_lineage"].select(F.col("rows").alias("updated")),
         members.join(rejected_masters, "survivor_id")
         .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rejected")),
     ]).select(F.lit("lineage").alias("step"), "read", F.lit(0).alias("inserted"),
@@ -409,8 +425,8 @@ def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
     issue_stats = issues.agg(F.count(F.lit(1)).alias("read")).select(
         F.lit("issues").alias("step"), "read", F.lit(0).alias("inserted"),
         F.col("read").alias("updated"), F.lit(0).alias("rejected"))
-    parts = [masters(customer_target, customer_dec, "customers"),
-             masters(product_target, product_dec, "products"),
+    parts = [masters(measured["customers"], customer_dec, "customers"),
+             masters(measured["products"], product_dec, "products"),
              children(invoice_dec, stored_invoices, "invoice_id", "invoices"),
              children(line_dec, stored_lines, "line_id", "lines"),
              lineage_stats, issue_stats]
@@ -424,8 +440,15 @@ def load_statistics(customer_target: DataFrame, customer_dec: DataFrame,
 def reconcile_target(golden_customers: DataFrame, golden_products: DataFrame,
                      invoices: DataFrame, lines: DataFrame,
                      customer_target: DataFrame, product_target: DataFrame,
-                     loaded_invoices: DataFrame, loaded_lines: DataFrame) -> DataFrame:
-    """Eight checks of the whole target against the transform result."""
+                     loaded_invoices: DataFrame, loaded_lines: DataFrame,
+                     measured: dict[str, DataFrame]) -> DataFrame:
+    """Eight checks of the whole target against the transform result.
+
+    ``measured`` holds one row of ``target_measures`` for each target table.
+    """
+    def found(name: str, measure: str = "rows") -> DataFrame:
+        return measured[name].select(F.col(measure).alias("actual"))
+
     def check(name: str, expected: DataFrame, actual: DataFrame, within_cent: bool = False
               ) -> DataFrame:
         both = scalars(expected.sparkSession, [expected, actual]).select(
@@ -439,15 +462,15 @@ def reconcile_target(golden_customers: DataFrame, golden_products: DataFrame,
     spark = golden_customers.sparkSession
     zero = spark.range(1).select(F.lit(0).alias("expected"))
     return (check("customers", row_count(golden_customers, "expected"),
-                  row_count(customer_target, "actual"))
+                  found("customers"))
             .unionByName(check("products", row_count(golden_products, "expected"),
-                               row_count(product_target, "actual")))
+                               found("products")))
             .unionByName(check("invoices", row_count(invoices, "expected"),
-                               row_count(loaded_invoices, "actual")))
+                               found("invoices")))
             .unionByName(check("lines", row_count(lines, "expected"),
-                               row_count(loaded_lines, "actual")))
+                               found("lines")))
             .unionByName(check("invoiced_total", money_sum(invoices, "total", "expected"),
-                               money_sum(loaded_invoices, "total", "actual"), True))
+                               found("invoices", "total"), True))
             .unionByName(check("orphan_invoices", zero, row_count(
                 orphans(loaded_invoices, "customer_sk", customer_target, "customer_sk"),
                 "actual")))

@@ -16,7 +16,7 @@ import time
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ledgerclean.operators import load as L
@@ -133,12 +133,14 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     consolidations = L.upsert_by_key(stored.consolidations,
                                      L.consolidation_audit(acc_c, ckeys), ["survivor_id"], True)
     issues = L.upsert_by_key(stored.issues, result.issues, ISSUE_KEY)
-    stats = L.load_statistics(customers, cdec, products, pdec, idec, ldec,
-                              result.golden_customers, lineage, result.issues,
+    target = {"customers": customers, "products": products, "invoices": loaded_invoices,
+              "lines": loaded_lines, "customer_lineage": lineage}
+    measured = {name: df.agg(*L.target_measures(name)) for name, df in target.items()}
+    stats = L.load_statistics(measured, cdec, pdec, idec, ldec, result.golden_customers, result.issues,
                               stored.invoices, stored.lines)
     recon = L.reconcile_target(result.golden_customers, result.golden_products,
                                result.invoices, result.lines, customers, products,
-                               loaded_invoices, loaded_lines)
+                               loaded_invoices, loaded_lines, measured)
     return LoadPlan(cdec, pdec, ckeys, pkeys, customers, products, idec, ldec,
                     inv.accepted, lin.accepted, loaded_invoices, loaded_lines, rejects,
                     lineage, consolidations, issues, stats, recon)
@@ -222,8 +224,8 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
 
     ``customers`` and ``products`` are the masters to start from when the
     store has no committed target yet.  Each target table is written into
-    the next store version and read back; statistics and reconciliation are
-    computed from what was written; the version is published last, so a
+    the next store version and read back; rows and sums are measured while they are
+    written, for the statistics and the reconciliation; the version is published last, so a
     stopped load leaves the previous target in place.
     """
     stored = stored_target(store, customers, products)
@@ -234,10 +236,16 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     base = base_version(store, key)
     plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True,
                      judged=stored_target(store, customers, products, base))
-    written, took = {}, []
+    written, measured, took = {}, {}, []
     for name, df in plan.tables().items():
         start = time.monotonic()
-        written[name] = store.stage(name, df)
+        if name in L.TARGET_MEASURES:
+            seen = Observation()
+            written[name] = store.stage(name, df, observation=seen, measures=L.target_measures(name))
+            measured[name] = store.spark.range(1).select(
+                *[F.lit(value).alias(key) for key, value in seen.get.items()])
+        else:
+            written[name] = store.stage(name, df)
         took += [F.lit(STEPS.get(name, name)), F.lit(int(1000 * (time.monotonic() - start)))]
     rejects = store.stage("rejects", plan.rejects, log=True)
     store.stage("master_changes", overwritten_values(written["customers"], written["products"], stored),
@@ -245,14 +253,13 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     inputs = store.spark.createDataFrame([(key, base)], "input_key string, base_version long")
     store.stage("load_inputs", inputs, log=True)
     stats = store.stage("load_statistics", L.load_statistics(
-        written["customers"], plan.customer_decisions, written["products"],
-        plan.product_decisions, plan.invoice_decisions, plan.line_decisions,
-        result.golden_customers, written["customer_lineage"], result.issues,
+        measured, plan.customer_decisions, plan.product_decisions, plan.invoice_decisions,
+        plan.line_decisions, result.golden_customers, result.issues,
         stored.invoices, stored.lines).withColumn(
             "duration_ms", F.element_at(F.create_map(*took), F.col("step")).cast("long")), log=True)
     recon = store.stage("check_results", L.reconcile_target(
         result.golden_customers, result.golden_products, result.invoices, result.lines,
-        written["customers"], written["products"], written["invoices"], written["lines"]), log=True)
+        written["customers"], written["products"], written["invoices"], written["lines"], measured), log=True)
     store.publish(list(written), ["rejects", "master_changes", "load_inputs", "load_statistics",
                                   "check_results"])
     return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,

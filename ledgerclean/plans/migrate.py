@@ -5,6 +5,9 @@ pre-load gate fails nothing is written and only the gate rows appear;
 otherwise the load commits, and the reconciliation and load-error rows
 follow.  The run succeeds exactly when every row passed; ``main`` turns
 that into the process exit status.
+
+The transform result is saved in the target folder before anything is loaded.
+A run that stopped later goes on from there if its source has not changed.
 """
 
 from __future__ import annotations
@@ -12,16 +15,16 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from ledgerclean.operators import checks
-from ledgerclean.plans.load import load_dataset
-from ledgerclean.plans.transform import RawTables, resolve_entities, transform_dataset
-from ledgerclean.session import cut_lineage
+from ledgerclean.plans.load import LoadPlan, load_dataset
+from ledgerclean.plans.transform import RawTables, TransformResult
+from ledgerclean.sources.saved import SavedTransform, resumable_transform
 from ledgerclean.sources.store import SnapshotStore
 
 RESULT_SCHEMA = StructType([StructField("stage", StringType(), False),
@@ -29,39 +32,48 @@ RESULT_SCHEMA = StructType([StructField("stage", StringType(), False),
                             StructField("passed", BooleanType(), False)])
 
 
-def pre_load_gates(raw: RawTables, result, res, min_customers: int) -> DataFrame:
+@dataclass
+class Migration:
+    """One run: its check rows, the transform, and the load unless a gate stopped it."""
+    checks: list[tuple[str, str, bool]]
+    transform: SavedTransform
+    load: LoadPlan | None = None
+
+
+def pre_load_gates(raw: RawTables, result: TransformResult, min_customers: int) -> DataFrame:
     """The three pre-load gates as ``(check, passed)`` rows."""
     invoices, lines = result.invoices, result.lines
     parts = [checks.row_conservation_gate(raw.customers, raw.invoices, raw.lines,
                                           invoices, lines, min_customers),
              checks.amount_conservation_gate(raw.invoices, invoices),
-             checks.orphan_gate(invoices, lines, res.golden_customers,
-                                res.golden_products)]
+             checks.orphan_gate(invoices, lines, result.golden_customers,
+                                result.golden_products)]
     out = parts[0].select("check", "passed")
     for part in parts[1:]:
         out = out.unionByName(part.select("check", "passed"))
     return out
 
 
+def run_migration(store: SnapshotStore, raw: RawTables, customers: DataFrame, products: DataFrame,
+                  min_customers: int = 1000, as_of: dt.date | None = None) -> Migration:
+    """Run the migration into ``store``, from the saved transform if it still fits ``raw``."""
+    saved = resumable_transform(raw, f"{store.root}/_transforms", as_of)
+    run = Migration([("gate", r["check"], bool(r["passed"]))
+                     for r in pre_load_gates(raw, saved.result, min_customers).collect()], saved)
+    if all(passed for _, _, passed in run.checks):
+        run.load = load_dataset(store, saved.result, customers, products, saved.customer_xwalk)
+        run.checks += [(stage, r["check"], bool(r["passed"])) for stage, found in
+                       [("reconcile", run.load.reconciliation), ("load", run.load.load_error_gate())]
+                       for r in found.collect()]
+    return run
+
+
 def migrate(store: SnapshotStore, raw: RawTables, customers: DataFrame,
             products: DataFrame, min_customers: int = 1000,
             as_of: dt.date | None = None) -> DataFrame:
     """Run the migration into ``store``; return the check rows."""
-    spark = raw.customers.sparkSession
-    res = resolve_entities(raw)
-    result = transform_dataset(raw, as_of=as_of, res=res)
-    # The gates and the load read these again and again.
-    result = replace(result, invoices=cut_lineage(result.invoices), lines=cut_lineage(result.lines))
-    gate_rows = [("gate", r["check"], bool(r["passed"]))
-                 for r in pre_load_gates(raw, result, res, min_customers).collect()]
-    rows = list(gate_rows)
-    if all(passed for _, _, passed in gate_rows):
-        plan = load_dataset(store, result, customers, products, res.customer_xwalk)
-        rows += [("reconcile", r["check"], bool(r["passed"]))
-                 for r in plan.reconciliation.collect()]
-        rows += [("load", r["check"], bool(r["passed"]))
-                 for r in plan.load_error_gate().collect()]
-    return spark.createDataFrame(rows, RESULT_SCHEMA)
+    run = run_migration(store, raw, customers, products, min_customers, as_of)
+    return store.spark.createDataFrame(run.checks, RESULT_SCHEMA)
 
 
 def succeeded(rows: DataFrame) -> bool:

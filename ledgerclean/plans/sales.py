@@ -29,7 +29,7 @@ from ledgerclean.plans.load import (
     realign_masters, stored_target, upserted_products,
 )
 from ledgerclean.plans.load import load_dataset as run_load
-from ledgerclean.plans.migrate import migrate
+from ledgerclean.plans.migrate import migrate, run_migration
 from ledgerclean.plans.transform import (
     RawTables, Resolution, remapped_invoices, remapped_lines, resolve_entities,
     transform_dataset as run_transform,
@@ -661,6 +661,27 @@ def migrate_dataset(spark: SparkSession, data_dir: str,
                    masters.products, min_customers, as_of)
 
 
+def resume_migration(spark: SparkSession, data_dir: str,
+                     min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                     as_of: dt.date | None = None, workspace: str | None = None) -> DataFrame:
+    """Run the migration, going on from the transform that a stopped run left in ``workspace``.
+
+    One row per written table, with ``reused`` true where the stopped run had
+    written it.  The eight target tables are missing if a gate stopped the load.
+    """
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "target"))
+    masters = _masters(spark, data_dir)
+    run = run_migration(store, raw_tables(spark, data_dir), masters.customers, masters.products,
+                        min_customers, as_of)
+    done = run.transform.row_counts.select(
+        F.lit("transform").alias("stage"), F.col("output").alias("table_name"), "row_count",
+        F.lit(run.transform.reused).alias("reused"))
+    if run.load is None:
+        return done
+    return done.unionByName(committed_counts(store, run.load).select(
+        F.lit("load").alias("stage"), "table_name", "row_count", F.lit(False).alias("reused")))
+
+
 def live_batch_migration(spark: SparkSession, data_dir: str,
                          min_customers: int = DEFAULT_MIN_CUSTOMERS,
                          as_of: dt.date | None = None,

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType, LongType, StringType, StructField, StructType, TimestampNTZType,
@@ -84,14 +84,21 @@ class SnapshotStore:
         paths = [f"{self.root}/{name}/v={v}" for v in versions]
         return self.spark.read.option("basePath", f"{self.root}/{name}").parquet(*paths).drop("v")
 
-    def stage(self, name: str, df: DataFrame, log: bool = False) -> DataFrame:
+    def stage(self, name: str, df: DataFrame, log: bool = False,
+              observation: Observation | None = None, measures: list[Column] | None = None) -> DataFrame:
         """Write ``df`` into the next, not yet published version and read it
-        back, so later steps of the same job build on what was written."""
+        back, so later steps of the same job build on what was written.
+
+        ``observation`` gets the aggregates ``measures`` of the rows as they
+        are written, without another scan.
+        """
         version = self.version() + 1
         path = f"{self.root}/{name}/v={version}"
         rows = df if not log else df.withColumns({
             "run_id": F.lit(version).cast("long"),
             "logged_at": F.current_timestamp().cast("timestamp_ntz")})
+        if observation is not None:
+            rows = rows.observe(observation, *measures)
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).select(*df.columns)
 

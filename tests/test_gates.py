@@ -16,9 +16,10 @@ from ledgerclean.operators.load import resolve_foreign_keys
 from ledgerclean.plans import reports, sales
 from ledgerclean.plans.batches import RAW_NAMES, entity_tables
 from ledgerclean.plans.load import StoredTarget, plan_load
-from ledgerclean.plans.migrate import migrate, succeeded
+from ledgerclean.plans.migrate import migrate, run_migration, succeeded
 from ledgerclean.plans.transform import transform_dataset
 from ledgerclean.schemas import BATCH_PAYLOADS, MASTER_CUSTOMERS, MASTER_PRODUCTS
+from ledgerclean.sources.saved import source_fingerprint
 from ledgerclean.sources.store import SnapshotStore
 from test_operators import _customers, garden_shop
 
@@ -166,6 +167,23 @@ def test_migration_passes_unless_rows_lack_parents(spark, tmp_path, stray, faile
     assert succeeded(found) == (not failed) and store.version() == (0 if failed else 1)
 
 
+def test_stopped_migration_resumes_unless_its_source_changed(spark, tmp_path):
+    raw = repaired(garden_shop(spark))
+    masters = no_masters(spark)
+    whole = run_migration(SnapshotStore(spark, f"{tmp_path}/whole"), raw, *masters, min_customers=3)
+    # Too few customers stop this run between transform and load.
+    store = SnapshotStore(spark, f"{tmp_path}/stopped")
+    stopped = run_migration(store, raw, *masters, min_customers=99)
+    assert stopped.load is None and store.version() == 0 and not stopped.transform.reused
+    resumed = run_migration(store, raw, *masters, min_customers=3)
+    assert resumed.transform.reused and set(resumed.checks) == set(whole.checks)
+    assert rows(resumed.load.lines) == rows(whole.load.lines)
+    changed = replace(raw, customers=raw.customers.withColumn("city", F.lit("Elsewhere")))
+    today, earlier = dt.date(2025, 3, 4), dt.date(2020, 1, 1)
+    prints = [source_fingerprint(*source) for source in [(raw, today), (changed, today), (raw, earlier)]]
+    assert len(set(prints)) == 3 and source_fingerprint(raw, today) == prints[0]
+
+
 def test_live_migration_loads_what_a_batch_repairs(spark, tmp_path):
     raw = garden_shop(spark)
     for entity, df in entity_tables(raw).items():
