@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerclean.functions import sqltext as S
 from ledgerclean.functions import text as T
-from ledgerclean.operators.checks import MONEY_SUM, money_sum, orphans, row_count, scalars
+from ledgerclean.operators.checks import MONEY_SUM, cent, money_sum, orphans, row_count, scalars
 from ledgerclean.operators.resolve import (
     CUSTOMER_CTES_SQL, GOLDEN_CUSTOMERS_SQL, GOLDEN_PRODUCTS_SQL, PRODUCT_CTES_SQL,
     REMAP_INVOICE_CUSTOMERS_SQL, REMAP_LINE_PRODUCTS_SQL,
@@ -38,6 +38,38 @@ def sales_totals(raw_invoices: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_invoice_lines(raw_invoices: DataFrame, raw_lines: DataFrame) -> DataFrame:
+    """Invoices whose subtotal is more than a cent away from the sum of their lines.
+
+    An invoice without lines has a sum of 0.00.  Lines are summed before the
+    join, so an invoice with very many lines stays one row of it.
+    """
+    sums = raw_lines.groupBy("invoice_id").agg(
+        F.sum("line_total").alias("sum"), F.count(F.lit(1)).alias("n"))
+    total = F.coalesce("sum", F.lit(0)).cast(MONEY_SUM)
+    return (raw_invoices.join(sums, "invoice_id", "left")
+            .select("invoice_id", "subtotal", total.alias("lines_total"),
+                    (F.col("subtotal") - total).cast(MONEY_SUM).alias("difference"),
+                    F.coalesce("n", F.lit(0)).cast("long").alias("line_count"))
+            .where(F.abs("difference") > cent()))
+
+
+def sales_by_arrival(raw_invoices: DataFrame) -> DataFrame:
+    """Invoiced totals by month of issue and month of arrival.
+
+    ``total_so_far`` is what was known of the issue month after that arrival
+    month.  Invoices without a readable issue date form a group of their own.
+    """
+    months = raw_invoices.select(
+        F.trunc(T.parse_date("issue_date"), "month").alias("issue_month"),
+        F.trunc("created_at", "month").alias("arrived_month"), "total")
+    sums = months.groupBy("issue_month", "arrived_month").agg(
+        F.count(F.lit(1)).alias("invoice_count"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast(MONEY_SUM).alias("invoiced_total"))
+    so_far = Window.partitionBy("issue_month").orderBy("arrived_month")  # one row per month pair
+    return sums.withColumn("total_so_far", F.sum("invoiced_total").over(so_far).cast(MONEY_SUM))
+
+
 def source_summary(customers: DataFrame, products: DataFrame, invoices: DataFrame,
                    lines: DataFrame, error_log: DataFrame) -> DataFrame:
     """Four table counts, the invoiced total and failed batch loads."""
@@ -272,6 +304,29 @@ SELECT count(*)::BIGINT AS invoice_count,
 FROM raw_invoices
 """
 
+RECONCILE_INVOICE_LINES_SQL = """
+WITH sums AS (SELECT invoice_id, sum(line_total) AS total, count(*) AS n
+              FROM raw_invoice_lines GROUP BY invoice_id)
+SELECT invoice_id, subtotal, coalesce(s.total, 0)::DECIMAL(38,2) AS lines_total,
+       (subtotal - coalesce(s.total, 0))::DECIMAL(38,2) AS difference,
+       coalesce(n, 0)::BIGINT AS line_count
+FROM raw_invoices LEFT JOIN sums s USING (invoice_id)
+WHERE abs(subtotal - coalesce(s.total, 0)) > 0.01
+"""
+
+SALES_BY_ARRIVAL_SQL = f"""
+WITH months AS (
+    SELECT date_trunc('month', {S.parse_date('issue_date')})::DATE AS issue_month,
+           date_trunc('month', created_at)::DATE AS arrived_month, total
+    FROM raw_invoices)
+SELECT issue_month, arrived_month, count(*)::BIGINT AS invoice_count,
+       coalesce(sum(total), 0)::DECIMAL(38,2) AS invoiced_total,
+       (SELECT coalesce(sum(total), 0) FROM months e
+        WHERE e.issue_month IS NOT DISTINCT FROM m.issue_month
+          AND (e.arrived_month IS NULL OR e.arrived_month <= m.arrived_month))::DECIMAL(38,2) AS total_so_far
+FROM months m GROUP BY issue_month, arrived_month
+"""
+
 INVOICES_WITH_CUSTOMER_SQL = f"""
 SELECT i.invoice_id, i.invoice_number, i.issue_date, i.status AS invoice_status,
        i.subtotal, i.tax, i.total, i.customer_id, c.document,

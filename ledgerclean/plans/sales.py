@@ -277,6 +277,15 @@ def sales_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_totals(read_table(spark, data_dir, "raw_invoices"))
 
 
+def reconcile_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reconcile_invoice_lines(read_table(spark, data_dir, "raw_invoices"),
+                                           read_table(spark, data_dir, "raw_invoice_lines"))
+
+
+def sales_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.sales_by_arrival(read_table(spark, data_dir, "raw_invoices"))
+
+
 def invoices_with_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.invoices_with_customer(read_table(spark, data_dir, "raw_invoices"),
                                           read_table(spark, data_dir, "raw_customers"))

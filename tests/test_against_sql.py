@@ -36,6 +36,8 @@ CASES = {
     "review_keys": profile.REVIEW_KEYS_SQL,
     "duplicate_candidate_pairs": profile.DUPLICATE_CANDIDATE_PAIRS_SQL,
     "sales_totals": reports.SALES_TOTALS_SQL,
+    "reconcile_invoice_lines": reports.RECONCILE_INVOICE_LINES_SQL,
+    "sales_by_arrival": reports.SALES_BY_ARRIVAL_SQL,
     "invoices_with_customer": reports.INVOICES_WITH_CUSTOMER_SQL,
     "referential_integrity": reports.REFERENTIAL_INTEGRITY_SQL,
     "table_row_counts": reports.TABLE_ROW_COUNTS_SQL,
