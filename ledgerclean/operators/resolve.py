@@ -173,6 +173,18 @@ def survivor_crosswalk(customer_xwalk: DataFrame, product_xwalk: DataFrame) -> D
                                               "source_id", "survivor_id")))
 
 
+def crosswalk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Ids whose survivor differs between two ``survivor_crosswalk`` tables.
+
+    The old survivor is NULL for an id that is new, the new one for an id
+    that is gone.
+    """
+    sides = [table.select("entity", "source_id", F.col("survivor_id").alias(name))
+             for table, name in [(old, "old_survivor_id"), (new, "new_survivor_id")]]
+    return (sides[0].join(sides[1], ["entity", "source_id"], "full")
+            .where(~F.col("old_survivor_id").eqNullSafe(F.col("new_survivor_id"))))
+
+
 def _remap(rows: DataFrame, fk: str, xwalk: DataFrame, original: str) -> DataFrame:
     moved = (xwalk.where(F.col("source_id") != F.col("survivor_id"))
              .select(F.col("source_id").alias("__fk"), "survivor_id"))

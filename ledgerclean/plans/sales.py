@@ -450,6 +450,18 @@ def apply_json_lines_batches(spark: SparkSession, data_dir: str, files: DataFram
     return ingest.apply_source_batches(all_outcomes(store))
 
 
+def crosswalk_changes(spark: SparkSession, data_dir: str,
+                      min_customers: int = DEFAULT_MIN_CUSTOMERS,
+                      workspace: str | None = None) -> DataFrame:
+    """Customers and products that the batch files move to another master."""
+    store = SnapshotStore(spark, workspace or new_workspace(spark, "raw"))
+    initial = raw_tables(spark, data_dir)
+    apply_batches(store, _payloads(spark, data_dir), initial, min_customers)
+    before, after = [resolve.survivor_crosswalk(res.customer_xwalk, res.product_xwalk)
+                     for res in map(resolve_entities, (initial, merged_raw(store, initial)))]
+    return resolve.crosswalk_changes(before, after)
+
+
 def stream_batch_ingest(spark: SparkSession, data_dir: str,
                         min_customers: int = DEFAULT_MIN_CUSTOMERS,
                         workspace: str | None = None) -> DataFrame:

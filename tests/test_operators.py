@@ -79,6 +79,16 @@ def test_rank_in_groups_matches_window(spark):
     assert spread.select("__pid").distinct().count() >= 2  # the hot group is in no single task
 
 
+def test_crosswalk_changes_lead_from_old_to_new(spark):
+    old = {("customer", 1): 1, ("customer", 2): 1, ("customer", 3): 3, ("product", 1): 1}
+    new = {("customer", 1): 2, ("customer", 2): 2, ("customer", 4): 4, ("product", 1): 1}
+    tables = [spark.createDataFrame([(*key, value) for key, value in side.items()],
+                                    "entity string, source_id long, survivor_id long") for side in (old, new)]
+    found = {tuple(row) for row in resolve.crosswalk_changes(*tables).collect()}
+    assert found == {("customer", 1, 1, 2), ("customer", 2, 1, 2), ("customer", 3, 3, None),
+                     ("customer", 4, None, 4)}
+
+
 def test_global_positions_are_gapless(spark):
     df = spark.createDataFrame([(i % 5, i) for i in range(500)], "s int, id long")
     out = positions.global_positions(df, [F.desc("s"), F.asc("id")], "p", num_partitions=7)
