@@ -17,15 +17,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # White space: the Unicode White_Space code points plus the information
-# separators U+001C..U+001F (29 code points, listed in code point order).
-WS_CODE_POINTS = [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85,
-                  0xA0, 0x1680, 0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005,
-                  0x2006, 0x2007, 0x2008, 0x2009, 0x200A, 0x2028, 0x2029, 0x202F,
-                  0x205F, 0x3000]
-WS_CHARS = "".join(chr(c) for c in WS_CODE_POINTS)
-WS_CLASS = "".join(f"\\x{{{c:x}}}" for c in WS_CODE_POINTS)
-WS = f"[{WS_CLASS}]"
-WS_RUN = f"{WS}+"
+# separators U+001C..U+001F, as ranges (29 code points).
+WS_RANGES = [(0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
+             (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F),
+             (0x3000, 0x3000)]
+WS_CHARS = "".join(chr(c) for first, last in WS_RANGES for c in range(first, last + 1))
+WS = "[" + "".join(f"\\x{{{first:x}}}-\\x{{{last:x}}}" for first, last in WS_RANGES) + "]"
+# Most characters are visible ASCII, which one look rules out.
+WS_RUN = f"(?![!-~]){WS}+"
 
 # Lower-case name particles that stay lower case after the first word.
 NAME_PARTICLES = ["de", "del", "la", "las", "los", "y"]
@@ -48,7 +47,7 @@ DATE_LAYOUTS = [
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 ]
 
-EMAIL_PATTERN = f"^[^@{WS_CLASS}]+@[^@{WS_CLASS}]+\\.[^@{WS_CLASS}]+$"
+EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -101,10 +100,19 @@ def repaired_email(c: Column | str) -> Column:
     return F.replace(F.lower(strip_ws(c)), F.lit(" "), F.lit(""))
 
 
+def is_email(c: Column | str) -> Column:
+    """The shape ``x@y.z`` without white space.
+
+    White space is looked for on its own: a pattern that excludes it in each
+    part takes ten times as long.
+    """
+    return _col(c).rlike(EMAIL_PATTERN) & ~_col(c).rlike(WS)
+
+
 def clean_email(c: Column | str) -> Column:
     """Repaired email, or NULL unless it has the shape ``x@y.z``."""
     e = repaired_email(c)
-    return F.when(e.rlike(EMAIL_PATTERN), e)
+    return F.when(is_email(e), e)
 
 
 def normalize_status(c: Column | str) -> Column:

@@ -50,7 +50,7 @@ def validate_customer_contacts(raw_customers: DataFrame) -> DataFrame:
     lo, hi = PHONE_DIGITS
     issues = [
         _issue(T.is_blank(email), "customer", cid, "email", "missing", None, email),
-        _issue(~T.is_blank(email) & ~T.repaired_email(email).rlike(T.EMAIL_PATTERN),
+        _issue(~T.is_blank(email) & ~T.is_email(T.repaired_email(email)),
                "customer", cid, "email", "bad_format", None, email),
         _issue(T.is_blank(phone), "customer", cid, "phone", "missing", None, phone),
         _issue(~T.is_blank(phone) & ~phone_digits.between(lo, hi),

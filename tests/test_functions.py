@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -49,6 +50,31 @@ def test_clean_email(spark, raw, expected):
     assert one(spark, T.clean_email, raw) == expected
 
 
+def test_email_shape_has_no_white_space(spark):
+    made = [f"a{space}b@c.example" for space in T.WS_CHARS] + ["ab@c.example"]
+    rows = spark.createDataFrame([(text,) for text in made], "v string").where(T.is_email("v"))
+    assert [row.v for row in rows.collect()] == ["ab@c.example"]
+
+
+def test_checking_an_email_costs_little_more_than_a_plain_pattern(spark):
+    texts = spark.range(300_000).select(F.format_string("customer.number%d@mail.shop.example", "id").alias("v"))
+    texts = texts.repartition(4).cache()
+
+    def seconds(check):
+        took = []
+        for _ in range(4):
+            start = time.perf_counter()
+            assert texts.where(check).count() == 300_000
+            took.append(time.perf_counter() - start)
+        return min(took)
+
+    try:
+        texts.count()
+        assert seconds(T.clean_email("v").isNotNull()) < 4 * seconds(F.col("v").rlike("^[^@]+@[^@]+[.][^@]+$"))
+    finally:
+        texts.unpersist()
+
+
 @pytest.mark.parametrize("normalize, words, expected", [
     (T.normalize_status, ["Activo", " a", "TRUE", "Si", "whatever", None], "ACTIVO"),
     (T.normalize_status, ["INACTIVO ", "i", "False", "NO", "0"], "INACTIVO"),
