@@ -66,7 +66,7 @@ def global_positions(df: DataFrame, order_cols: list, out_col: str,
     """Add ``out_col``: 1-based position of each row in ``order_cols`` order.
 
     The sort keys must give a total order.  Only one row per partition
-    reaches the offset window.
+    reaches the offset window.  The rows come back in ``order_cols`` order.
     """
     ordered = _in_order(df, order_cols, num_partitions)
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))

@@ -34,6 +34,7 @@ CLASS_EXACT = "DUPLICADO EXACTO"
 CLASS_PROBABLE = "DUPLICADO PROBABLE"
 CLASS_MANUAL = "REVISIÓN MANUAL"
 
+KEY_KINDS = {"document": "doc_key", "email": "email_key", "phone": "phone_key"}  # columns of review_keys
 PAIR_BLOCK = 1000  # holders of a key in a block: a block pair makes up to a million pairs
 
 
@@ -100,36 +101,52 @@ def review_keys(raw_customers: DataFrame) -> DataFrame:
     )
 
 
-def _held_keys(keys: DataFrame, *columns: str) -> DataFrame:
+def _held_keys(keys: DataFrame) -> DataFrame:
     """One row per customer and non-NULL document, email or phone key."""
-    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")) for kind, key in
-                      (("document", "doc_key"), ("email", "email_key"), ("phone", "phone_key"))])
-    return keys.select("customer_id", *columns, F.inline(kinds)).where(F.col("key").isNotNull())
+    kinds = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key"))
+                      for kind, key in KEY_KINDS.items()])
+    return keys.select("customer_id", F.inline(kinds)).where(F.col("key").isNotNull())
 
 
 def duplicate_candidate_pairs(raw_customers: DataFrame, block_size: int = PAIR_BLOCK) -> DataFrame:
-    """Pairs ``a < b`` sharing a review key of the same kind (not transitive)."""
-    names = raw_customers.select("customer_id", T.full_name("first_name", "last_name").alias("name"))
-    held = _held_keys(review_keys(raw_customers).join(names, "customer_id"), "name")
+    """Pairs ``a < b`` sharing a review key of the same kind (not transitive).
+
+    ``sound_a`` and ``sound_b`` are the Soundex codes of the names, made once
+    for each customer and not for each pair.
+    """
+    names = raw_customers.select("customer_id", T.full_name("first_name", "last_name").alias("name")).distinct()
+    held = _held_keys(review_keys(raw_customers)).distinct()
     shared = (held.groupBy("kind", "key").agg(F.count("*").alias("holders")).where("holders > 1")
               .select("kind", "key", F.ceil(F.col("holders") / block_size).alias("blocks")))
-    dealt = held.join(shared, ["kind", "key"]).withColumn("block", F.pmod(F.xxhash64("customer_id"), "blocks"))
+    # Holders carry all their shared keys.  So the two rows of a pair tell what
+    # matches, and the pair is kept only where its first common key is joined.
+    holders = held.join(shared, ["kind", "key"]).groupBy("customer_id").agg(
+        F.collect_list(F.struct("kind", "key", "blocks")).alias("keys"),
+        *[F.collect_list(F.when(F.col("kind") == kind, F.col("key"))).alias(kind) for kind in KEY_KINDS])
+    dealt = (holders.join(names, "customer_id").withColumn("sound", T.soundex_code("name"))
+             .select(F.struct("customer_id", "name", "sound", *KEY_KINDS).alias("who"), F.inline("keys"))
+             .withColumn("block", F.pmod(F.xxhash64("who.customer_id"), "blocks")))
 
     def side(name: str, first: Column, last: Column, pair: list[str]) -> DataFrame:
         other = F.explode(F.sequence(first, last)).alias(pair[1])
-        return dealt.select("kind", "key", F.col("block").alias(pair[0]), other,
-                            F.struct("customer_id", "name").alias(name))
+        return dealt.select("kind", "key", F.col("block").alias(pair[0]), other, F.col("who").alias(name))
 
     # Every block meets itself and each later block once.
     one = side("one", F.col("block"), F.col("blocks") - 1, ["low", "high"])
     two = side("two", F.lit(0).cast("long"), F.col("block"), ["high", "low"])
     apart = (F.col("low") < F.col("high")) | (F.col("one.customer_id") < F.col("two.customer_id"))
-    return (one.join(two, ["kind", "key", "low", "high"]).where(apart)
-            .select("kind", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
-            .groupBy(F.col("a.customer_id").alias("customer_id_a"), F.col("b.customer_id").alias("customer_id_b"),
-                     F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"))
-            .agg(*[F.bool_or(F.col("kind") == kind).alias(f"match_{kind}")
-                   for kind in ("document", "email", "phone")]))
+    matches = {kind: F.arrays_overlap(f"one.{kind}", f"two.{kind}") for kind in KEY_KINDS}
+    first_common = F.coalesce(*[
+        F.when(match, F.struct(F.lit(kind), F.array_min(F.array_intersect(f"one.{kind}", f"two.{kind}"))))
+        for kind, match in matches.items()])
+    return (one.join(two, ["kind", "key", "low", "high"])
+            .where(apart & (F.struct("kind", "key") == first_common))
+            .select(F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"),
+                    *[match.alias(f"match_{kind}") for kind, match in matches.items()])
+            .select(F.col("a.customer_id").alias("customer_id_a"), F.col("b.customer_id").alias("customer_id_b"),
+                    F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
+                    *[f"match_{kind}" for kind in KEY_KINDS],
+                    F.col("a.sound").alias("sound_a"), F.col("b.sound").alias("sound_b")))
 
 
 def likely_pair_count(raw_customers: DataFrame) -> DataFrame:
@@ -175,8 +192,7 @@ def name_similarity(pairs: DataFrame) -> DataFrame:
     """Add ``similarity``: Soundex positions (0-4) shared by the two names."""
     return pairs.withColumn(
         "similarity",
-        T.soundex_agreement(T.soundex_code("name_a"), T.soundex_code("name_b"))
-        .cast("int"))
+        T.soundex_agreement(F.col("sound_a"), F.col("sound_b")).cast("int"))
 
 
 def score_duplicate_pairs(pairs: DataFrame) -> DataFrame:
@@ -195,13 +211,15 @@ def score_duplicate_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def duplicate_review_queue(scored: DataFrame) -> DataFrame:
-    """All scored pairs with a gapless 1-based position, best score first."""
+    """All scored pairs with a gapless 1-based position, best score first.
+
+    ``global_positions`` returns its rows in order, so they are not sorted again.
+    """
     ranked = global_positions(
         scored.select("customer_id_a", "customer_id_b", "score", "class"),
         [F.desc("score"), F.asc("customer_id_a"), F.asc("customer_id_b")], "position")
-    return (ranked.select(F.col("position").cast("long"), "customer_id_a",
-                          "customer_id_b", "score", "class")
-            .orderBy("position"))
+    return ranked.select(F.col("position").cast("long"), "customer_id_a",
+                         "customer_id_b", "score", "class")
 
 
 def quality_indicators(raw_customers: DataFrame, flagged: DataFrame, error_log: DataFrame) -> DataFrame:

@@ -88,6 +88,17 @@ def test_hot_key_pairs_are_all_there(spark):
     assert hot == 100 * 99 // 2
 
 
+def test_pairs_are_not_shuffled_once_made(spark):
+    """Made-up customers and their copies share several keys, and still make one pair."""
+    raw = hot_customers(spark, 30)
+    pairs = profile.duplicate_candidate_pairs(raw.unionByName(
+        raw.withColumn("customer_id", F.col("customer_id") + 30)))
+    assert pairs.count() == pairs.select("customer_id_a", "customer_id_b").distinct().count()
+    assert pairs.where("match_document and match_email and match_phone").count() >= 24
+    steps = physical_plan(pairs)
+    assert steps.index("Join") < steps.index("Exchange")
+
+
 def test_common_keys_are_paired_in_blocks(spark):
     raw = hot_customers(spark)
     whole = {tuple(row) for row in profile.duplicate_candidate_pairs(raw).collect()}
