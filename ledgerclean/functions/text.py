@@ -23,8 +23,9 @@ WS_RANGES = [(0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x
              (0x3000, 0x3000)]
 WS_CHARS = "".join(chr(c) for first, last in WS_RANGES for c in range(first, last + 1))
 WS = "[" + "".join(f"\\x{{{first:x}}}-\\x{{{last:x}}}" for first, last in WS_RANGES) + "]"
-# Most characters are visible ASCII, which one look rules out.
-WS_RUN = f"(?![!-~]){WS}+"
+# Runs to collapse: all but a single ordinary space.  Most characters are
+# visible ASCII, which one look rules out.
+WS_RUN = f"(?![!-~])(?: {WS}+|(?! ){WS}+)"
 
 # Lower-case name particles that stay lower case after the first word.
 NAME_PARTICLES = ["de", "del", "la", "las", "los", "y"]
@@ -37,9 +38,6 @@ ACTIVE, INACTIVE = "ACTIVO", "INACTIVO"
 INVOICE_STATUSES = ["PAGADA", "PENDIENTE", "ANULADA", "EMITIDA", "VENCIDA"]
 DEFAULT_INVOICE_STATUS = "EMITIDA"
 
-# Texts that mean "no date".
-NO_DATE_WORDS = ["", "sin fecha", "n/a", "null"]
-
 # Accepted date layouts, tried in this order: (shape, Spark pattern).
 DATE_LAYOUTS = [
     (r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$", "yyyy-M-d"),
@@ -47,7 +45,14 @@ DATE_LAYOUTS = [
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 ]
 
+# Layouts other than year-month-day, and how to turn them into it.
+OTHER_DATES = [(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1"),
+               (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3")]
+ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+$"
+# The same for visible ASCII, which has no white space to look for.
+ASCII_EMAIL = r"^[!-?A-~]+@[!-?A-~]+\.[!-?A-~]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -87,12 +92,12 @@ def normalize_name(c: Column | str) -> Column:
 
 def digits_only(c: Column | str) -> Column:
     """Keep the Unicode decimal digits as they are; none left -> NULL."""
-    return F.nullif(F.regexp_replace(_col(c), r"\P{Nd}", ""), F.lit(""))
+    return F.nullif(F.regexp_replace(_col(c), r"\P{Nd}+", ""), F.lit(""))
 
 
 def digit_count(c: Column | str) -> Column:
     """Number of Unicode decimal digits."""
-    return F.length(F.regexp_replace(_col(c), r"\P{Nd}", ""))
+    return F.length(F.regexp_replace(_col(c), r"\P{Nd}+", ""))
 
 
 def repaired_email(c: Column | str) -> Column:
@@ -106,7 +111,7 @@ def is_email(c: Column | str) -> Column:
     White space is looked for on its own: a pattern that excludes it in each
     part takes ten times as long.
     """
-    return _col(c).rlike(EMAIL_PATTERN) & ~_col(c).rlike(WS)
+    return _col(c).rlike(ASCII_EMAIL) | (_col(c).rlike(EMAIL_PATTERN) & ~_col(c).rlike(WS))
 
 
 def clean_email(c: Column | str) -> Column:
@@ -131,14 +136,13 @@ def parse_date(c: Column | str) -> Column:
     """First layout of ``DATE_LAYOUTS`` giving a real date, else NULL.
 
     The year must have exactly four digits and be at least 1; ``sin fecha``,
-    ``n/a``, ``null`` and blanks give NULL.
+    ``n/a``, ``null`` and blanks give NULL.  Every layout is brought into the
+    order of a cast, which is many times faster than parsing by a pattern.
     """
-    t = strip_ws(c)
-    tries = [F.when(t.rlike(shape), F.try_to_date(t, fmt))
-             for shape, fmt in DATE_LAYOUTS]
-    parsed = F.coalesce(*tries)
-    return (F.when(F.lower(t).isin(NO_DATE_WORDS), F.lit(None).cast("date"))
-            .when(F.year(parsed) >= 1, parsed))
+    text = strip_ws(c)
+    for shape, iso in OTHER_DATES:
+        text = F.regexp_replace(text, shape, iso)
+    return F.regexp_substr(text, F.lit(ISO_DATE)).try_cast("date")
 
 
 def fits_date_layout(c: Column | str) -> Column:

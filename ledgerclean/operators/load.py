@@ -25,7 +25,7 @@ from ledgerclean.operators.checks import (
     MONEY_SUM, cent, money_sum, orphans, row_count, scalars,
 )
 from ledgerclean.operators.positions import global_positions
-from ledgerclean.session import cut_lineage
+from ledgerclean.session import written
 
 CUSTOMER_LIMITS = {"document": 50, "phone": 50, "first_name": 200, "last_name": 200,
                    "email": 200, "address": 300, "city": 100}
@@ -95,14 +95,20 @@ def _left_by_value(rows: DataFrame, holders: DataFrame, column: str) -> DataFram
 
 def _taken(rows: DataFrame, stored: DataFrame, column: str, stored_id: str,
            eligible: Column, flag: str) -> DataFrame:
-    """Flag rows whose value another record holds: a stored row with another
-    source id, or an eligible row of this run with a smaller id."""
+    """Flag eligible rows whose value another record holds: a stored row with
+    another source id, or an eligible row of this run with a smaller id.
+
+    Only values with several holders are joined back.  Other rows may be
+    flagged or not.
+    """
     nobody = F.lit(None).cast("long")
     held = (stored.select(F.col(column).alias("__v"), F.col(stored_id).alias("__old"), nobody.alias("__new"))
             .unionByName(rows.where(eligible).select(
                 F.col(column).alias("__v"), nobody.alias("__old"), F.col("survivor_id").alias("__new"))))
-    holders = cut_lineage(held.where(F.col("__v").isNotNull()).groupBy("__v").agg(
-        F.min("__old").alias("__lo"), F.max("__old").alias("__hi"), F.min("__new").alias("__first")))
+    holders = held.where(F.col("__v").isNotNull()).groupBy("__v").agg(
+        F.min("__old").alias("__lo"), F.max("__old").alias("__hi"), F.min("__new").alias("__first"),
+        F.max("__new").alias("__last"))
+    holders = written(holders.where(F.least("__lo", "__first") != F.greatest("__hi", "__last")).drop("__last"))
     own = F.col("survivor_id")
     taken = (F.col("__lo") != own) | (F.col("__hi") != own) | (own > F.col("__first"))
     return (_left_by_value(rows, holders, column)
@@ -111,10 +117,13 @@ def _taken(rows: DataFrame, stored: DataFrame, column: str, stored_id: str,
 
 
 def customer_decisions(golden: DataFrame, stored: DataFrame) -> DataFrame:
-    """Golden customers with ``reason`` (NULL when the target accepts them)."""
+    """Golden customers with ``reason`` (NULL when the target accepts them).
+
+    Whole records are joined only with the reasons found.
+    """
     bad_status = F.coalesce(~F.col("status").isin(STATUSES), F.lit(True))
-    rows = (golden.withColumn("__too_long", _too_long(CUSTOMER_LIMITS))
-            .withColumn("__bad_status", bad_status))
+    rows = golden.select("survivor_id", "document", "email", _too_long(CUSTOMER_LIMITS).alias("__too_long"),
+                         bad_status.alias("__bad_status"))
     first_ok = ~F.col("__too_long") & ~F.col("__bad_status")
     rows = _taken(rows, stored, "document", "source_customer_id", first_ok, "__doc_taken")
     rows = _taken(rows, stored, "email", "source_customer_id",
@@ -123,8 +132,8 @@ def customer_decisions(golden: DataFrame, stored: DataFrame) -> DataFrame:
                             ("bad_status", F.col("__bad_status")),
                             ("document_taken", F.col("__doc_taken")),
                             ("email_taken", F.col("__email_taken"))])
-    return rows.withColumn("reason", reason).drop(
-        "__too_long", "__bad_status", "__doc_taken", "__email_taken")
+    reasons = written(rows.select("survivor_id", reason.alias("reason")).where(F.col("reason").isNotNull()))
+    return golden.join(reasons, "survivor_id", "left").select(*golden.columns, "reason")
 
 
 def product_decisions(golden: DataFrame, stored: DataFrame) -> DataFrame:
@@ -235,15 +244,20 @@ def invoice_decisions(invoices: DataFrame, customer_keys: DataFrame,
                       stored_invoices: DataFrame | None = None) -> DataFrame:
     """Remapped invoices with ``customer_sk`` and ``reason`` in rule order."""
     keys = customer_keys.select(F.col("survivor_id").alias("customer_id"), "customer_sk")
-    rows = invoices.join(keys, "customer_id", "left")
     early = [("parent_rejected", F.col("customer_sk").isNull()),
              ("missing_number", F.col("invoice_number").isNull()),
              ("too_long", F.length("invoice_number") > INVOICE_NUMBER_LIMIT),
              ("bad_amount", _amount_bad(["subtotal", "tax", "total"], AMOUNT_LIMIT))]
-    rows = rows.withColumn("__early", _first_reason(early))
-    eligible = F.col("__early").isNull()
-    firsts = (rows.where(eligible).groupBy(F.col("invoice_number").alias("__v"))
-              .agg(F.min("invoice_id").alias("__first")))
+    def judged(some: DataFrame) -> DataFrame:
+        return some.join(keys, "customer_id", "left").withColumn("__early", _first_reason(early))
+
+    # Few numbers repeat, and only those can be taken by another invoice of this run.
+    repeated = written(invoices.where(F.col("invoice_number").isNotNull()).groupBy("invoice_number")
+                       .agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).drop("__n"))
+    firsts = written(judged(invoices.join(repeated, "invoice_number", "left_semi"))
+                     .where(F.col("__early").isNull()).groupBy(F.col("invoice_number").alias("__v"))
+                     .agg(F.min("invoice_id").alias("__first")))
+    rows = judged(invoices)
     rows = rows.join(firsts, rows["invoice_number"] == firsts["__v"], "left")
     taken = F.coalesce(F.col("invoice_id") > F.col("__first"), F.lit(False))
     if stored_invoices is not None:

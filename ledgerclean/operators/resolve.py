@@ -26,7 +26,7 @@ from ledgerclean.operators.standardize import (
     CLEAN_CUSTOMERS_SQL, CLEAN_INVOICES_SQL, CLEAN_PRODUCTS_SQL,
 )
 from ledgerclean.operators.positions import rank_in_groups
-from ledgerclean.session import cut_lineage
+from ledgerclean.session import cut_lineage, written
 
 CUSTOMER_FIELDS = ["document", "first_name", "last_name", "email", "phone",
                    "address", "city", "birth_date", "signup_date", "status"]
@@ -53,12 +53,13 @@ def cluster_customers(clean: DataFrame) -> DataFrame:
     """
     keys = match_keys(clean)
     # Written before the join, so that adaptive execution can split a hot key.
-    group_min = cut_lineage(keys.groupBy("kind", "match_key").agg(
+    group_min = written(keys.groupBy("kind", "match_key").agg(
         F.min("customer_id").alias("dst"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1))
-    edges = (keys.join(group_min, ["kind", "match_key"])
-             .where(F.col("customer_id") != F.col("dst"))
-             .select(F.col("customer_id").alias("src"), "dst"))
+        .where(F.col("n") > 1).drop("n"))
+    # The first round reads the edges several times.
+    edges = written(keys.join(group_min, ["kind", "match_key"])
+                    .where(F.col("customer_id") != F.col("dst"))
+                    .select(F.col("customer_id").alias("src"), "dst"))
     comps = connected_components(
         clean.select(F.col("customer_id").alias("id")), edges,
         vertex_col="id", component_col="cluster_id")
@@ -128,8 +129,17 @@ def rank_survivors(clean: DataFrame, clusters: DataFrame,
 
 def _golden(clean: DataFrame, clusters: DataFrame, id_col: str,
             fields: list[str]) -> DataFrame:
-    """One row per cluster: best-ranked non-NULL value of each field."""
-    scored = clean.join(clusters, id_col).withColumn(
+    """One row per cluster: best-ranked non-NULL value of each field.
+
+    Most clusters hold one record, which is golden as it is; only the others
+    are sorted and grouped.
+    """
+    shared = written(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("__n"))
+                     .where(F.col("__n") > 1))
+    placed = clean.join(clusters.join(shared, "cluster_id", "left"), id_col)
+    single = placed.where(F.col("__n").isNull()).select(
+        F.col(id_col).alias("survivor_id"), *fields, F.array(id_col).alias("member_ids"), "cluster_id")
+    scored = placed.where(F.col("__n").isNotNull()).withColumn(
         "__rank", F.struct((-completeness(fields)).alias("s"), F.col(id_col).alias("i")))
     picks = [F.min_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("__rank"))).alias(f)
              for f in fields]
@@ -137,7 +147,8 @@ def _golden(clean: DataFrame, clusters: DataFrame, id_col: str,
     return (scored.groupBy("cluster_id")
             .agg(F.min("__rank")["i"].alias("survivor_id"), *picks,
                  members.alias("member_ids"))
-            .select("survivor_id", *fields, "member_ids", "cluster_id"))
+            .select("survivor_id", *fields, "member_ids", "cluster_id")
+            .unionByName(single))
 
 
 def golden_customers(clean: DataFrame, clusters: DataFrame,
@@ -185,9 +196,13 @@ def crosswalk_changes(old: DataFrame, new: DataFrame) -> DataFrame:
             .where(~F.col("old_survivor_id").eqNullSafe(F.col("new_survivor_id"))))
 
 
+def moved_ids(xwalk: DataFrame) -> DataFrame:
+    """The part of a crosswalk whose ids were absorbed by another record."""
+    return xwalk.where(F.col("source_id") != F.col("survivor_id"))
+
+
 def _remap(rows: DataFrame, fk: str, xwalk: DataFrame, original: str) -> DataFrame:
-    moved = (xwalk.where(F.col("source_id") != F.col("survivor_id"))
-             .select(F.col("source_id").alias("__fk"), "survivor_id"))
+    moved = moved_ids(xwalk).select(F.col("source_id").alias("__fk"), "survivor_id")
     return (rows.join(moved, rows[fk] == moved["__fk"], "left")
             .withColumn(original, F.col(fk))
             .withColumn(fk, F.coalesce(F.col("survivor_id"), F.col(fk)))

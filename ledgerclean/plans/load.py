@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerclean.operators import load as L
 from ledgerclean.operators import masters as M
 from ledgerclean.plans.transform import TransformResult
-from ledgerclean.session import cut_lineage
+from ledgerclean.session import cut_lineage, written
 from ledgerclean.sources.store import SnapshotStore
 
 # Target tables whose load step has another name.
@@ -88,7 +88,7 @@ def upserted_products(decided: DataFrame, stored: DataFrame, run_ts: Column | No
     run_ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
     accepted = decided.where(F.col("reason").isNull()).drop("reason")
     keys = L.assign_surrogate_keys(accepted, stored, "source_product_id", "product_sk")
-    keys = cut_lineage(keys) if materialize else keys
+    keys = written(keys) if materialize else keys
     return keys, L.upsert_masters(accepted, keys, stored, "source_product_id", "product_sk",
                                   L.PRODUCT_COLUMNS, run_ts, casts={"price": "decimal(12,2)"})
 
@@ -106,22 +106,22 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     cdec = L.customer_decisions(result.golden_customers, judged.customers)
     pdec = L.product_decisions(result.golden_products, judged.products)
     if materialize:
-        cdec, pdec = cut_lineage(cdec), cut_lineage(pdec)
+        cdec, pdec = written(cdec), written(pdec)
     acc_c = cdec.where(F.col("reason").isNull()).drop("reason")
     ckeys = L.assign_surrogate_keys(acc_c, stored.customers, "source_customer_id",
                                     "customer_sk")
     if materialize:
-        ckeys = cut_lineage(ckeys)
+        ckeys = written(ckeys)
     pkeys, products = upserted_products(pdec, stored.products, run_ts, materialize)
     customers = L.upsert_masters(acc_c, ckeys, stored.customers, "source_customer_id",
                                  "customer_sk", L.CUSTOMER_COLUMNS, run_ts)
     idec = L.invoice_decisions(result.invoices, ckeys, stored.invoices)
     if materialize:
-        idec = cut_lineage(idec)
+        idec = written(idec)
     inv = L.split_invoices(idec)
     ldec = L.line_decisions(result.lines, inv.accepted, pkeys)
     if materialize:
-        ldec = cut_lineage(ldec)
+        ldec = written(ldec)
     lin = L.split_lines(ldec)
     loaded_invoices = L.upsert_by_key(stored.invoices, inv.accepted, ["invoice_id"], True)
     loaded_lines = L.upsert_by_key(stored.lines, lin.accepted, ["line_id"], True)
@@ -226,29 +226,27 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     store has no committed target yet.  Each target table is written into
     the next store version and read back; rows and sums are measured while they are
     written, for the statistics and the reconciliation; the version is published last, so a
-    stopped load leaves the previous target in place.
+    stopped load leaves the previous target in place.  The tables of ``result``
+    are read several times and should be written ones.
     """
     stored = stored_target(store, customers, products)
-    result = TransformResult(result.golden_customers, result.golden_products,
-                             result.invoices, result.lines,
-                             cut_lineage(result.issues))
     key = input_key(result)
     base = base_version(store, key)
     plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True,
                      judged=stored_target(store, customers, products, base))
-    written, measured, took = {}, {}, []
+    tables, measured, took = {}, {}, []
     for name, df in plan.tables().items():
         start = time.monotonic()
         if name in L.TARGET_MEASURES:
             seen = Observation()
-            written[name] = store.stage(name, df, observation=seen, measures=L.target_measures(name))
+            tables[name] = store.stage(name, df, observation=seen, measures=L.target_measures(name))
             measured[name] = store.spark.range(1).select(
                 *[F.lit(value).alias(key) for key, value in seen.get.items()])
         else:
-            written[name] = store.stage(name, df)
+            tables[name] = store.stage(name, df)
         took += [F.lit(STEPS.get(name, name)), F.lit(int(1000 * (time.monotonic() - start)))]
     rejects = store.stage("rejects", plan.rejects, log=True)
-    store.stage("master_changes", overwritten_values(written["customers"], written["products"], stored),
+    store.stage("master_changes", overwritten_values(tables["customers"], tables["products"], stored),
                 log=True)
     inputs = store.spark.createDataFrame([(key, base)], "input_key string, base_version long")
     store.stage("load_inputs", inputs, log=True)
@@ -259,15 +257,15 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
             "duration_ms", F.element_at(F.create_map(*took), F.col("step")).cast("long")), log=True)
     recon = store.stage("check_results", L.reconcile_target(
         result.golden_customers, result.golden_products, result.invoices, result.lines,
-        written["customers"], written["products"], written["invoices"], written["lines"], measured), log=True)
-    store.publish(list(written), ["rejects", "master_changes", "load_inputs", "load_statistics",
+        tables["customers"], tables["products"], tables["invoices"], tables["lines"], measured), log=True)
+    store.publish(list(tables), ["rejects", "master_changes", "load_inputs", "load_statistics",
                                   "check_results"])
     return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,
-                    plan.product_keys, written["customers"], written["products"],
+                    plan.product_keys, tables["customers"], tables["products"],
                     plan.invoice_decisions, plan.line_decisions, plan.invoices, plan.lines,
-                    written["invoices"], written["lines"], rejects,
-                    written["customer_lineage"], written["consolidations"],
-                    written["issues"], stats.drop("duration_ms"), recon)
+                    tables["invoices"], tables["lines"], rejects,
+                    tables["customer_lineage"], tables["consolidations"],
+                    tables["issues"], stats.drop("duration_ms"), recon)
 
 
 def committed_counts(store: SnapshotStore, plan: LoadPlan) -> DataFrame:

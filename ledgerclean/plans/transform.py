@@ -3,8 +3,7 @@
 ``transform_dataset`` turns the four raw tables into five outputs: golden
 customers and products, remapped invoices and lines, and quality issues.
 Cleaned customers and golden records are written once under the shared
-checkpoint folder (``session.cut_lineage``), because every later step
-re-reads them.
+folder (``session.written``), because every later step re-reads them.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ledgerclean.operators import resolve, rules, standardize
-from ledgerclean.session import cut_lineage, ensure_checkpoint_dir
+from ledgerclean.session import written
 
 
 @dataclass
@@ -64,12 +63,11 @@ def resolve_entities(raw: RawTables, materialize: bool = True) -> Resolution:
     """Clean the four tables, cluster duplicates and build golden records."""
     cc = standardize.clean_customers(raw.customers)
     if materialize:
-        ensure_checkpoint_dir(raw.customers.sparkSession)
-        cc = cut_lineage(cc)
+        cc = written(cc)
     cp = standardize.clean_products(raw.products)
     ci = standardize.clean_invoices(raw.invoices)
     cl = standardize.clean_lines(raw.lines)
-    # The component rounds materialize their own edges, so the cluster table
+    # Clustering writes its edges, so the cluster table
     # is a cheap join to recompute; golden customers feed every later step
     # and are materialized once.  Products are a small dimension.
     cust_clusters = resolve.cluster_customers(cc)
@@ -77,26 +75,37 @@ def resolve_entities(raw: RawTables, materialize: bool = True) -> Resolution:
     gc = resolve.golden_customers(cc, cust_clusters, keep_cluster_id=True)
     gp = resolve.golden_products(cp, prod_clusters, keep_cluster_id=True)
     if materialize:
-        gc = cut_lineage(gc)
+        gc = written(gc)
     cx = resolve.crosswalk(cust_clusters, gc, "customer_id")
     px = resolve.crosswalk(prod_clusters, gp, "product_id")
     return Resolution(cc, cp, ci, cl, cust_clusters, prod_clusters, gc, gp, cx, px)
 
 
+# Ids that moved are few and written first: as long as they fit in memory, the
+# large tables are not shuffled.
+
 def remapped_invoices(res: Resolution) -> DataFrame:
-    return resolve.remap_invoice_customers(res.clean_invoices, res.customer_xwalk)
+    return resolve.remap_invoice_customers(res.clean_invoices,
+                                           written(resolve.moved_ids(res.customer_xwalk)))
 
 
 def remapped_lines(res: Resolution) -> DataFrame:
-    return resolve.remap_line_products(res.clean_lines, res.product_xwalk)
+    return resolve.remap_line_products(res.clean_lines, written(resolve.moved_ids(res.product_xwalk)))
 
 
 def transform_dataset(raw: RawTables, as_of: dt.date | None = None,
-                      res: Resolution | None = None) -> TransformResult:
-    """Clean, cluster, merge, remap and validate the raw tables."""
+                      res: Resolution | None = None, folder: str | None = None) -> TransformResult:
+    """Clean, cluster, merge, remap and validate the raw tables.
+
+    With ``folder``, the remapped invoices and lines are written there, for
+    callers that read them again after the issues are found.
+    """
     res = res or resolve_entities(raw)
     invoices = remapped_invoices(res)
     lines = remapped_lines(res)
+    if folder:
+        invoices = written(invoices, f"{folder}/invoices")
+        lines = written(lines, f"{folder}/lines")
     issues = rules.quality_issues(raw.customers, raw.products, res.golden_customers,
                                   invoices, lines, as_of=as_of)
     return TransformResult(res.golden_customers, res.golden_products, invoices,

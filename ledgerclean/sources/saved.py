@@ -20,16 +20,21 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerclean.plans.transform import RawTables, TransformResult, resolve_entities, transform_dataset
+from ledgerclean.plans.transform import (
+    RawTables, Resolution, TransformResult, resolve_entities, transform_dataset,
+)
+from ledgerclean.session import written
 
 OUTPUTS = ["golden_customers", "golden_products", "invoices", "lines", "issues"]
 
 
-def save_result(result: TransformResult, folder: str) -> DataFrame:
-    """Write the five outputs under ``folder``, each in its own subfolder;
-    return ``(output, row_count)``."""
-    spark, folder = result.issues.sparkSession, folder.rstrip("/")
-    for name in OUTPUTS:
+def save_transform(raw: RawTables, folder: str, as_of: dt.date | None = None,
+                   res: Resolution | None = None) -> DataFrame:
+    """Transform ``raw`` and write the five outputs under ``folder``, each in
+    its own subfolder; return ``(output, row_count)``."""
+    spark, folder = raw.customers.sparkSession, folder.rstrip("/")
+    result = transform_dataset(raw, as_of, res, folder)
+    for name in ["golden_customers", "golden_products", "issues"]:
         getattr(result, name).write.mode("overwrite").parquet(f"{folder}/{name}")
     counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in OUTPUTS]
     spark.createDataFrame(counts, "output string, row_count long").coalesce(1).write.mode(
@@ -67,12 +72,15 @@ def source_fingerprint(raw: RawTables, as_of: dt.date) -> str:
     """Equal for equal rows, in any order, and the same date.
 
     Each table is read once and summed up without a shuffle of its rows.
+    Hashes are summed in halves, which fit a long for two billion rows.
     """
     parts = [as_of.isoformat()]
     for table in (raw.customers, raw.products, raw.invoices, raw.lines):
         # Hashes skip NULLs, so the places of NULLs are hashed too.
         values = [*map(F.col, table.columns), *[F.col(name).isNull() for name in table.columns]]
-        sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(20,0)")) for seed in (1, 2)]
+        hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+        sums = [F.sum(half) for h in hashes
+                for half in (h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32))]
         parts += [table.schema.simpleString(), *map(str, table.agg(F.count(F.lit(1)), *sums).first())]
     return hashlib.sha256("\n".join(parts).encode()).hexdigest()
 
@@ -91,8 +99,8 @@ def resumable_transform(raw: RawTables, folder: str, as_of: dt.date | None = Non
     name = found["name"] if found else uuid.uuid4().hex
     if not found:
         res = resolve_entities(raw)
-        res.customer_xwalk.write.parquet(f"{folder}/{name}/customer_xwalk")
-        save_result(transform_dataset(raw, as_of, res), f"{folder}/{name}")
+        res.customer_xwalk = written(res.customer_xwalk, f"{folder}/{name}/customer_xwalk")
+        save_transform(raw, f"{folder}/{name}", as_of, res)
         spark.createDataFrame([(key, name)], "input_key string, name string").coalesce(1).write.mode(
             "append").parquet(f"{folder}/saved")
     return SavedTransform(load_saved(spark, f"{folder}/{name}"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from ledgerclean.operators import profile, resolve, standardize
-from ledgerclean.plans import sales
+from ledgerclean.plans import sales, transform
 from ledgerclean.schemas import RAW_CUSTOMERS
 
 
@@ -39,6 +39,13 @@ def test_parquet_scans_read_only_needed_columns(spark):
     assert "created_at" not in plan and "address" not in plan
 
 
+def test_lines_are_remapped_without_a_shuffle(spark):
+    """The few products that moved are sent to the lines, not the lines to them."""
+    res = transform.resolve_entities(sales.raw_tables(spark, data_dir("sf0.01")))
+    plan = physical_plan(transform.remapped_lines(res))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     d = data_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
