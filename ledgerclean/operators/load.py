@@ -290,7 +290,8 @@ def line_decisions(lines: DataFrame, accepted_invoices: DataFrame,
                    product_keys: DataFrame) -> DataFrame:
     """Remapped lines with the surrogate keys of their invoice's customer and
     of their product, and ``reason`` (rejections cascade)."""
-    inv = accepted_invoices.select(F.col("invoice_id").alias("__inv"), "customer_sk")
+    # Two ids per invoice: hashing them saves sorting the lines, the largest table.
+    inv = accepted_invoices.select(F.col("invoice_id").alias("__inv"), "customer_sk").hint("shuffle_hash")
     prod = product_keys.select(F.col("survivor_id").alias("__prod"), "product_sk")
     rows = (lines.join(inv, lines["invoice_id"] == inv["__inv"], "left")
             .join(prod, F.col("product_id") == prod["__prod"], "left"))

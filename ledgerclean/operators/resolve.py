@@ -136,7 +136,8 @@ def _golden(clean: DataFrame, clusters: DataFrame, id_col: str,
     """
     shared = written(clusters.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("__n"))
                      .where(F.col("__n") > 1))
-    placed = clean.join(clusters.join(shared, "cluster_id", "left"), id_col)
+    # Cluster ids are narrow: hashing them saves sorting whole records.
+    placed = clean.join(clusters.join(shared, "cluster_id", "left").hint("shuffle_hash"), id_col)
     single = placed.where(F.col("__n").isNull()).select(
         F.col(id_col).alias("survivor_id"), *fields, F.array(id_col).alias("member_ids"), "cluster_id")
     scored = placed.where(F.col("__n").isNotNull()).withColumn(

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ledgerclean.operators import profile, resolve, standardize
+from ledgerclean.operators import load, profile, resolve, standardize
 from ledgerclean.plans import sales, transform
 from ledgerclean.schemas import RAW_CUSTOMERS
 
@@ -46,6 +46,24 @@ def test_lines_are_remapped_without_a_shuffle(spark):
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
 
 
+def test_lines_are_not_sorted_to_find_their_invoice(spark):
+    lines = spark.createDataFrame([(1, 7, 3, 2, 5, 0, 10), (2, 8, 3, 2, 5, 0, 10), (3, None, 3, 2, 5, 0, 10)],
+                                  "line_id long, invoice_id long, product_id long, quantity int,"
+                                  " unit_price long, discount long, line_total long")
+    invoices = spark.createDataFrame([(7, 70)], "invoice_id long, customer_sk long")
+    products = spark.createDataFrame([(3, 30)], "survivor_id long, product_sk long")
+    decided = load.line_decisions(lines, invoices, products)
+    assert "ShuffledHashJoin [invoice_id" in physical_plan(decided)
+    assert {(r.line_id, r.customer_sk, r.product_sk, r.reason) for r in decided.collect()} == {
+        (1, 70, 30, None), (2, None, 30, "parent_rejected"), (3, None, 30, "parent_rejected")}
+
+
+def test_records_are_not_sorted_to_find_their_cluster(spark):
+    clean = standardize.clean_customers(hot_customers(spark, 30))
+    golden = resolve.golden_customers(clean, resolve.cluster_customers(clean))
+    assert "ShuffledHashJoin [customer_id" in physical_plan(golden)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     d = data_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
