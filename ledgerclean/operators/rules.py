@@ -37,7 +37,9 @@ def _issue(cond: Column, entity: str, source_id: Column, field: str, rule: str,
 
 
 def _explode(df: DataFrame, issues: list[Column]) -> DataFrame:
-    return (df.select(F.explode(F.array_compact(F.array(*issues))).alias("i"))
+    # Few rows have an issue; only for those is the array built.
+    return (df.where(F.coalesce(*issues).isNotNull())
+            .select(F.explode(F.array_compact(F.array(*issues))).alias("i"))
             .select(*[F.col(f"i.{c}").alias(c) for c in ISSUE_COLUMNS]))
 
 

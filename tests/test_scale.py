@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from ledgerclean.operators import load, profile, resolve, standardize
+from ledgerclean.operators import load, profile, resolve, rules, standardize
 from ledgerclean.plans import sales, transform
 from ledgerclean.schemas import RAW_CUSTOMERS
 
@@ -64,6 +64,16 @@ def test_records_are_not_sorted_to_find_their_cluster(spark):
     assert "ShuffledHashJoin [customer_id" in physical_plan(golden)
 
 
+def test_rows_without_an_issue_are_dropped_first(spark):
+    """The array of issues is built only for rows that have one."""
+    lines = spark.createDataFrame([(1, 2, 5, 0, 10), (2, 0, 5, 0, 0), (3, 2, 5, 0, 11)],
+                                  "line_id long, quantity int, unit_price int, discount int, line_total int")
+    money = {name: F.col(name).cast("decimal(18,2)") for name in ["unit_price", "discount", "line_total"]}
+    issues = rules.check_line_amounts(lines.withColumns(money))
+    assert "Filter isnotnull(coalesce(CASE" in physical_plan(issues)
+    assert {(r.source_id, r.rule) for r in issues.collect()} == {(2, "not_positive"), (3, "mismatch")}
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     d = data_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
