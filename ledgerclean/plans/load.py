@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from ledgerclean.operators import load as L
 from ledgerclean.operators import masters as M
 from ledgerclean.plans.transform import TransformResult
-from ledgerclean.session import cut_lineage, written
+from ledgerclean.session import cut_lineage, together, written
 from ledgerclean.sources.store import SnapshotStore
 
 # Target tables whose load step has another name.
@@ -103,25 +103,25 @@ def plan_load(result: TransformResult, stored: StoredTarget, run_ts: Column | No
     """
     judged = judged or stored
     run_ts = run_ts if run_ts is not None else F.current_timestamp().cast("timestamp_ntz")
-    cdec = L.customer_decisions(result.golden_customers, judged.customers)
-    pdec = L.product_decisions(result.golden_products, judged.products)
-    if materialize:
-        cdec, pdec = written(cdec), written(pdec)
-    acc_c = cdec.where(F.col("reason").isNull()).drop("reason")
-    ckeys = L.assign_surrogate_keys(acc_c, stored.customers, "source_customer_id",
-                                    "customer_sk")
-    if materialize:
-        ckeys = written(ckeys)
-    pkeys, products = upserted_products(pdec, stored.products, run_ts, materialize)
+    keep = written if materialize else lambda df: df
+
+    def decided_customers() -> tuple[DataFrame, DataFrame, DataFrame]:
+        decided = keep(L.customer_decisions(result.golden_customers, judged.customers))
+        accepted = decided.where(F.col("reason").isNull()).drop("reason")
+        return decided, accepted, keep(L.assign_surrogate_keys(
+            accepted, stored.customers, "source_customer_id", "customer_sk"))
+
+    def decided_products() -> tuple[DataFrame, DataFrame, DataFrame]:
+        decided = keep(L.product_decisions(result.golden_products, judged.products))
+        return decided, *upserted_products(decided, stored.products, run_ts, materialize)
+
+    (cdec, acc_c, ckeys), (pdec, pkeys, products) = together(
+        result.invoices.sparkSession, decided_customers, decided_products)
     customers = L.upsert_masters(acc_c, ckeys, stored.customers, "source_customer_id",
                                  "customer_sk", L.CUSTOMER_COLUMNS, run_ts)
-    idec = L.invoice_decisions(result.invoices, ckeys, stored.invoices)
-    if materialize:
-        idec = written(idec)
+    idec = keep(L.invoice_decisions(result.invoices, ckeys, stored.invoices))
     inv = L.split_invoices(idec)
-    ldec = L.line_decisions(result.lines, inv.accepted, pkeys)
-    if materialize:
-        ldec = written(ldec)
+    ldec = keep(L.line_decisions(result.lines, inv.accepted, pkeys))
     lin = L.split_lines(ldec)
     loaded_invoices = L.upsert_by_key(stored.invoices, inv.accepted, ["invoice_id"], True)
     loaded_lines = L.upsert_by_key(stored.lines, lin.accepted, ["line_id"], True)
@@ -234,8 +234,9 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
     base = base_version(store, key)
     plan = plan_load(result, stored, run_ts, customer_xwalk, materialize=True,
                      judged=stored_target(store, customers, products, base))
-    tables, measured, took = {}, {}, []
-    for name, df in plan.tables().items():
+    tables, measured, took = {}, {}, {}
+
+    def stage(name: str, df: DataFrame) -> None:
         start = time.monotonic()
         if name in L.TARGET_MEASURES:
             seen = Observation()
@@ -244,20 +245,25 @@ def load_dataset(store: SnapshotStore, result: TransformResult, customers: DataF
                 *[F.lit(value).alias(key) for key, value in seen.get.items()])
         else:
             tables[name] = store.stage(name, df)
-        took += [F.lit(STEPS.get(name, name)), F.lit(int(1000 * (time.monotonic() - start)))]
-    rejects = store.stage("rejects", plan.rejects, log=True)
-    store.stage("master_changes", overwritten_values(tables["customers"], tables["products"], stored),
-                log=True)
+        took[STEPS.get(name, name)] = int(1000 * (time.monotonic() - start))
+
+    log = partial(store.stage, log=True)
+    rejects, *_ = together(store.spark, partial(log, "rejects", plan.rejects),
+                           *[partial(stage, name, df) for name, df in plan.tables().items()])
     inputs = store.spark.createDataFrame([(key, base)], "input_key string, base_version long")
-    store.stage("load_inputs", inputs, log=True)
-    stats = store.stage("load_statistics", L.load_statistics(
+    changes = overwritten_values(tables["customers"], tables["products"], stored)
+    durations = F.create_map(*[F.lit(part) for step in took.items() for part in step])
+    statistics = L.load_statistics(
         measured, plan.customer_decisions, plan.product_decisions, plan.invoice_decisions,
-        plan.line_decisions, result.golden_customers, result.issues,
-        stored.invoices, stored.lines).withColumn(
-            "duration_ms", F.element_at(F.create_map(*took), F.col("step")).cast("long")), log=True)
-    recon = store.stage("check_results", L.reconcile_target(
+        plan.line_decisions, result.golden_customers, result.issues, stored.invoices, stored.lines)
+    checks = L.reconcile_target(
         result.golden_customers, result.golden_products, result.invoices, result.lines,
-        tables["customers"], tables["products"], tables["invoices"], tables["lines"], measured), log=True)
+        tables["customers"], tables["products"], tables["invoices"], tables["lines"], measured)
+    stats, recon, *_ = together(
+        store.spark, partial(log, "load_statistics", statistics.withColumn(
+            "duration_ms", F.element_at(durations, F.col("step")).cast("long"))),
+        partial(log, "check_results", checks),
+        partial(log, "master_changes", changes), partial(log, "load_inputs", inputs))
     store.publish(list(tables), ["rejects", "master_changes", "load_inputs", "load_statistics",
                                   "check_results"])
     return LoadPlan(plan.customer_decisions, plan.product_decisions, plan.customer_keys,

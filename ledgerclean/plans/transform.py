@@ -9,12 +9,13 @@ folder (``session.written``), because every later step re-reads them.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from ledgerclean.operators import resolve, rules, standardize
-from ledgerclean.session import written
+from ledgerclean.session import together, written
 
 
 @dataclass
@@ -101,11 +102,13 @@ def transform_dataset(raw: RawTables, as_of: dt.date | None = None,
     callers that read them again after the issues are found.
     """
     res = res or resolve_entities(raw)
-    invoices = remapped_invoices(res)
-    lines = remapped_lines(res)
-    if folder:
-        invoices = written(invoices, f"{folder}/invoices")
-        lines = written(lines, f"{folder}/lines")
+    def remapped(name: str, remap: Callable[[Resolution], DataFrame]) -> DataFrame:
+        rows = remap(res)
+        return written(rows, f"{folder}/{name}") if folder else rows
+
+    invoices, lines = together(raw.customers.sparkSession,
+                               lambda: remapped("invoices", remapped_invoices),
+                               lambda: remapped("lines", remapped_lines))
     issues = rules.quality_issues(raw.customers, raw.products, res.golden_customers,
                                   invoices, lines, as_of=as_of)
     return TransformResult(res.golden_customers, res.golden_products, invoices,

@@ -15,6 +15,7 @@ import datetime as dt
 import hashlib
 import uuid
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from ledgerclean.plans.transform import (
     RawTables, Resolution, TransformResult, resolve_entities, transform_dataset,
 )
-from ledgerclean.session import written
+from ledgerclean.session import together, written
 
 OUTPUTS = ["golden_customers", "golden_products", "invoices", "lines", "issues"]
 
@@ -34,8 +35,8 @@ def save_transform(raw: RawTables, folder: str, as_of: dt.date | None = None,
     its own subfolder; return ``(output, row_count)``."""
     spark, folder = raw.customers.sparkSession, folder.rstrip("/")
     result = transform_dataset(raw, as_of, res, folder)
-    for name in ["golden_customers", "golden_products", "issues"]:
-        getattr(result, name).write.mode("overwrite").parquet(f"{folder}/{name}")
+    together(spark, *[partial(written, getattr(result, name), f"{folder}/{name}")
+                      for name in ["golden_customers", "golden_products", "issues"]])
     counts = [(name, spark.read.parquet(f"{folder}/{name}").count()) for name in OUTPUTS]
     spark.createDataFrame(counts, "output string, row_count long").coalesce(1).write.mode(
         "overwrite").parquet(f"{folder}/row_counts")

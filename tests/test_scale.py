@@ -7,6 +7,7 @@ a third of all customers, and chains of copies link the rest.
 from __future__ import annotations
 
 import datetime as dt
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from conftest import data_dir
 from ledgerclean.operators import load, profile, resolve, rules, standardize
 from ledgerclean.plans import sales, transform
 from ledgerclean.schemas import RAW_CUSTOMERS
+from ledgerclean.sources.store import SnapshotStore
 
 
 def physical_plan(df) -> str:
@@ -74,6 +76,19 @@ def test_rows_without_an_issue_are_dropped_first(spark):
     assert {(r.source_id, r.rule) for r in issues.collect()} == {(2, "not_positive"), (3, "mismatch")}
 
 
+def test_target_tables_are_written_at_the_same_time(spark, monkeypatch):
+    both, stage = Barrier(2, timeout=120), SnapshotStore.stage
+
+    def waiting(self, name, *args, **kwargs):
+        if name in ("customers", "lines"):
+            both.wait()
+        return stage(self, name, *args, **kwargs)
+
+    monkeypatch.setattr(SnapshotStore, "stage", waiting)
+    counts = {r.table_name: r.row_count for r in sales.load_dataset(spark, data_dir("sf0.001")).collect()}
+    assert counts["customers"] > 0 and counts["lines"] > 0
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     d = data_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
