@@ -26,6 +26,8 @@ WS = "[" + "".join(f"\\x{{{first:x}}}-\\x{{{last:x}}}" for first, last in WS_RAN
 # Runs to collapse: all but a single ordinary space.  Most characters are
 # visible ASCII, which one look rules out.
 WS_RUN = f"(?![!-~])(?: {WS}+|(?! ){WS}+)"
+# A character outside printable ASCII and most letters, as all white space but the space is.
+UNUSUAL = r"[^ -~\x{a1}-\x{167f}]"
 
 # Lower-case name particles that stay lower case after the first word.
 NAME_PARTICLES = ["de", "del", "la", "las", "los", "y"]
@@ -45,9 +47,10 @@ DATE_LAYOUTS = [
     (r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$", "yyyy/M/d"),
 ]
 
-# Layouts other than year-month-day, and how to turn them into it.
-OTHER_DATES = [(r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$", "$3-$2-$1"),
-               (r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$", "$1-$2-$3")]
+# Layouts other than year-month-day, and how to turn them into it.  Only one
+# half matches; the groups of the other are empty.
+OTHER_DATES = (r"^(?:([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})|([0-9]{4})/([0-9]{1,2})/([0-9]{1,2}))$",
+               "$3$4-$2$5-$1$6")
 ISO_DATE = r"^(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 
 EMAIL_PATTERN = r"^[^@]+@[^@]+\.[^@]+$"
@@ -70,8 +73,13 @@ def is_blank(c: Column | str) -> Column:
 
 
 def clean_text(c: Column | str) -> Column:
-    """Collapse each white-space run to one space, trim, empty -> NULL."""
-    collapsed = F.trim(F.regexp_replace(_col(c), WS_RUN, " "))
+    """Collapse each white-space run to one space, trim, empty -> NULL.
+
+    Most texts have no run inside, which is seen faster than they are rewritten.
+    """
+    text = F.trim(_col(c))
+    collapsed = F.when(text.contains("  ") | text.rlike(UNUSUAL),
+                       F.trim(F.regexp_replace(text, WS_RUN, " "))).otherwise(text)
     return F.nullif(collapsed, F.lit(""))
 
 
@@ -139,9 +147,7 @@ def parse_date(c: Column | str) -> Column:
     ``n/a``, ``null`` and blanks give NULL.  Every layout is brought into the
     order of a cast, which is many times faster than parsing by a pattern.
     """
-    text = strip_ws(c)
-    for shape, iso in OTHER_DATES:
-        text = F.regexp_replace(text, shape, iso)
+    text = F.regexp_replace(strip_ws(c), *OTHER_DATES)
     return F.regexp_substr(text, F.lit(ISO_DATE)).try_cast("date")
 
 

@@ -12,6 +12,7 @@ from threading import Barrier
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from ledgerclean.functions import text
 from ledgerclean.operators import load, profile, resolve, rules, standardize
 from ledgerclean.plans import sales, transform
 from ledgerclean.schemas import RAW_CUSTOMERS
@@ -76,6 +77,15 @@ def test_rows_without_an_issue_are_dropped_first(spark):
     assert {(r.source_id, r.rule) for r in issues.collect()} == {(2, "not_positive"), (3, "mismatch")}
 
 
+def test_only_texts_with_white_space_to_collapse_are_rewritten(spark):
+    """Every white-space character is still found, alone, in a run and at the ends."""
+    rows = [(f"{c}{a}{c}é{c}{c}b{c}", f"{a} é b") for c in text.WS_CHARS for a in "aü"]
+    cleaned = spark.createDataFrame([*rows, ("a b", "a b"), (" ", None)], "raw string, expected string").select(
+        text.clean_text("raw").alias("found"), "expected")
+    assert "CASE WHEN (Contains(" in physical_plan(cleaned)
+    assert cleaned.where(~F.col("found").eqNullSafe(F.col("expected"))).count() == 0
+
+
 def test_target_tables_are_written_at_the_same_time(spark, monkeypatch):
     both, stage = Barrier(2, timeout=120), SnapshotStore.stage
 
