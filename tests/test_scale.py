@@ -99,6 +99,16 @@ def test_target_tables_are_written_at_the_same_time(spark, monkeypatch):
     assert counts["customers"] > 0 and counts["lines"] > 0
 
 
+def test_source_and_target_are_summarized_at_the_same_time(spark, monkeypatch):
+    both = Barrier(2, timeout=120)
+    for name in ["source_summary", "target_summary"]:
+        def waiting(*args, summary=getattr(sales, name)):
+            both.wait()
+            return summary(*args)
+        monkeypatch.setattr(sales, name, waiting)
+    assert sales.before_after_comparison(spark, data_dir("sf0.001")).count() == 5
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     d = data_dir("odd")
     before = spark.conf.get("spark.sql.shuffle.partitions")
